@@ -10,10 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def coalesce_aliases(frame: DataFrame, names: Sequence[str], default: str | None = None) -> Column:
     """The first non-null text among those of ``names`` that exist; ``default`` if none exists."""
-    present = [F.col(name).cast("string") for name in names if name in frame.columns]
-    return F.coalesce(*present) if present else F.lit(default).cast("string")
+    present = [f"string({quoted(name)})" for name in names if name in frame.columns]
+    return F.expr(f"coalesce({', '.join(present)})") if present else F.lit(default).cast("string")
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -21,17 +26,18 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def all_present(names: Iterable[str]) -> Column:
-    return all_of(F.col(name).isNotNull() for name in names)
+    """Whether none of the columns is null."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
 
 
 def sort_position(names: Sequence[str]) -> Column:
     """One value that compares like the columns in turn, each ascending with nulls last."""
-    fields = []
-    for index, name in enumerate(names):
-        fields += [F.isnull(name).alias(f"n{index}"), F.col(name).alias(f"v{index}")]
-    return F.struct(*fields)
+    columns = enumerate(map(quoted, names))
+    fields = ", ".join(f"{column} IS NULL AS n{at}, {column} AS v{at}" for at, column in columns)
+    return F.expr(f"struct({fields})")
 
 
 def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns that, unlike plain ``xxhash64``, notices which one is null."""
-    return F.xxhash64(F.lit(seed), *names, *[F.isnull(name) for name in names])
+    fields = ", ".join(f"{column}, {column} IS NULL" for column in map(quoted, names))
+    return F.expr(f"xxhash64({seed:d}L, {fields})")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, NumericType
 
+from formbook.functions.columns import quoted
+
 # Whole digits, fraction digits and exponent. Spark's own cast is too lenient: it reads "7d" as 7.
 _DECIMAL = r"\A *+[+-]?(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\z"
 # The usual spelling of a key, short enough for a double to hold it exactly.
@@ -16,7 +16,7 @@ _SHORT_INTEGER = r"\A *+[0-9]{1,15}+(?:\.0*+)? *+\z"
 
 def is_finite(value: Column) -> Column:
     """False for null, NaN and both infinities."""
-    return F.coalesce(F.abs(value) < math.inf, F.lit(False))
+    return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
 
 
 def is_decimal_text(text: Column) -> Column:
@@ -24,21 +24,21 @@ def is_decimal_text(text: Column) -> Column:
     return text.rlike(_DECIMAL)
 
 
-def safe_numeric(frame: DataFrame, name: str) -> Column:
-    """The column as a finite double; null where it is absent, unparseable, NaN or infinite."""
+def safe_numeric(frame: DataFrame, name: str, default: float | None = None) -> Column:
+    """The column as a finite double; ``default`` where it is absent, null or anything else."""
+    fallback = f"double({'NULL' if default is None else default})"
     if name not in frame.columns:
-        return F.lit(None).cast("double")
+        return F.expr(fallback)
     if isinstance(frame.schema[name].dataType, NumericType | BooleanType):
-        number = F.col(name).cast("double")
-        return F.when(is_finite(number), number)
-    text = F.col(name).cast("string")
-    number = text.try_cast("double")
-    return F.when(is_decimal_text(text) & is_finite(number), number)
+        number, is_number = f"double({quoted(name)})", "true"
+    else:
+        text = f"string({quoted(name)})"
+        number, is_number = f"try_cast({text} AS double)", f"{text} RLIKE r'{_DECIMAL}'"
+    return F.expr(f"if({is_number} AND abs({number}) < double('inf'), {number}, {fallback})")
 
 
 def numeric_or_zero(frame: DataFrame, name: str) -> Column:
-    """Like :func:`safe_numeric`, with 0 for every value that is not a usable number."""
-    return F.coalesce(safe_numeric(frame, name), F.lit(0.0))
+    return safe_numeric(frame, name, 0.0)
 
 
 def strict_integer(frame: DataFrame, name: str) -> Column:
@@ -47,15 +47,17 @@ def strict_integer(frame: DataFrame, name: str) -> Column:
         return F.lit(None).cast("long")
     if isinstance(frame.schema[name].dataType, IntegralType):
         return F.col(name).cast("long")
-    text = F.col(name).cast("string")
-    whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3))
-    last_digit = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
-    point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
-    return (
-        F.when(text.rlike(_SHORT_INTEGER), text.try_cast("double").try_cast("long"))
-        .when(~is_decimal_text(text), None)
-        .when(last_digit == 0, 0)
-        .when(last_digit <= point, text.try_cast("decimal(20, 0)").try_cast("long"))
+    text = f"string({quoted(name)})"
+    whole, fraction, exponent = (f"regexp_extract({text}, r'{_DECIMAL}', {at})" for at in (1, 2, 3))
+    last_digit = f"length(trim(TRAILING '0' FROM {whole} || {fraction}))"
+    point = f"length({whole}) + coalesce(try_cast({exponent} AS double), 0)"
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE r'{_SHORT_INTEGER}' THEN try_cast(try_cast({text} AS double) AS long)
+            WHEN NOT {text} RLIKE r'{_DECIMAL}' THEN NULL
+            WHEN {last_digit} = 0 THEN 0
+            WHEN {last_digit} <= {point} THEN try_cast(try_cast({text} AS decimal(20, 0)) AS long)
+        END"""
     )
 
 

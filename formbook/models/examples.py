@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.errors import TrainingError
 from formbook.functions.numbers import numeric_or_zero
 from formbook.markets import Market
 from formbook.operators.joins import union_all
@@ -45,6 +46,8 @@ def prepare_examples(
     is_test: Column | None = None,
 ) -> Examples:
     """Clean a training table and split it, by ``is_test`` or else by :func:`holdout_of`."""
+    if LABEL not in table.columns:
+        raise TrainingError(f"The table of {market.name} has no label column {LABEL!r}")
     marked = table.withColumn(IS_TEST, holdout_of(table) if is_test is None else is_test)
     return Examples(market, clean_features(marked, [*market.features, LABEL]), fills or {})
 

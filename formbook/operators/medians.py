@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.functions.columns import quoted
 from formbook.functions.numbers import is_finite
 from formbook.operators.history import RunningSum, with_history
 from formbook.sources.scratch import staged
@@ -69,15 +70,8 @@ def approximate_medians(
     return {name: Median(*estimate) for name, estimate in zip(columns, found, strict=True)}
 
 
-def fill_missing(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
-    """Replace null and NaN in each named column by its fill value."""
-    return rows.withColumns(
-        {name: F.coalesce(_value(name), F.lit(fill)) for name, fill in fills.items()}
-    )
-
-
 def _value(name: str) -> Column:
-    return F.nanvl(F.col(name).cast("double"), F.lit(None))
+    return F.expr(f"nanvl(double({quoted(name)}), NULL)")
 
 
 def _middles(counts: DataFrame, total: Column, row_count: int) -> dict[int, float]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -45,13 +45,14 @@ def find_slices(
     ``row_count`` saves a count where the caller already knows the size of the table.
     """
     row_count = rows.count() if row_count is None else row_count
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(min_rows, row_count / min(partitions * _SLICES_PER_PARTITION, MAX_SLICES))
+    wanted = _shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
+    slice_rows = max(min_rows, row_count / min(wanted, MAX_SLICES))
     if row_count <= 2 * slice_rows:
         return None
 
     step = int(min(_SAMPLES_PER_SLICE, slice_rows))
-    key_hash, position = row_hash(key), sort_position([*key, *order])
+    key_hash = row_hash(key)
+    position = F.struct(key_hash.alias("key"), sort_position(order).alias("order"))
     sample = rows.sample(step / slice_rows, seed=0).select(
         key_hash.alias("key_hash"), position.alias("position")
     )
@@ -75,8 +76,17 @@ def _rungs_passed(ladder: Column, length: int, position: Column) -> Column:
     """How many entries of the sorted array are at most ``position``, by binary search."""
     strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
 
-    def climb(passed: Column, stride: Column) -> Column:
-        rung = F.get(ladder, passed + stride - 1)
-        return F.when(rung <= position, passed + stride).otherwise(passed)
+    def search(sought: Column) -> Column:
+        def climb(passed: Column, stride: Column) -> Column:
+            rung = F.get(ladder, passed + stride - 1)
+            return F.when(rung <= sought, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), climb)
+        return F.aggregate(strides, F.lit(0), climb)
+
+    # As a lambda's argument the position is built once per row instead of once per stride.
+    return F.transform(F.array(position), search)[0]
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import row_hash
+from formbook.functions.numbers import strict_integer
 
 # Seasons held out, the fewest rows they must have, and the share and seed of the random fallback.
 HELD_OUT_SEASONS = 2
@@ -40,13 +41,14 @@ def recent_seasons(
 
     Seasons are counted by number, played or not. A row without a season is never held out.
     """
-    dated = rows.dropna(subset=season)
-    latest = dated.groupBy(season).count().orderBy(F.desc(season)).take(seasons)
+    number = strict_integer(rows, season)
+    sizes = rows.where(number.isNotNull()).groupBy(number.alias(season)).count()
+    latest = dict(sizes.orderBy(F.desc(season)).take(seasons))
     if not latest:
         return F.lit(False), 0
-    first = latest[0][season] - (seasons - 1)
-    size = sum(row["count"] for row in latest if row[season] >= first)
-    return F.isnotnull(season) & (F.col(season) >= first), size
+    first = max(latest) - (seasons - 1)
+    held_out = sum(size for year, size in latest.items() if year >= first)
+    return number.isNotNull() & (number >= first), held_out
 
 
 def seeded_share(

@@ -5,13 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from formbook.markets import AUXILIARY_WIDTH, FORM_WIDTHS, Market, predicted_stats, shared_means
+from formbook.markets import (
+    AUXILIARY_WIDTH,
+    FORM_WIDTHS,
+    HEAD_TO_HEAD,
+    Market,
+    predicted_stats,
+    shared_means,
+)
 from formbook.operators.encounters import Roles, counterpart_history, entity_history
 from formbook.operators.history import RollingMean, rolling_means
 from formbook.operators.joins import lookup
-from formbook.operators.medians import exact_medians, fill_missing
+from formbook.operators.medians import exact_medians
 from formbook.plans.panel import PREVIOUS_DATE, Seasons, with_days_rest
 from formbook.schema import HISTORY_ORDER, LABEL, PERIOD
 
@@ -30,6 +36,7 @@ def with_player_features(
     markets: Sequence[Market],
     attach_games: Callable[[DataFrame], DataFrame] | None = None,
     row_count: int | None = None,
+    roles: Roles = PLAYER_ROLES,
 ) -> DataFrame:
     """Add rest, recent form and head-to-head means, all in one shuffle by player.
 
@@ -37,7 +44,7 @@ def with_player_features(
     """
     described = entity_history(
         lines,
-        PLAYER_ROLES,
+        roles,
         [PREVIOUS_DATE, *form_means(markets)],
         head_to_head_means(predicted_stats(markets)),
         enrich=attach_games,
@@ -109,7 +116,7 @@ def training_table(
     features: DataFrame, market: Market, fills: Mapping[str, float], keep: Sequence[str] = ()
 ) -> DataFrame:
     """The market's view of the shared features: its label, and its means with gaps filled."""
-    renamed = features.withColumns(
-        {LABEL: F.col(market.stat)} | {m: F.col(market.shared_name(m)) for m in market.means}
+    renamed = features.withColumnsRenamed(
+        {market.stat: LABEL, market.shared_name(HEAD_TO_HEAD): HEAD_TO_HEAD}
     )
-    return fill_missing(renamed, market_fills(fills, market)).select(*market.table_columns, *keep)
+    return renamed.select(*market.table_columns, *keep).fillna(market_fills(fills, market))

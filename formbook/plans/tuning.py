@@ -37,10 +37,11 @@ def walk_forward(markets: Sequence[Examples]) -> DataFrame:
             (season, past.n, list(fit_ridge(past, features).terms.values()))
             for season, past in zip(seasons[1:], pasts, strict=True)
         ]
-        model_per_season = small_frame(spark, fits, "season long, n_train long, terms array<double>")
+        # A dozen numbers per season, which no size of the table can make too large to broadcast.
+        models = small_frame(spark, fits, "season long, n_train long, terms array<double>")
         terms = F.col("terms")
         mu = sum((terms[at] * F.col(name) for at, name in enumerate(features, 1)), terms[0])
-        scored = examples.rows.join(F.broadcast(model_per_season), "season")
+        scored = examples.rows.join(F.broadcast(models), "season")
         return scored.select("season", "n_train", (F.col(LABEL) - mu).alias("error"))
 
     error = F.col("error")

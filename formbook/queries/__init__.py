@@ -6,3 +6,38 @@ to a scratch folder that lasts as long as the application.
 Each module has a ``*_sql`` companion that states the same results in plain DuckDB SQL, with no
 regard for scale. The tests hold the two against each other.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+_TOPICS = (
+    "loading",
+    "panels",
+    "histories",
+    "tables",
+    "training",
+    "evaluation",
+    "pricing",
+    "audits",
+    "loading_steps",
+    "training_steps",
+)
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the topic modules that need only a session and a data folder."""
+    found = {}
+    for topic in _TOPICS:
+        module = import_module(f"{__name__}.{topic}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = inspect.signature(function).parameters.values()
+            needed = [each.name for each in parameters if each.default is each.empty]
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and needed == ["spark", "data_dir"]:
+                found[name] = function
+    return found

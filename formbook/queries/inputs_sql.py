@@ -82,14 +82,10 @@ _CURRENT_GAMES = f"""
 
 CURRENT_SCHEDULE = f"schedule AS ({_CURRENT_GAMES})"
 
-SCHEDULE = f"""
-schedule AS (
-    SELECT * FROM (
-        {_CURRENT_GAMES}
-        UNION ALL SELECT season, week, home, away, {timestamp("start_time")} FROM schedule_archive
-    )
-    WHERE season IN (SELECT season FROM facts)
-)"""
+ALL_SCHEDULES = f"""{_CURRENT_GAMES}
+    UNION ALL SELECT season, week, home, away, {timestamp("start_time")} FROM schedule_archive"""
+
+SCHEDULE = f"schedule AS (FROM ({ALL_SCHEDULES}) WHERE season IN (SELECT season FROM facts))"
 
 # Needs ``schedule``.
 GAMES = """

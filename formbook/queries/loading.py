@@ -27,11 +27,17 @@ def load_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     return games
 
 
-def backfill_seasons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the fact table, reload the box scores' seasons into it, and total each season."""
+def backfill_seasons(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reloads: int = 2
+) -> DataFrame:
+    """Store the fact table, reload the box scores' seasons into it, and total each season.
+
+    The reload is repeated, as a scheduler's retry would repeat it; the totals show no trace of it.
+    """
     catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, out_dir)
     facts.store_facts(warehouse, catalog.feeds(), YEARS)
-    facts.backfill_seasons(warehouse, catalog.feed(BOX))
+    for _ in range(reloads):
+        facts.backfill_seasons(warehouse, catalog.feed(BOX))
     return facts.season_digest(warehouse.facts.read())
 
 

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.markets import RECEPTION_YARDS, RECEPTIONS, RUSH_YARDS, Market
 from formbook.models.store import ModelStore
 from formbook.operators.splits import SEED, TEST_SHARE, seeded_share, split_name
-from formbook.plans import training, variants
+from formbook.plans import rebuild, training, variants
 from formbook.plans.history import build_history
-from formbook.queries.inputs import examples_in, lines_in, seasons_in
+from formbook.queries.inputs import YEARS, examples_in, lines_in, seasons_in
 from formbook.schema import LINE_KEY, PERIOD
+from formbook.sources.catalog import Catalog
 from formbook.sources.warehouse import Warehouse
 
+# With two of the tables written, and between a model and its metadata.
+REHEARSED_STOPS = (rebuild.Step("table", RECEPTION_YARDS), rebuild.Step("weights", RECEPTION_YARDS))
+
 
 def train_all_markets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build all training tables, then train and save a ridge model on each, and describe them."""
@@ -32,6 +38,25 @@ def train_market(
     return training.list_weights(ModelStore.of(warehouse), market)
 
 
+def rebuild_and_retrain(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stops: Sequence[rebuild.Step] = REHEARSED_STOPS,
+) -> DataFrame:
+    """Build all tables and models as one job, and describe what is then stored.
+
+    To rehearse recovery, the job is abandoned after each of ``stops`` and started afresh.
+    """
+    catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, out_dir)
+    for stop in stops:
+        for step in rebuild.rebuild_steps(catalog, warehouse, YEARS):
+            if step == stop:
+                break
+    rebuild.rebuild_and_retrain(catalog, warehouse, YEARS)
+    return rebuild.describe_outputs(warehouse)
+
+
 def holdout_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

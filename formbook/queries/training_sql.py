@@ -1,6 +1,6 @@
 """The results of ``training``, stated in DuckDB SQL for tables that allow the season holdout."""
 
-from formbook.markets import MARKETS, Market
+from formbook.markets import MARKETS, RECEPTION_YARDS, Market
 from formbook.queries.tables_sql import FEATURES, IS_RECENT, per_market, table_of
 
 
@@ -71,11 +71,23 @@ SELECT market, features, n_train, n_test, rmse, sigma, 'Ridge(alpha=2.0)' AS mod
 FROM models
 """
 
-RECEPTION_YARDS_WEIGHTS_SQL = f"""
+
+def weights_of(market: Market) -> str:
+    return f"""
+    WITH {MODELS}
+    SELECT unnest(['intercept'] || features) AS term,
+        unnest(range(len(features) + 1))::INT AS ordinal,
+        unnest([intercept] || weights) AS weight, sigma
+    FROM models WHERE market = '{market.name}'
+    """
+
+
+RECEPTION_YARDS_WEIGHTS_SQL = weights_of(RECEPTION_YARDS)
+
+STORED_OUTPUTS_SQL = f"""
 WITH {MODELS}
-SELECT unnest(['intercept'] || features) AS term, unnest(range(len(features) + 1))::INT AS ordinal,
-    unnest([intercept] || weights) AS weight, sigma
-FROM models WHERE market = 'player_reception_yds'
+SELECT market, n_train + n_test AS table_rows, len(features)::INT AS n_features, intercept, sigma
+FROM models
 """
 
 HOLDOUT_PREDICTIONS_SQL = f"WITH {MODELS} FROM predictions"

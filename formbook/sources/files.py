@@ -23,11 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = locate(spark, path)
-    return system.isFile(location)
-
-
 def first_data_file(spark: SparkSession, folder: str) -> str | None:
     """The name of some non-empty, non-hidden file in the folder; None if there is none."""
     system, location = locate(spark, folder)
@@ -63,6 +58,8 @@ def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None
         stream.write(json.dumps(document, indent=2).encode())
     finally:
         stream.close()
+    if not system.exists(location) and system.rename(draft, location):
+        return
     rename = _hadoop(spark, "fs.Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE

@@ -24,13 +24,9 @@ _GAME_SCHEMA = "season long, week long, home string, away string, game_date time
 
 
 def normalize_schedule(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row with its period, sides and date, plus the columns in ``keep``.
-
-    The date comes from the first date column that the layout has. The others often hold only a
-    time of day, so a missing value never falls back to them.
-    """
-    dates = [name for name in DATE_COLUMNS if name in raw.columns]
-    game_date = safe_timestamp(raw, dates[0]) if dates else F.lit(None).cast("timestamp_ntz")
+    """One row per input row with its period, sides and date, plus the columns in ``keep``."""
+    dated_by = date_column(raw)
+    game_date = safe_timestamp(raw, dated_by) if dated_by else F.lit(None).cast("timestamp_ntz")
     return raw.select(
         *[strict_integer(raw, name).alias(name) for name in PERIOD],
         coalesce_aliases(raw, ("home_team", "home")).alias("home"),
@@ -40,6 +36,12 @@ def normalize_schedule(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def date_column(raw: DataFrame) -> str | None:
+    """The one column that dates a layout's games; the others often hold only a time of day."""
+    present = [name for name in DATE_COLUMNS if name in raw.columns]
+    return present[0] if present else None
+
+
 def select_games(
     spark: SparkSession, layouts: Sequence[DataFrame], seasons: Sequence[int] | None = None
 ) -> DataFrame:

@@ -49,6 +49,10 @@ class Warehouse:
     def projections(self) -> Table:
         return self.table("projections", *PERIOD)
 
+    @property
+    def unpriced_lines(self) -> Table:
+        return self.table("unpriced_lines")
+
     def training_table(self, market: Market) -> Table:
         return self.table(f"train_{market.name}", "season")
 
