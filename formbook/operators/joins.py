@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.functions.columns import all_of
+from formbook.functions.columns import quoted
 
 VALID_AFTER, VALID_THROUGH = "valid_after", "valid_through"
 
@@ -24,16 +24,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has at most one row per key. Null matches nothing."""
-    table, aliases = _rekeyed(table, key)
-    matches = all_of(F.col(name) == F.col(alias) for name, alias in aliases.items())
-    return rows.join(table, matches, how).drop(*aliases.values())
+    return _splittable_join(rows, table, key, how)
 
 
 def having_key(rows: DataFrame, keys: DataFrame, *, present: bool = True) -> DataFrame:
     """The rows whose key is (or is not) among the distinct ``keys``. Null is a value here."""
-    keys, aliases = _rekeyed(keys, keys.columns)
-    matches = all_of(F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items())
-    return rows.join(keys, matches, "left_semi" if present else "left_anti")
+    how = "left_semi" if present else "left_anti"
+    return _splittable_join(rows, keys, keys.columns, how, equals="<=>")
 
 
 def with_validity(series: DataFrame, key: Sequence[str], period: Sequence[str]) -> DataFrame:
@@ -53,23 +50,33 @@ def lookup_as_of(
 
     A key has one snapshot per period at most, so the calendar bounds the work per row.
     """
-    snapshots, aliases = _rekeyed(snapshots, key)
     moment = F.struct(*period)
-    matches = (
-        all_of(F.col(name) == F.col(alias) for name, alias in aliases.items())
-        & (F.col(VALID_AFTER) < moment)
-        & (F.isnull(VALID_THROUGH) | (moment <= F.col(VALID_THROUGH)))
-    )
-    return rows.join(snapshots, matches, "left").drop(*aliases.values(), VALID_AFTER, VALID_THROUGH)
-
-
-def _rekeyed(table: DataFrame, key: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-    """The table with its key under other names, as expressions that hide its partitioning.
+    has_begun = F.col(VALID_AFTER) < moment
+    still_holds = F.isnull(VALID_THROUGH) | (moment <= F.col(VALID_THROUGH))
+    joined = _splittable_join(rows, snapshots, key, "left", also=has_begun & still_holds)
+    return joined.drop(VALID_AFTER, VALID_THROUGH)
+
+
+def _splittable_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str,
+    *,
+    equals: str = "=",
+    also: Column | None = None,
+) -> DataFrame:
+    """An equi-join that shares its partitioning with no step before or after it.
 
     Adaptive execution splits a skewed join only if both sides come straight from the join's own
-    shuffles. A table that was just grouped by the key would skip its shuffle, and with that the
-    splitting of the large side.
+    shuffles and no later step relies on them. Grouping by the same key just before or after the
+    join would silently turn the splitting off. ``greatest(x, x)`` is ``x``, but the planner does
+    not know it.
     """
     aliases = {name: f"_{name}_sought" for name in key}
-    copies = {alias: F.when(F.isnotnull(name), F.col(name)) for name, alias in aliases.items()}
-    return table.withColumns(copies).drop(*key), aliases
+    pairs = [(quoted(name), quoted(alias)) for name, alias in aliases.items()]
+    same_key = F.expr(
+        " AND ".join(f"greatest({a}, {a}) {equals} greatest({b}, {b})" for a, b in pairs)
+    )
+    condition = same_key if also is None else same_key & also
+    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from formbook.functions.columns import row_hash, sort_position
+from formbook.functions.columns import let, row_hash, sort_position
 
 MIN_SLICE_ROWS = 2048
 # Bounds the sample and the list of cuts, which travels in the plan, whatever the table's size.
@@ -83,8 +83,7 @@ def _rungs_passed(ladder: Column, length: int, position: Column) -> Column:
 
         return F.aggregate(strides, F.lit(0), climb)
 
-    # As a lambda's argument the position is built once per row instead of once per stride.
-    return F.transform(F.array(position), search)[0]
+    return let(position, search)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

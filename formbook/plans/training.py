@@ -45,7 +45,9 @@ def compute_examples(
     features = stage(history_features(seasons, markets))
     fills, is_test = median_fills(features, markets), holdout_of(features)
     return [
-        prepare_examples(training_table(features, m, fills, keep), m, market_fills(fills, m), is_test)
+        prepare_examples(
+            training_table(features, m, fills, keep), m, market_fills(fills, m), is_test
+        )
         for m in markets
     ]
 
@@ -96,7 +98,9 @@ def describe_models(store: ModelStore, markets: Sequence[Market] = MARKETS) -> D
     for market in markets:
         model, metadata = store.load(market), store.metadata(market)
         fit = (model.n_train, model.n_test, model.rmse, model.sigma)
-        rows.append((market.name, metadata["features"], *fit, metadata["model"], metadata["target"]))
+        rows.append(
+            (market.name, metadata["features"], *fit, metadata["model"], metadata["target"])
+        )
     schema = (
         "market string, features array<string>, n_train long, n_test long, rmse double, "
         "sigma double, model string, target string"

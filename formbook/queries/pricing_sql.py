@@ -52,7 +52,8 @@ player_past AS (
     SELECT line_id, {each("avg(allowed) FILTER (age <= {0}) AS allowed_l{0}", (3, 5, 8))}
     FROM (
         SELECT line_id, {market_stat("_allowed")} AS allowed,
-            row_number() OVER (PARTITION BY line_id ORDER BY past.season DESC, past.week DESC) AS age
+            row_number() OVER (PARTITION BY line_id ORDER BY past.season DESC, past.week DESC)
+                AS age
         FROM fixtures JOIN defense_weeks AS past ON past.opp = fixtures.opp AND {_IS_EARLIER}
     )
     GROUP BY line_id

@@ -112,7 +112,7 @@ def load_facts(
 
     years = [[delivery.year for delivery in found if delivery.accepted] for found in per_feed]
     loaded = [
-        (feed.name, _with_row_ids(feed.rows.where(feed.year.isin(accepted))))
+        (feed.name, feed.rows.where(feed.year.isin(accepted)))
         for feed, accepted in zip(feeds, years, strict=True)
         if accepted
     ]
@@ -121,6 +121,8 @@ def load_facts(
         raise NoSeasonsError(f"No stat lines for {wanted}: every season is missing or rejected")
 
     rows = union_all(clean_lines(raw, name).select(*FACT_COLUMNS, *keep) for name, raw in loaded)
+    if not all("row_id" in raw.columns for _, raw in loaded):
+        rows = _with_row_ids(rows)
     if not any("position" in raw.columns for _, raw in loaded):
         rows = rows.withColumn("position", F.lit(default_position).cast("string"))
     facts = Facts(rows, deliveries)
@@ -168,11 +170,13 @@ def inspect_deliveries(feeds: Sequence[Feed], seasons: range | None) -> list[lis
     return per_feed
 
 
-def _with_row_ids(raw: DataFrame) -> DataFrame:
-    """Number the rows of a feed that does not, once, so that every later pass agrees."""
-    if "row_id" in raw.columns:
-        return raw
-    return stage(raw.withColumn("row_id", F.monotonically_increasing_id()))
+def _with_row_ids(lines: DataFrame) -> DataFrame:
+    """Number the lines that came without a number, far below any that a feed gives.
+
+    The result is staged, so that every later pass sees the same numbers.
+    """
+    fresh = F.monotonically_increasing_id() - (1 << 62)
+    return stage(lines.withColumn("row_id", F.coalesce("row_id", fresh)))
 
 
 def _log_skipped(deliveries: Sequence[Delivery], seasons: range | None) -> None:
