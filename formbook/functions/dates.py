@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 _MONTH_FIRST = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
-_ISO = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?\z"
+_ISO = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?\z"
 
 
 def safe_timestamp(frame: DataFrame, name: str) -> Column:

@@ -102,7 +102,7 @@ def with_history(
     if any(feature.reach < 1 for feature in recent):
         raise ValueError("A history feature must reach back at least one row")
     slices = find_slices(rows, key, order, row_count=row_count, min_rows=min_slice_rows)
-    sliced = rows.withColumn(_SLICE, slices.number if slices else F.lit(0))
+    sliced = slices.number(rows, _SLICE) if slices else rows.withColumn(_SLICE, F.lit(0))
 
     work = sliced.withColumns({_ROLE: F.lit(_OWN)} | {s.name: s.amount for s in running})
     if slices and recent:

@@ -15,6 +15,8 @@ from formbook.sources.scratch import staged
 
 # A value and its count make a very narrow row, so a task can sort many of them.
 _VALUES_PER_SLICE = 100_000
+# A sketch of this size misses the middle rank by under 0.02% in 99 cases of 100.
+_SKETCH_SIZE = 16384
 
 
 class Median(NamedTuple):
@@ -58,16 +60,16 @@ def exact_medians(
     return {name: found.get(name, Median()) for name in columns}
 
 
-def approximate_medians(
-    rows: DataFrame, columns: Sequence[str], accuracy: int = 2500
-) -> dict[str, Median]:
-    """Medians from mergeable sketches, off in rank by at most ``1 / accuracy`` of the values."""
-    estimates = [
-        F.struct(F.count(value), F.coalesce(F.percentile_approx(value, 0.5, accuracy), F.lit(0.0)))
-        for value in map(_value, columns)
-    ]
-    found = rows.agg(*estimates).first()
-    return {name: Median(*estimate) for name, estimate in zip(columns, found, strict=True)}
+def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
+    """Medians from mergeable KLL sketches, whose cost does not grow with the distinct values."""
+
+    def estimate(value: Column) -> Column:
+        present, sketch = F.count(value), F.kll_sketch_agg_double(value, _SKETCH_SIZE)
+        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
+        return F.struct(present, F.when(present > 0, middle).otherwise(0.0))
+
+    found = rows.agg(*[estimate(_value(name)) for name in columns]).first()
+    return {name: Median(*figures) for name, figures in zip(columns, found, strict=True)}
 
 
 def _value(name: str) -> Column:

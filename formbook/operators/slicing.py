@@ -2,7 +2,7 @@
 
 A window sends all rows of a key to one task. Salting at random would scatter neighbouring rows,
 so a heavy key is instead cut along its sort order, at positions estimated from a sample. The cuts
-only balance the work: results are the same wherever they fall.
+only balance the work: every row is kept, and results are the same wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from formbook.functions.columns import let, row_hash, sort_position
+from formbook.functions.columns import row_hash, sort_position
 
 MIN_SLICE_ROWS = 2048
 # Bounds the sample and the list of cuts, which travels in the plan, whatever the table's size.
@@ -22,14 +22,36 @@ MAX_SLICES = 65536
 # Slices are hashed onto shuffle partitions, so it takes several for each to even them out.
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 16
+_KEY_HASH, _POSITION = "_key_hash", "_position"
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Expressions that place a row: whether its key is cut, and its slice, rising with order."""
+    """The hashes of the heavy keys, and the positions of their cuts, ascending and as JSON."""
 
-    is_cut: Column
-    number: Column
+    key: Sequence[str]
+    order: Sequence[str]
+    heavy_keys: Sequence[int]
+    cuts: Sequence[str]
+
+    @property
+    def is_cut(self) -> Column:
+        """Whether a row belongs to a heavy key."""
+        return row_hash(self.key).isin(list(self.heavy_keys))
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice: 0 if its key is not cut, else how many cuts it has reached.
+
+        The binary search is unrolled into one projection per bit of the number, which keeps it in
+        generated code.
+        """
+        placed = _with_position(rows, self.key, self.order, self.is_cut).withColumn(name, F.lit(0))
+        positions = ArrayType(placed.schema[_POSITION].dataType)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            pivots = F.lit(f"[{','.join(self.cuts[(1 << bit) - 1 :: 2 << bit])}]")
+            reached = F.get(F.from_json(pivots, positions), name) <= F.col(_POSITION)
+            placed = placed.withColumn(name, F.col(name) * 2 + F.when(reached, 1).otherwise(0))
+        return placed.drop(_KEY_HASH, _POSITION)
 
 
 def find_slices(
@@ -51,39 +73,21 @@ def find_slices(
         return None
 
     step = int(min(_SAMPLES_PER_SLICE, slice_rows))
-    key_hash = row_hash(key)
-    position = F.struct(key_hash.alias("key"), sort_position(order).alias("order"))
-    sample = rows.sample(step / slice_rows, seed=0).select(
-        key_hash.alias("key_hash"), position.alias("position")
-    )
-    rank = F.row_number().over(Window.partitionBy("key_hash").orderBy("position"))
-    cuts = (
-        sample.withColumn("rank", rank)
-        .where(F.col("rank") % step == 0)
-        .select("key_hash", F.to_json("position").alias("position"))
-        .collect()
-    )
-    if not cuts:
+    sample = _with_position(rows.sample(step / slice_rows, seed=0), key, order, F.lit(True))
+    rank = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(_POSITION))
+    ranked = sample.select(_KEY_HASH, rank.alias("rank"), F.to_json(_POSITION))
+    found = sorted(ranked.where(F.col("rank") % step == 0).collect())
+    if not found:
         return None
+    key_hashes, _, cuts = zip(*found, strict=True)
+    return Slices(key, order, sorted(set(key_hashes)), cuts)
 
-    listed = F.lit(f"[{','.join(cut.position for cut in cuts)}]")
-    ladder = F.sort_array(F.from_json(listed, ArrayType(sample.schema["position"].dataType)))
-    is_cut = key_hash.isin(sorted({cut.key_hash for cut in cuts}))
-    return Slices(is_cut, F.when(is_cut, _rungs_passed(ladder, len(cuts), position)).otherwise(0))
-
-
-def _rungs_passed(ladder: Column, length: int, position: Column) -> Column:
-    """How many entries of the sorted array are at most ``position``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-
-    def search(sought: Column) -> Column:
-        def climb(passed: Column, stride: Column) -> Column:
-            rung = F.get(ladder, passed + stride - 1)
-            return F.when(rung <= sought, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), climb)
 
-    return let(position, search)
+def _with_position(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], is_needed: Column
+) -> DataFrame:
+    position = F.when(is_needed, sort_position([_KEY_HASH, *order]))
+    return rows.withColumn(_KEY_HASH, row_hash(key)).withColumn(_POSITION, position)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

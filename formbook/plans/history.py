@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from formbook.markets import HEAD_TO_HEAD, MARKETS, Market, shared_means
 from formbook.operators.diff import changed_rows
 from formbook.operators.joins import union_all
+from formbook.parallel import side_by_side
 from formbook.plans.features import history_features, market_fills, median_fills, training_table
 from formbook.plans.panel import Seasons
 from formbook.schema import LABEL, LINE_KEY
@@ -43,12 +45,10 @@ def build_history(
     """Write ``train_<market>`` for each market, replacing any earlier table."""
     store_features(seasons, warehouse, markets)
     publish_tables(warehouse, markets)
-    report = BuildReport(
-        seasons.facts.seasons,
-        seasons.facts.row_count,
-        warehouse.features.read().count(),
-        {market.name: warehouse.training_table(market).read().count() for market in markets},
-    )
+    tables = [warehouse.features, *map(warehouse.training_table, markets)]
+    panel_rows, *sizes = side_by_side(warehouse.spark, lambda table: table.read().count(), tables)
+    table_rows = {market.name: size for market, size in zip(markets, sizes, strict=True)}
+    report = BuildReport(seasons.facts.seasons, seasons.facts.row_count, panel_rows, table_rows)
     log.info("Built history: %s", report)
     return report
 
@@ -83,8 +83,8 @@ def publish_tables(
 ) -> None:
     """Bring the markets' training tables in line with the stored features."""
     fills = stored_fills(warehouse, markets)
-    for market in markets:
-        publish_table(warehouse, market, fills, log_changes=log_changes)
+    publish = partial(publish_table, warehouse, fills=fills, log_changes=log_changes)
+    side_by_side(warehouse.spark, publish, markets)
 
 
 def stored_fills(warehouse: Warehouse, markets: Sequence[Market]) -> dict[str, float]:

@@ -44,11 +44,10 @@ def compute_examples(
     """What :func:`read_examples` would give after a build, without writing the training tables."""
     features = stage(history_features(seasons, markets))
     fills, is_test = median_fills(features, markets), holdout_of(features)
+    tables = {market: training_table(features, market, fills, keep) for market in markets}
     return [
-        prepare_examples(
-            training_table(features, m, fills, keep), m, market_fills(fills, m), is_test
-        )
-        for m in markets
+        prepare_examples(table, market, market_fills(fills, market), is_test)
+        for market, table in tables.items()
     ]
 
 
@@ -98,9 +97,8 @@ def describe_models(store: ModelStore, markets: Sequence[Market] = MARKETS) -> D
     for market in markets:
         model, metadata = store.load(market), store.metadata(market)
         fit = (model.n_train, model.n_test, model.rmse, model.sigma)
-        rows.append(
-            (market.name, metadata["features"], *fit, metadata["model"], metadata["target"])
-        )
+        kind = (metadata["model"], metadata["target"])
+        rows.append((market.name, metadata["features"], *fit, *kind))
     schema = (
         "market string, features array<string>, n_train long, n_test long, rmse double, "
         "sigma double, model string, target string"

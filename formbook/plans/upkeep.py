@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.errors import OutOfOrderError
+from formbook.errors import FormbookError, OutOfOrderError
 from formbook.functions.columns import row_hash
-from formbook.markets import MARKETS, Market
+from formbook.markets import MARKETS, Market, shared_means
 from formbook.operators.joins import having_key, lookup
 from formbook.plans.features import with_defense_features, with_player_features
 from formbook.plans.games import Games
@@ -43,14 +43,12 @@ def append_week(
     Raises:
         OutOfOrderError: If a later week is stored; :func:`refresh_history` handles that case.
     """
-    table = warehouse.features
-    table.recover()
-    stored = table.read()
+    stored = _stored_features(warehouse, markets)
     if not stored.where(week.is_over).isEmpty():
         raise OutOfOrderError(f"Weeks after {week} are stored already; refresh the history instead")
 
     arrivals = facts.where(week.is_current)
-    had_opponents = table.notes()["names_opponents"]
+    had_opponents = warehouse.features.notes()["names_opponents"]
     names_opponents = had_opponents or not arrivals.dropna(subset="opp").isEmpty()
     if not names_opponents:
         arrivals = games.derive_opponents(arrivals)
@@ -78,17 +76,25 @@ def refresh_history(
 
     Any kind of change is found: corrected, added and withdrawn lines, and rescheduled games.
     """
-    warehouse.features.recover()
     lines = seasons.games.attach(seasons.lines).select(*_DATED_LINE)
     _recompute_changed(warehouse, lines, markets, seasons.facts.names_opponents)
     publish_tables(warehouse, markets, log_changes=True)
 
 
+def _stored_features(warehouse: Warehouse, markets: Sequence[Market]) -> DataFrame:
+    warehouse.features.recover()
+    stored = warehouse.features.read()
+    if set(stored.columns) != {*_DATED_LINE, "days_rest", *shared_means(markets)}:
+        names = [market.name for market in markets]
+        raise FormbookError(f"The stored history was built for other markets than {names}")
+    return stored
+
+
 def _recompute_changed(
     warehouse: Warehouse, lines: DataFrame, markets: Sequence[Market], names_opponents: bool
 ) -> None:
     """Redo the players whose lines differ from the stored ones, and all the defences."""
-    stored = warehouse.features.read()
+    stored = _stored_features(warehouse, markets)
     with staged(_changed_players(stored, lines)) as changed:
         first_season = changed.agg(F.min("first_season")).first()[0]
         if first_season is None:

@@ -39,12 +39,19 @@ def track_board(
     board = _board_table(warehouse)
     journal = _journal_of(board)
     lines = usable_lines(arrivals, [model.market for model in models]).dropna(subset="line_value")
-    snapshots = snapshots.stored()
+    stored: dict[int, Snapshots] = {}
+
+    def snapshots_since(season: int) -> Snapshots:
+        """Computed when first needed, and again only if a line for an earlier season turns up."""
+        if not stored or season < min(stored):
+            stored[season] = snapshots.since(season).stored()
+        return stored[min(stored)].since(season)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         weeks = weeks_of(batch)
-        needed = snapshots.since(weeks[0].season) if weeks else snapshots
-        priced = with_price(needed.describe(batch), models)
+        # An empty batch looks nothing up, but still leaves a board that can be read.
+        needed = snapshots_since(weeks[0].season) if weeks else snapshots
+        priced = with_price(needed.describe(batch if weeks else batch.limit(0)), models)
         _record(journal, priced.select(*_BOARD_KEY, "posted_at", *_QUOTE), batch_id)
 
         latest = F.max_by(F.struct(*_QUOTE), F.struct("posted_at", "line_id"))

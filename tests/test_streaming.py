@@ -136,7 +136,7 @@ def test_corrections(catalog, warehouse, run_with_stops):
 
 def test_price_board(catalog, warehouse, run_with_stops):
     seasons = seasons_in(catalog.spark, catalog.folder)
-    models, snapshots = saved_models(seasons, warehouse), take_snapshots(seasons).stored()
+    models, snapshots = saved_models(seasons, warehouse), take_snapshots(seasons)
     run_with_stops(
         lambda posted: lines.track_board(posted, snapshots, models, warehouse), "prop_lines"
     )
