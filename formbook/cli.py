@@ -15,7 +15,17 @@ from formbook.errors import FormbookError
 from formbook.markets import MARKETS, Market, market_named
 from formbook.models.ridge import ALPHA
 from formbook.models.store import MarketModel, ModelStore
-from formbook.plans import corrections, facts, history, pricing, rebuild, training, upkeep
+from formbook.plans import (
+    corrections,
+    evaluation,
+    facts,
+    history,
+    pricing,
+    rebuild,
+    training,
+    tuning,
+    upkeep,
+)
 from formbook.plans.games import Games, load_games
 from formbook.plans.panel import Seasons, load_seasons
 from formbook.plans.snapshots import take_snapshots
@@ -31,6 +41,19 @@ from formbook.streaming.sinks import drain
 log = logging.getLogger(__name__)
 
 _STREAMS = ("ingest", "defenses", "lateness", "form", "corrections", "board", "settle")
+_TABLE_REPORTS = {
+    "baselines": evaluation.compare_with_baselines,
+    "drift": evaluation.feature_drift,
+    "correlations": evaluation.feature_correlations,
+    "walk-forward": tuning.walk_forward,
+    "alphas": tuning.search_alpha,
+    "ablation": tuning.ablate_families,
+}
+_ERROR_REPORTS = {
+    "calibration": evaluation.sigma_calibration,
+    "weekly-errors": evaluation.weekly_errors,
+    "quantiles": evaluation.residual_quantiles,
+}
 
 
 @dataclass(frozen=True)
@@ -74,6 +97,12 @@ class Run:
     def models(self) -> list[MarketModel]:
         return [ModelStore.of(self.warehouse).load(market) for market in self.markets]
 
+    def keep_result(self, name: str, result: DataFrame) -> None:
+        """Store a result under ``results`` and show its first rows."""
+        table = self.warehouse.table(f"results/{name}")
+        table.overwrite(result)
+        table.read().show()
+
 
 def build_history(run: Run) -> None:
     """Load the seasons and write each market's training table."""
@@ -85,6 +114,17 @@ def train(run: Run) -> None:
     training.train_markets(run.warehouse, run.markets, run.options.alpha)
 
 
+def evaluate(run: Run) -> None:
+    """Report on the stored tables and saved models, without going back to the raw tables."""
+    name = run.options.report
+    markets = [training.read_examples(run.warehouse, market) for market in run.markets]
+    if name in _TABLE_REPORTS:
+        report = _TABLE_REPORTS[name](markets)
+    else:
+        report = _ERROR_REPORTS[name](training.score_holdout(markets, ModelStore.of(run.warehouse)))
+    run.keep_result(name, report)
+
+
 def rebuild_and_retrain(run: Run) -> None:
     """Build and train whatever is missing or outdated; safe to stop and start again."""
     rebuild.rebuild_and_retrain(
@@ -145,14 +185,12 @@ def stream(run: Run) -> None:
 
 
 def query(run: Run) -> None:
-    """Run a ready-made query, store its result under results/ and show the first rows."""
+    """Run a ready-made query on the raw tables."""
     name = run.options.name
     function = named_queries()[name]
     writes = "out_dir" in inspect.signature(function).parameters
     keywords = {"out_dir": run.options.out} if writes else {}
-    table = run.warehouse.table(f"results/{name}")
-    table.overwrite(function(run.spark, run.required("data"), **keywords))
-    table.read().show()
+    run.keep_result(name, function(run.spark, run.required("data"), **keywords))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -164,6 +202,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--market": {"action": "append", "default": [], "choices": [m.name for m in MARKETS]},
         "--alpha": {"type": float, "default": ALPHA, "help": "ridge penalty"},
         "--feed": {"default": BOX, "choices": (CURRENT, ARCHIVE, BOX)},
+        "report": {"choices": [*_TABLE_REPORTS, *_ERROR_REPORTS]},
         "job": {"choices": _STREAMS},
         "--arrivals": {"required": True, "help": "folder in which the job's input arrives"},
         "--results": {"help": "for settle: folder in which stat lines arrive"},
@@ -175,6 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands: dict[Callable[[Run], None], Sequence[str]] = {
         build_history: history_source,
         train: ("--market", "--alpha"),
+        evaluate: ("report", "--market"),
         rebuild_and_retrain: (*source, "--market", "--alpha"),
         append_week: (*source, "--market"),
         refresh: history_source,

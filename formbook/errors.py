@@ -9,6 +9,10 @@ class NoSeasonsError(FormbookError, RuntimeError):
     """None of the requested seasons could be loaded."""
 
 
+class MissingInputError(FormbookError, FileNotFoundError):
+    """A raw table that the job cannot do without is absent."""
+
+
 class MissingOutputError(FormbookError, FileNotFoundError):
     """A table or model that an earlier job should have stored is absent or unfinished."""
 

@@ -1,7 +1,7 @@
 """Unions, and lookups that stay balanced when one key holds a large share of the rows.
 
-No join here is hinted: Spark broadcasts a side only if it finds it small, and otherwise shuffles
-both and splits the oversized partitions.
+No join here is hinted: Spark broadcasts a side only if it finds it small. Otherwise the ``heavy``
+keys that a caller knows of are salted, and adaptive execution splits any other oversized partition.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import quoted
+from formbook.operators.salting import NO_HEAVY_KEYS, SALT, HeavyKeys
 
 VALID_AFTER, VALID_THROUGH = "valid_after", "valid_through"
 
@@ -22,15 +23,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that has at most one row per key. Null matches nothing."""
-    return _splittable_join(rows, table, key, how)
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    heavy: HeavyKeys = NO_HEAVY_KEYS,
+) -> DataFrame:
+    """A left, inner, semi or anti join to a table with few rows per key. Null matches nothing."""
+    return _splittable_join(rows, table, key, how, heavy)
 
 
-def having_key(rows: DataFrame, keys: DataFrame, *, present: bool = True) -> DataFrame:
+def having_key(
+    rows: DataFrame, keys: DataFrame, *, present: bool = True, heavy: HeavyKeys = NO_HEAVY_KEYS
+) -> DataFrame:
     """The rows whose key is (or is not) among the distinct ``keys``. Null is a value here."""
     how = "left_semi" if present else "left_anti"
-    return _splittable_join(rows, keys, keys.columns, how, equals="<=>")
+    return _splittable_join(rows, keys, keys.columns, how, heavy, equals="<=>")
 
 
 def with_validity(series: DataFrame, key: Sequence[str], period: Sequence[str]) -> DataFrame:
@@ -44,7 +53,11 @@ def with_validity(series: DataFrame, key: Sequence[str], period: Sequence[str])
 
 
 def lookup_as_of(
-    rows: DataFrame, snapshots: DataFrame, key: Sequence[str], period: Sequence[str]
+    rows: DataFrame,
+    snapshots: DataFrame,
+    key: Sequence[str],
+    period: Sequence[str],
+    heavy: HeavyKeys = NO_HEAVY_KEYS,
 ) -> DataFrame:
     """Give each row its key's latest snapshot from a strictly earlier period.
 
@@ -53,7 +66,7 @@ def lookup_as_of(
     moment = F.struct(*period)
     has_begun = F.col(VALID_AFTER) < moment
     still_holds = F.isnull(VALID_THROUGH) | (moment <= F.col(VALID_THROUGH))
-    joined = _splittable_join(rows, snapshots, key, "left", also=has_begun & still_holds)
+    joined = _splittable_join(rows, snapshots, key, "left", heavy, also=has_begun & still_holds)
     return joined.drop(VALID_AFTER, VALID_THROUGH)
 
 
@@ -62,6 +75,7 @@ def _splittable_join(
     table: DataFrame,
     key: Sequence[str],
     how: str,
+    heavy: HeavyKeys,
     *,
     equals: str = "=",
     also: Column | None = None,
@@ -73,10 +87,12 @@ def _splittable_join(
     join would silently turn the splitting off. ``greatest(x, x)`` is ``x``, but the planner does
     not know it.
     """
+    rows, table, key = heavy.salt(rows, table, key)
     aliases = {name: f"_{name}_sought" for name in key}
     pairs = [(quoted(name), quoted(alias)) for name, alias in aliases.items()]
     same_key = F.expr(
         " AND ".join(f"greatest({a}, {a}) {equals} greatest({b}, {b})" for a, b in pairs)
     )
     condition = same_key if also is None else same_key & also
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    joined = rows.join(table.withColumnsRenamed(aliases), condition, how)
+    return joined.drop(SALT, *aliases.values())

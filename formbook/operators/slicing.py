@@ -66,23 +66,37 @@ def find_slices(
 
     ``row_count`` saves a count where the caller already knows the size of the table.
     """
-    row_count = rows.count() if row_count is None else row_count
-    wanted = _shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
-    slice_rows = max(min_rows, row_count / min(wanted, MAX_SLICES))
-    if row_count <= 2 * slice_rows:
+    drawn = size_sample(rows, row_count, min_rows)
+    if drawn is None:
         return None
-
-    step = int(min(_SAMPLES_PER_SLICE, slice_rows))
-    sample = _with_position(rows.sample(step / slice_rows, seed=0), key, order, F.lit(True))
+    sample, per_slice = drawn
     rank = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(_POSITION))
-    ranked = sample.select(_KEY_HASH, rank.alias("rank"), F.to_json(_POSITION))
-    found = sorted(ranked.where(F.col("rank") % step == 0).collect())
+    ranked = _with_position(sample, key, order, F.lit(True)).select(
+        _KEY_HASH, rank.alias("rank"), F.to_json(_POSITION)
+    )
+    found = sorted(ranked.where(F.col("rank") % per_slice == 0).collect())
     if not found:
         return None
     key_hashes, _, cuts = zip(*found, strict=True)
     return Slices(key, order, sorted(set(key_hashes)), cuts)
 
 
+def size_sample(
+    rows: DataFrame, row_count: int | None, min_rows: int
+) -> tuple[DataFrame, int] | None:
+    """A bounded sample for sizing keys, and how many of its rows stand for one slice.
+
+    None if the table is too small for any key to be worth splitting.
+    """
+    row_count = rows.count() if row_count is None else row_count
+    wanted = _shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
+    slice_rows = max(min_rows, row_count / min(wanted, MAX_SLICES))
+    if row_count <= 2 * slice_rows:
+        return None
+    per_slice = int(min(_SAMPLES_PER_SLICE, slice_rows))
+    return rows.sample(per_slice / slice_rows, seed=0), per_slice
+
+
 def _with_position(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], is_needed: Column
 ) -> DataFrame:

@@ -18,8 +18,9 @@ from formbook.operators.encounters import Roles, counterpart_history, entity_his
 from formbook.operators.history import RollingMean, rolling_means
 from formbook.operators.joins import lookup
 from formbook.operators.medians import exact_medians
+from formbook.operators.salting import HeavyKeys
 from formbook.plans.panel import PREVIOUS_DATE, Seasons, with_days_rest
-from formbook.schema import HISTORY_ORDER, LABEL, PERIOD
+from formbook.schema import DEFENSE, HISTORY_ORDER, LABEL, PERIOD
 
 PLAYER_ROLES = Roles(entity="player", counterpart="opp", period=PERIOD, order=HISTORY_ORDER)
 
@@ -27,8 +28,8 @@ PLAYER_ROLES = Roles(entity="player", counterpart="opp", period=PERIOD, order=HI
 def history_features(seasons: Seasons, markets: Sequence[Market]) -> DataFrame:
     """The panel with every mean that the markets use; a mean without history is null."""
     lines = seasons.lines
-    players = with_player_features(lines, markets, seasons.games.attach, seasons.facts.row_count)
-    return with_defense_features(players, lines, markets)
+    players = with_player_features(lines, markets, seasons.attach_games, seasons.facts.row_count)
+    return with_defense_features(players, lines, markets, seasons.heavy)
 
 
 def with_player_features(
@@ -54,12 +55,12 @@ def with_player_features(
 
 
 def with_defense_features(
-    rows: DataFrame, lines: DataFrame, markets: Sequence[Market]
+    rows: DataFrame, lines: DataFrame, markets: Sequence[Market], heavy: HeavyKeys
 ) -> DataFrame:
     """Add what each row's opponent allowed in the weeks before, going by all of ``lines``."""
     stats = predicted_stats(markets)
     means = defense_series(lines, stats).drop("row_count", *allowed_sums(stats))
-    return lookup(rows, means, ["opp", *PERIOD])
+    return lookup(rows, means, [*DEFENSE, *PERIOD], heavy=heavy)
 
 
 def defense_series(

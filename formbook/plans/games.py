@@ -13,7 +13,8 @@ from formbook.functions.columns import all_present
 from formbook.functions.dates import elapsed_days
 from formbook.functions.numbers import fill_and_clip
 from formbook.operators.joins import lookup
-from formbook.schema import PERIOD, TEAM_WEEK
+from formbook.operators.salting import NO_HEAVY_KEYS, HeavyKeys, find_heavy_keys
+from formbook.schema import LEAGUE_WEEK, LINE_KEY, PERIOD, TEAM_WEEK
 from formbook.sources.schedules import GAME_COLUMNS, log_unscheduled, select_games
 from formbook.sources.scratch import stage
 
@@ -40,14 +41,16 @@ class Games:
         """The team-weeks with several differing schedule rows, which count as having no game."""
         return self.team_weeks.where(F.col("games") > 1).select(*TEAM_WEEK, "games")
 
-    def attach(self, lines: DataFrame) -> DataFrame:
+    def attach(self, lines: DataFrame, heavy: HeavyKeys = NO_HEAVY_KEYS) -> DataFrame:
         """Add ``is_home`` and ``game_date`` of the game of each line's own team, or nulls."""
-        return lookup(lines, self.settled.drop("rival"), TEAM_WEEK)
+        return lookup(lines, self.settled.drop("rival"), TEAM_WEEK, heavy=heavy)
 
     def derive_opponents(self, lines: DataFrame) -> DataFrame:
         """Set ``opp`` to the other side of the game of each line's team, or to null."""
         rivals = self.settled.select(*TEAM_WEEK, "rival")
-        return lookup(lines, rivals, TEAM_WEEK).withColumn("opp", F.col("rival")).drop("rival")
+        heavy = find_heavy_keys(lines, [TEAM_WEEK], LINE_KEY)
+        matched = lookup(lines, rivals, TEAM_WEEK, heavy=heavy)
+        return matched.withColumn("opp", F.col("rival")).drop("rival")
 
 
 def load_games(
@@ -93,7 +96,8 @@ def join_week_games(lines: DataFrame, schedule: DataFrame) -> DataFrame:
     This lists a week's fixtures beside each line. Features must use :meth:`Games.attach`
     instead: here a line's copies would pass for earlier games and leak its result.
     """
-    paired = lines.join(schedule, ["league_id", *PERIOD], "left")
+    heavy = find_heavy_keys(lines, [LEAGUE_WEEK], LINE_KEY)
+    paired = lookup(lines, schedule, LEAGUE_WEEK, heavy=heavy)
     return paired.withColumn("is_home", home_flag(F.col("team"), F.col("home"), F.col("away")))
 
 

@@ -4,17 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.dates import elapsed_days
 from formbook.operators.history import Previous, running_count, with_history
+from formbook.operators.salting import HeavyKeys, find_heavy_keys
 from formbook.plans.games import USUAL_REST, Games, days_rest, load_games
-from formbook.schema import HISTORY_ORDER, LINE_KEY, PANEL_COLUMNS, PERIOD
+from formbook.schema import (
+    DEFENSE,
+    HISTORY_ORDER,
+    LINE_KEY,
+    MATCHUP,
+    PANEL_COLUMNS,
+    PERIOD,
+    PLAYER,
+    TEAM_WEEK,
+)
 from formbook.sources.feeds import Facts, Feed, load_facts
 
 PREVIOUS_DATE = Previous("prev_date", "game_date")
+JOIN_KEYS = (
+    TEAM_WEEK,
+    *(key for subject in (PLAYER, MATCHUP, DEFENSE) for key in (subject, (*subject, *PERIOD))),
+)
 
 
 @dataclass(frozen=True)
@@ -24,12 +39,20 @@ class Seasons:
     facts: Facts
     games: Games
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
         """The facts. Opponents come from the schedule only if no line at all names one."""
         rows = self.facts.rows
         return rows if self.facts.names_opponents else self.games.derive_opponents(rows)
 
+    @cached_property
+    def heavy(self) -> HeavyKeys:
+        """The oversized values of every key on which the lines get joined."""
+        return find_heavy_keys(self.lines, JOIN_KEYS, LINE_KEY, row_count=self.facts.row_count)
+
+    def attach_games(self, lines: DataFrame) -> DataFrame:
+        return self.games.attach(lines, self.heavy)
+
 
 def load_seasons(
     feeds: Sequence[Feed],
@@ -49,10 +72,10 @@ def build_panel(seasons: Seasons) -> DataFrame:
         return seasons.facts.rows.withColumns(defaults).select(*PANEL_COLUMNS)
     dated = with_history(
         seasons.lines,
-        ["player"],
+        PLAYER,
         HISTORY_ORDER,
         [PREVIOUS_DATE],
-        enrich=seasons.games.attach,
+        enrich=seasons.attach_games,
         row_count=seasons.facts.row_count,
     )
     return with_days_rest(dated).select(*PANEL_COLUMNS)
@@ -68,11 +91,11 @@ def game_log(seasons: Seasons) -> DataFrame:
     """Each named player's lines numbered in time order, with the unclamped gap between them."""
     numbered = with_history(
         seasons.lines.where(F.isnotnull("player")),
-        ["player"],
+        PLAYER,
         HISTORY_ORDER,
         [PREVIOUS_DATE],
         running=[running_count("earlier")],
-        enrich=seasons.games.attach,
+        enrich=seasons.attach_games,
         row_count=seasons.facts.row_count,
     )
     return numbered.select(

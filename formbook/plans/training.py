@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.errors import TrainingError
-from formbook.markets import MARKETS, Market
+from formbook.markets import MARKETS, Market, predicted_stats, shared_means
 from formbook.models.examples import Examples, holdout_of, moments_by, prepare_examples, stack
 from formbook.models.ridge import ALPHA, fit_ridge
 from formbook.models.store import MarketModel, ModelStore
 from formbook.operators.moments import Moments
 from formbook.plans.features import history_features, market_fills, median_fills, training_table
 from formbook.plans.panel import Seasons
-from formbook.schema import IS_TEST, LABEL, LINE_KEY, PERIOD
+from formbook.schema import IS_TEST, LABEL, LINE_COLUMNS, LINE_KEY, PERIOD, SCHEDULE_CONTEXT
 from formbook.sources.literals import small_frame
 from formbook.sources.scratch import stage
 from formbook.sources.warehouse import Warehouse
@@ -42,7 +42,8 @@ def compute_examples(
     seasons: Seasons, markets: Sequence[Market] = MARKETS, keep: Sequence[str] = ()
 ) -> list[Examples]:
     """What :func:`read_examples` would give after a build, without writing the training tables."""
-    features = stage(history_features(seasons, markets))
+    used = (*LINE_COLUMNS, *SCHEDULE_CONTEXT, *predicted_stats(markets), *shared_means(markets))
+    features = stage(history_features(seasons, markets).select(*used, *keep))
     fills, is_test = median_fills(features, markets), holdout_of(features)
     tables = {market: training_table(features, market, fills, keep) for market in markets}
     return [

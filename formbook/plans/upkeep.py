@@ -15,11 +15,12 @@ from formbook.errors import FormbookError, OutOfOrderError
 from formbook.functions.columns import row_hash
 from formbook.markets import MARKETS, Market, shared_means
 from formbook.operators.joins import having_key, lookup
+from formbook.operators.salting import HeavyKeys, find_heavy_keys
 from formbook.plans.features import with_defense_features, with_player_features
 from formbook.plans.games import Games
 from formbook.plans.history import publish_tables, revise_features
-from formbook.plans.panel import Seasons
-from formbook.schema import FACT_COLUMNS
+from formbook.plans.panel import JOIN_KEYS, Seasons
+from formbook.schema import FACT_COLUMNS, LINE_KEY, PLAYER
 from formbook.seasons import Week
 from formbook.sources.scratch import staged
 from formbook.sources.warehouse import Warehouse
@@ -55,16 +56,17 @@ def append_week(
     arrivals = games.attach(arrivals).select(*_DATED_LINE)
     kept = stored.where(~week.is_current)
     earlier = kept.select(*_DATED_LINE)
+    heavy = find_heavy_keys(stored, JOIN_KEYS, LINE_KEY)
 
     if names_opponents and not had_opponents:
         # The first named opponent ends their derivation from the schedule, for old lines too.
         lines = earlier.withColumn("opp", F.lit(None).cast("string")).unionByName(arrivals)
-        _recompute_changed(warehouse, lines, markets, names_opponents)
+        _recompute_changed(warehouse, lines, markets, names_opponents, heavy)
     else:
-        context = lookup(earlier, arrivals.select("player").distinct(), ["player"], "left_semi")
+        context = lookup(earlier, arrivals.select(*PLAYER).distinct(), PLAYER, "left_semi", heavy)
         with staged(context.unionByName(arrivals)) as lines:
             added = with_player_features(lines, markets).where(week.is_current)
-            added = with_defense_features(added, earlier.unionByName(arrivals), markets)
+            added = with_defense_features(added, earlier.unionByName(arrivals), markets, heavy)
             revise_features(warehouse, kept.unionByName(added), week.season, names_opponents)
     publish_tables(warehouse, markets)
 
@@ -76,8 +78,8 @@ def refresh_history(
 
     Any kind of change is found: corrected, added and withdrawn lines, and rescheduled games.
     """
-    lines = seasons.games.attach(seasons.lines).select(*_DATED_LINE)
-    _recompute_changed(warehouse, lines, markets, seasons.facts.names_opponents)
+    lines = seasons.attach_games(seasons.lines).select(*_DATED_LINE)
+    _recompute_changed(warehouse, lines, markets, seasons.facts.names_opponents, seasons.heavy)
     publish_tables(warehouse, markets, log_changes=True)
 
 
@@ -91,7 +93,11 @@ def _stored_features(warehouse: Warehouse, markets: Sequence[Market]) -> DataFra
 
 
 def _recompute_changed(
-    warehouse: Warehouse, lines: DataFrame, markets: Sequence[Market], names_opponents: bool
+    warehouse: Warehouse,
+    lines: DataFrame,
+    markets: Sequence[Market],
+    names_opponents: bool,
+    heavy: HeavyKeys,
 ) -> None:
     """Redo the players whose lines differ from the stored ones, and all the defences."""
     stored = _stored_features(warehouse, markets)
@@ -101,10 +107,10 @@ def _recompute_changed(
             warehouse.features.annotate(names_opponents=names_opponents)
             return
         players = changed.select("player")
-        with staged(having_key(lines, players)) as affected:
+        with staged(having_key(lines, players, heavy=heavy)) as affected:
             redone = with_player_features(affected, markets)
-            others = having_key(stored, players, present=False).select(*redone.columns)
-            revised = with_defense_features(others.unionByName(redone), lines, markets)
+            others = having_key(stored, players, present=False, heavy=heavy).select(*redone.columns)
+            revised = with_defense_features(others.unionByName(redone), lines, markets, heavy)
             revise_features(warehouse, revised, first_season, names_opponents)
 
 

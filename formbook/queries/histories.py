@@ -12,6 +12,7 @@ from formbook.markets import FORM_WIDTHS, MARKET_STATS
 from formbook.operators.encounters import Roles, counterpart_history, entity_history
 from formbook.operators.history import RollingMean, rolling_means, with_history
 from formbook.operators.joins import lookup
+from formbook.operators.salting import find_heavy_keys
 from formbook.plans.features import PLAYER_ROLES, defense_series, head_to_head_means
 from formbook.plans.ratings import adjusted_ratings
 from formbook.plans.tuning import search_widths
@@ -80,8 +81,9 @@ def supplier_week_history(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     items = catalog.table("lineitem").dropna(subset=["l_suppkey", "l_shipdate"])
     brands = catalog.table("part").select(F.col("p_partkey").alias("l_partkey"), "p_brand")
+    best_sellers = find_heavy_keys(items, [["l_partkey"]], ["l_suppkey", "l_shipdate"])
     shipments = stage(
-        lookup(items, brands, ["l_partkey"])
+        lookup(items, brands, ["l_partkey"], heavy=best_sellers)
         .groupBy(
             F.col("l_suppkey").alias("supplier"),
             F.col("p_brand").alias("brand"),

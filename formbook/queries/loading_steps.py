@@ -118,7 +118,7 @@ def home_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_own_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with the side and date of the one game that its team played that week."""
     seasons = seasons_in(spark, data_dir)
-    return seasons.games.attach(seasons.lines.select(*LINE_KEY, *TEAM_WEEK))
+    return seasons.attach_games(seasons.lines.select(*LINE_KEY, *TEAM_WEEK))
 
 
 def derive_opponent(spark: SparkSession, data_dir: str) -> DataFrame:

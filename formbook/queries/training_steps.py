@@ -51,8 +51,9 @@ def join_defense_features(
     spark: SparkSession, data_dir: str, market: Market = RECEPTIONS
 ) -> DataFrame:
     """Each line with what its opponent allowed in the weeks before, not filled."""
-    lines = seasons_in(spark, data_dir).lines
-    return features.with_defense_features(lines.select(*LINE_KEY, "opp", *PERIOD), lines, [market])
+    seasons = seasons_in(spark, data_dir)
+    rows = seasons.lines.select(*LINE_KEY, "opp", *PERIOD)
+    return features.with_defense_features(rows, seasons.lines, [market], seasons.heavy)
 
 
 def join_h2h_features(spark: SparkSession, data_dir: str, market: Market = RECEPTIONS) -> DataFrame:

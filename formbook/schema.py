@@ -4,6 +4,10 @@ STATS = ("receptions", "receiving_yards", "targets", "rushing_yards", "carries",
 
 PERIOD = ("season", "week")
 TEAM_WEEK = (*PERIOD, "team")
+LEAGUE_WEEK = ("league_id", *PERIOD)
+
+# The three subjects that have a history.
+PLAYER, MATCHUP, DEFENSE = ("player",), ("player", "opp"), ("opp",)
 
 # Every feed numbers its own rows, so only the pair identifies a stat line.
 LINE_KEY = ("feed", "row_id")

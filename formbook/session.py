@@ -16,8 +16,6 @@ SETTINGS = {
     # One job generates more classes than the default cache holds, and later ones reuse many.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # With a file open per season, a table can be written without first being sorted by season.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

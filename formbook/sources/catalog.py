@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formbook.errors import MissingInputError
 from formbook.sources import files
 from formbook.sources.feeds import ARCHIVE, BOX, CURRENT, Feed, clean_lines
 
@@ -33,6 +34,8 @@ class Catalog:
         return f"{self.folder}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        if not files.exists(self.spark, self.path(name)):
+            raise MissingInputError(f"The table {self.path(name)} does not exist")
         return self.spark.read.parquet(self.path(name))
 
     def feed(self, name: str) -> Feed:

@@ -90,8 +90,9 @@ class Table:
         copy of the change, which :meth:`recover` applies.
         """
         with work_folder(self.spark, f"{self.path}/_incoming") as folder:
-            rows.write.parquet(f"{folder}/rows")
-            pending = {"rows": f"{folder}/rows", "partitions": sorted(partitions)}
+            aside = f"{folder}/rows"
+            rows.write.parquet(aside)
+            pending = {"rows": aside.removeprefix(self.path), "partitions": sorted(partitions)}
             self._write_record(rows.schema, notes, pending=pending)
             self.recover()
 
@@ -100,7 +101,7 @@ class Table:
         record = self._record()
         if record and "pending" in record:
             pending, schema = record["pending"], StructType.fromJson(record["schema"])
-            rows = self.spark.read.schema(schema).parquet(pending["rows"])
+            rows = self.spark.read.schema(schema).parquet(self.path + pending["rows"])
             self.overwrite_partitions(rows, pending["partitions"], **record["notes"])
 
     def _writer(self, rows: DataFrame, scope: str) -> DataFrameWriter:

@@ -20,6 +20,7 @@ from formbook.plans.snapshots import Snapshots
 from formbook.schema import PERIOD
 from formbook.seasons import in_weeks, weeks_of
 from formbook.sources.feeds import clean_lines
+from formbook.sources.scratch import staged
 from formbook.sources.tables import Table
 from formbook.sources.warehouse import Warehouse
 from formbook.streaming.sinks import for_each_batch
@@ -48,11 +49,12 @@ def track_board(
         return stored[min(stored)].since(season)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        weeks = weeks_of(batch)
-        # An empty batch looks nothing up, but still leaves a board that can be read.
-        needed = snapshots_since(weeks[0].season) if weeks else snapshots
-        priced = with_price(needed.describe(batch if weeks else batch.limit(0)), models)
-        _record(journal, priced.select(*_BOARD_KEY, "posted_at", *_QUOTE), batch_id)
+        with staged(batch.distinct()) as posted:
+            weeks = weeks_of(posted)
+            # An empty batch looks nothing up, but still leaves a board that can be read.
+            needed = snapshots_since(weeks[0].season) if weeks else snapshots
+            priced = with_price(needed.describe(posted.where(in_weeks(weeks)), ["line_id"]), models)
+            _record(journal, priced.select(*_BOARD_KEY, "posted_at", *_QUOTE), batch_id)
 
         latest = F.max_by(F.struct(*_QUOTE), F.struct("posted_at", "line_id"))
         quotes = (

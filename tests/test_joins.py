@@ -1,8 +1,11 @@
+import pytest
 from pyspark.sql import functions as F
 
 from formbook.operators.diff import changed_rows
 from formbook.operators.joins import having_key, lookup, lookup_as_of, with_validity
+from formbook.operators.salting import find_heavy_keys
 from formbook.sources.literals import small_frame
+from tests.compare import assert_same_rows
 from tests.helpers import column, configured, physical_plan
 
 SMALL_CLUSTER = {
@@ -30,6 +33,29 @@ def test_a_heavy_key_is_split_even_between_two_groupings_by_it(spark):
     assert "skew=true" in physical_plan(regrouped)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("kind", ["long", "int"])
+def test_salting_does_not_change_the_matches(spark, how, kind):
+    rows = spark.range(600).selectExpr("id", "element_at(array(1, 2, NULL, id), int(id % 4) + 1) k")
+    table = spark.range(1, 600, 3).select(F.col("id").cast(kind).alias("k"), F.lit("x").alias("v"))
+    heavy = find_heavy_keys(rows, [["k"]], ["id"], min_rows=1)
+    assert heavy.found
+    salted = lookup(rows, table, ["k"], how, heavy)
+    plain = rows.join(table, "k", how).withColumn("k", F.col("k").cast("long"))
+    assert_same_rows(salted, plain.select(*salted.columns))
+
+
+def test_salting_evens_out_a_join_without_adaptive_execution(spark):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
+    table = spark.range(90_000).selectExpr("id AS k", "-id AS v")
+    with configured(spark, SMALL_CLUSTER | {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, table, ["k"], heavy=find_heavy_keys(rows, [["k"]], ["id"]))
+        sizes = [
+            row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("v")).collect()
+        ]
+    assert sum(sizes) == 90_000 and max(sizes) < 90_000 / 5
+
+
 def test_as_of_lookup_sees_only_strictly_earlier_periods(spark):
     period = ["season", "week"]
     series = [("a", 1, 2, 12), ("a", 1, 9, 19), ("a", 2, 1, 21), (None, 1, 1, 0)]
