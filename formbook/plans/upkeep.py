@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from formbook.errors import FormbookError, OutOfOrderError
 from formbook.functions.columns import row_hash
 from formbook.markets import MARKETS, Market, shared_means
-from formbook.operators.joins import having_key, lookup
+from formbook.operators.joins import having_key, lookup, union_all
 from formbook.operators.salting import HeavyKeys, find_heavy_keys
 from formbook.plans.features import with_defense_features, with_player_features
 from formbook.plans.games import Games
@@ -53,10 +53,10 @@ def append_week(
     names_opponents = had_opponents or not arrivals.dropna(subset="opp").isEmpty()
     if not names_opponents:
         arrivals = games.derive_opponents(arrivals)
-    arrivals = games.attach(arrivals).select(*_DATED_LINE)
     kept = stored.where(~week.is_current)
     earlier = kept.select(*_DATED_LINE)
-    heavy = find_heavy_keys(stored, JOIN_KEYS, LINE_KEY)
+    heavy = find_heavy_keys(union_all([earlier, arrivals]), JOIN_KEYS, LINE_KEY)
+    arrivals = games.attach(arrivals, heavy).select(*_DATED_LINE)
 
     if names_opponents and not had_opponents:
         # The first named opponent ends their derivation from the schedule, for old lines too.
