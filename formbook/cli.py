@@ -106,7 +106,9 @@ class Run:
 
 def build_history(run: Run) -> None:
     """Load the seasons and write each market's training table."""
-    history.build_history(run.seasons(), run.warehouse, run.markets)
+    seasons = run.seasons()
+    run.warehouse.table("schedule_conflicts").overwrite(seasons.games.conflicts)
+    history.build_history(seasons, run.warehouse, run.markets)
 
 
 def train(run: Run) -> None:

@@ -25,10 +25,12 @@ from formbook.sources.scratch import stage, staged
 # Tasks run code of this module; it travels with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_SIZE = 256
+BLOCK_SIZE = 128
+_HOPS = 5
 _TOLERANCE = 1e-12
 _MAX_STEPS = 1000
-_UNKNOWN = ("problem", "is_left", "member")
+_MEMBER = ("problem", "member")
+_UNKNOWN = (*_MEMBER, "is_left")
 
 
 def crossed_effects(meetings: DataFrame, penalty: float, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -40,32 +42,28 @@ def crossed_effects(meetings: DataFrame, penalty: float, block_size: int = BLOCK
         meetings: ``problem`` (solved on its own), ``left``, ``right`` and ``value``, none of them
             null, and ``cluster``, a guess at who meets whom that affects speed but not results.
         penalty: Positive, which makes the solution unique.
-        block_size: Clusters with more unknowns than this are dealt into several blocks.
+        block_size: Clusters with more members than this are dealt into several blocks.
 
     Returns:
-        ``problem``, ``is_left``, ``member``, its number of ``meetings``, ``mean`` and ``effect``.
+        ``problem``, ``member``, ``is_left``, its number of ``meetings``, ``mean`` and ``effect``.
     """
     if penalty <= 0:
         raise ValueError(f"The penalty must be positive, not {penalty}")
     links = stage(_links(meetings))
-    unknowns = stage(_unknowns(links, block_size))
-
-    own = unknowns.select(*_UNKNOWN, "block")
-    partners = unknowns.select(
-        "problem",
-        (~F.col("is_left")).alias("is_left"),
-        F.col("member").alias("partner"),
-        F.col("block").alias("partner_block"),
-    )
-    placed = lookup(lookup(links, own, _UNKNOWN), partners, ["problem", "is_left", "partner"])
+    blocks = _blocks(links, block_size)
+    partners = blocks.withColumnsRenamed({"member": "partner", "block": "partner_block"})
+    placed = lookup(lookup(links, blocks, _MEMBER), partners, ["problem", "partner"])
     is_inner = F.col("block") == F.col("partner_block")
-    # A block's size bounds these lists.
-    inner = (
-        placed.where(is_inner)
-        .groupBy(*_UNKNOWN)
-        .agg(F.collect_list(F.struct("partner", "meetings")).alias("inner"))
+
+    unknowns = placed.groupBy(*_UNKNOWN, "block").agg(
+        F.sum("meetings").alias("meetings"),
+        F.sum("total").alias("total"),
+        # A block's size bounds this list.
+        F.collect_list(F.when(is_inner, F.struct("partner", "meetings"))).alias("inner"),
     )
-    state = lookup(unknowns, inner, _UNKNOWN)
+    means = links.groupBy("problem").agg((F.sum("total") / F.sum("meetings")).alias("mean"))
+    unexplained = F.col("total") - F.col("meetings") * F.col("mean")
+    state = lookup(unknowns, means, ["problem"]).withColumn("residual", unexplained)
     with staged(placed.where(~is_inner).select(*_UNKNOWN, "partner", "meetings")) as crossing:
         if crossing.isEmpty():
             solved = _solve_blocks(state, penalty).withColumnRenamed("guess", "effect")
@@ -92,25 +90,35 @@ def _links(meetings: DataFrame) -> DataFrame:
     return pairs.select("problem", F.inline(F.array(*views)), "meetings", "total", "cluster")
 
 
-def _unknowns(links: DataFrame, block_size: int) -> DataFrame:
-    """One row per effect, with its block and, as ``residual``, its equation's right-hand side."""
-    unknowns = links.groupBy(*_UNKNOWN).agg(
-        F.sum("meetings").alias("meetings"),
-        F.sum("total").alias("total"),
-        F.min("cluster").alias("cluster"),
-    )
-    means = links.groupBy("problem").agg((F.sum("total") / F.sum("meetings")).alias("mean"))
-    shares = unknowns.groupBy("problem", "cluster").agg(
-        F.ceil(F.count("*") / block_size).alias("blocks")
-    )
-    described = lookup(lookup(unknowns, means, ["problem"]), shares, ["problem", "cluster"])
-    return described.select(
-        *_UNKNOWN,
-        F.xxhash64("cluster", F.pmod(F.xxhash64("member"), "blocks")).alias("block"),
-        "meetings",
-        "mean",
-        (F.col("total") - F.col("meetings") * F.col("mean")).alias("residual"),
-    )
+def _blocks(links: DataFrame, block_size: int) -> DataFrame:
+    """Each member's block: its cluster if that is small enough, or else a part of it."""
+    members = links.groupBy(*_MEMBER).agg(F.min("cluster").alias("cluster"))
+    dealt = stage(_deal(members, block_size))
+    if not dealt.where(F.col("parts") > 1).isEmpty():
+        dealt = stage(_deal(_circles(dealt.select(*members.columns), links), block_size))
+    return dealt.select(*_MEMBER, "block")
+
+
+def _deal(members: DataFrame, block_size: int) -> DataFrame:
+    """Hash each cluster's members into as many ``parts`` as it takes to make blocks of them."""
+    cluster = ["problem", "cluster"]
+    sizes = members.groupBy(*cluster).agg(F.ceil(F.count("*") / block_size).alias("parts"))
+    block = F.xxhash64("cluster", F.pmod(F.xxhash64("member"), "parts"))
+    return lookup(members, sizes, cluster).withColumn("block", block)
+
+
+def _circles(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Narrow the clusters to members who are a few meetings apart, by passing on the least hash."""
+    in_cluster = [*_MEMBER, "cluster"]
+    circles = members.withColumn("circle", F.xxhash64("member"))
+    for _ in range(_HOPS):
+        passed_on = lookup(links.select(*_MEMBER, "partner"), circles, _MEMBER, "inner").select(
+            "problem", F.col("partner").alias("member"), "cluster", "circle"
+        )
+        heard = circles.unionByName(passed_on)
+        least = heard.groupBy(*in_cluster).agg(F.min("circle").alias("circle"))
+        circles = stage(lookup(least, members, in_cluster, "left_semi"))
+    return circles.select(*_MEMBER, F.xxhash64("cluster", "circle").alias("cluster"))
 
 
 def _solve_blocks(state: DataFrame, penalty: float) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.plans import corrections, facts
@@ -12,6 +14,8 @@ from formbook.sources.feeds import BOX, CURRENT, clean_lines, load_facts
 from formbook.sources.schedules import count_games, select_games
 from formbook.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def load_weekly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stat lines of the current feed and the archive, validated and in one layout."""
@@ -23,7 +27,7 @@ def load_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     seasons = load_facts(catalog.feeds(), YEARS).seasons
     games = select_games(spark, catalog.schedules(), seasons)
-    count_games(games, seasons)
+    log.info("Schedule rows per season: %s", count_games(games, seasons))
     return games
 
 

@@ -33,8 +33,7 @@ def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under ``parent``, and remove it if the ``with`` block succeeds."""
     folder = _new_folder(spark, parent)
     yield folder
-    system, location = locate(spark, folder)
-    system.delete(location, True)
+    _remove_own(spark, folder)
 
 
 def stage(frame: DataFrame) -> DataFrame:
@@ -49,9 +48,7 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _write_and_read(frame, folder)
     finally:
-        system, location = locate(frame.sparkSession, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        _remove_own(frame.sparkSession, folder)
 
 
 def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
@@ -66,6 +63,13 @@ def _new_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`_new_folder` made for the same ``with`` block."""
+    system, location = locate(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from formbook.markets import MARKET_STATS, MARKETS
 from formbook.models.store import MarketModel
 from formbook.operators.joins import lookup, union_all
+from formbook.operators.salting import HeavyKeys, find_heavy_keys
 from formbook.plans.pricing import SETTLEMENT_KEY, by_market, usable_lines, with_price
 from formbook.plans.snapshots import Snapshots
 from formbook.schema import PERIOD
@@ -91,8 +92,9 @@ def settle_lines(posted: DataFrame, results: DataFrame, warehouse: Warehouse) ->
         seen, is_new = journal.read(), F.col("batch") == batch_id
         keys = seen.where(is_new).select(*SETTLEMENT_KEY)
         same_weeks = seen.where(in_weeks(weeks_of(keys)))
-        concerned = lookup(same_weeks, keys.distinct(), SETTLEMENT_KEY, "left_semi")
-        _record(settlements, _pairs(concerned).where(is_new), batch_id)
+        heavy = find_heavy_keys(same_weeks.dropna(subset="row_id"), [SETTLEMENT_KEY], ["row_id"])
+        concerned = lookup(same_weeks, keys.distinct(), SETTLEMENT_KEY, "left_semi", heavy)
+        _record(settlements, _pairs(concerned, heavy).where(is_new), batch_id)
 
     return for_each_batch(events, settlements, apply)
 
@@ -101,7 +103,7 @@ def read_settlements(warehouse: Warehouse) -> DataFrame:
     return _settlement_table(warehouse).read().drop("batch")
 
 
-def _pairs(events: DataFrame) -> DataFrame:
+def _pairs(events: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """The settlements among journal rows, each with the ``batch`` that completed it."""
     wagers = (
         events.dropna(subset="line_id")
@@ -113,7 +115,7 @@ def _pairs(events: DataFrame) -> DataFrame:
     actual, line = by_market({m: F.col(m.stat) for m in MARKETS}), F.col("line_value")
     outcome = F.when(actual > line, "over").when(actual < line, "under").otherwise("push")
     return (
-        wagers.join(results, list(SETTLEMENT_KEY))
+        lookup(results, wagers, SETTLEMENT_KEY, "inner", heavy)
         .where(F.col("loaded_at").between(F.col("posted_at"), deadline))
         .select(
             "line_id",

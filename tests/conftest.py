@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from formbook.session import start_session
 from formbook.sources.warehouse import Warehouse
-from tests.league import write_league
+from tests.league import league_tables, write_league
 
 settings.register_profile(
     "spark",
@@ -49,6 +50,19 @@ def league_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_league(tmp_path_factory.mktemp("league"))
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The same, with a stat line and a posted line repeated until all their keys are heavy."""
+    tables = league_tables()
+    lines, posted = tables["weekly_stats"], tables["prop_lines"]
+    game_of = itemgetter("player_display_name", "recent_team", "season", "week")
+    popular, *others = map(itemgetter("player", "team", "season", "week"), posted)
+    resent = next(line for line in lines if game_of(line) in set(others) - {popular})
+    lines += [resent | {"row_id": 100_000 + copy} for copy in range(9000)]
+    posted += [posted[0] | {"line_id": 100_000 + copy} for copy in range(9000)]
+    return write_league(tmp_path_factory.mktemp("crowded"), **tables)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

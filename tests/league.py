@@ -21,7 +21,7 @@ from formbook.schema import STATS
 TEAMS = {1: ["AAA", "BBB", "CCC", "DDD"], 2: ["eee", "FFF ", "ÅÅÅ", "\U0001f3c8"]}
 WEEKS = range(1, 7)
 LAST_PLAYED = (2025, 4)
-_ODD_NAMES = ["", " Ash ", 'Lee, "Ace"', "Zoë", "Zoë", "Kim\nsee note", None]
+_ODD_NAMES = ["", " Ash ", 'Lee, "Ace"', "Zoe\u0308", "Zoë", "Kim\nsee note", None]
 _ODD_DATES = ["TBD", "13:00", "", None, "2023-11-31", "2023-9-1"]
 _ODD_STATS = [None, math.nan, math.inf, -math.inf, -3.5]
 _JUNK = ["NA", "7d", "12,0", "", None, "1e999", " 12 ", "+3", ".5", "5.", "1.2e+01"]

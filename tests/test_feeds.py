@@ -44,9 +44,8 @@ def test_one_bad_key_rejects_only_that_feeds_year(text_feed, typed_feed, caplog)
     facts = load_facts([text_feed, typed_feed], range(2021, 2025))
     assert facts.rows.columns == list(FACT_COLUMNS)
     assert column(facts.rows, "row_id") == [1, 2, 7, 8]
-    assert (
-        facts.row_count, facts.seasons, facts.latest_week()
-    ) == (4, [2020, 2021, 2022], Week(2022, 9))
+    assert (facts.row_count, facts.seasons) == (4, [2020, 2021, 2022])
+    assert facts.latest_week() == Week(2022, 9)
     for report in ("Rejected 2022 of feed text", "Rejected 2023 of feed text", "lines: [2024]"):
         assert report in caplog.text
 
@@ -60,9 +59,8 @@ def test_layouts_are_brought_together(text_feed, typed_feed):
 
 
 def test_position_is_empty_text_if_no_loaded_feed_has_it(text_feed, typed_feed):
-    assert column(
-        load_facts([text_feed, typed_feed], range(2021, 2022)).rows, "position"
-    ) == ["", ""]
+    facts = load_facts([text_feed, typed_feed], range(2021, 2022))
+    assert column(facts.rows, "position") == ["", ""]
 
 
 @pytest.mark.parametrize("years", [range(2022, 2024), range(1990, 1991), range(2021, 2021)])
@@ -97,9 +95,8 @@ def test_a_missing_date_does_not_fall_back_to_another_column(spark):
         (2023, 1, "A", None, None),
         (2023, None, "a ", "B", datetime(2023, 9, 17)),
     ]
-    assert column(
-        normalize_schedule(raw.drop("gameday", "game_date")), "game_date", "home"
-    ) == [None, None]
+    undated = normalize_schedule(raw.drop("gameday", "game_date"))
+    assert column(undated, "game_date", "home") == [None, None]
 
 
 def test_seasons_without_a_schedule_are_reported(spark, caplog):

@@ -76,9 +76,8 @@ def test_as_of_lookup_sees_only_strictly_earlier_periods(spark):
         [(at, *row) for at, row in enumerate(asked)],
         "row_id long, k string, season long, week long",
     )
-    assert column(
-        lookup_as_of(rows, snapshots, ["k"], period), "v"
-    ) == [None, 12, 12, 19, 21, None, None]
+    found = lookup_as_of(rows, snapshots, ["k"], period)
+    assert column(found, "v") == [None, 12, 12, 19, 21, None, None]
 
 
 def test_changed_rows(spark):

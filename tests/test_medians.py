@@ -44,6 +44,5 @@ def test_more_distinct_values_than_one_slice_holds(spark):
     for name in rows.columns:
         column = values[name].to_numpy()
         assert exact[name] == Median(400_000, np.median(column))
-        assert max(
-            (column < rough[name].value).mean(), (column > rough[name].value).mean()
-        ) <= 0.501
+        assert (column < rough[name].value).mean() <= 0.501
+        assert (column > rough[name].value).mean() <= 0.501

@@ -1,5 +1,7 @@
 import numpy as np
+from pyspark.sql import functions as F
 
+from formbook.operators import effects
 from formbook.plans.ratings import adjusted_ratings
 from formbook.queries.histories import opponent_adjusted_ratings
 from formbook.queries.inputs import lines_in
@@ -33,6 +35,13 @@ def test_separate_leagues_are_solved_at_once(spark, data_dir):
     )
 
 
+def test_leagues_filed_under_one_id_are_told_apart(spark, data_dir, monkeypatch):
+    monkeypatch.delattr(effects, "_conjugate_gradients")
+    lines = lines_in(spark, data_dir).withColumn("league_id", F.lit(1))
+    ratings = adjusted_ratings(lines, "receiving_yards", block_size=30)
+    assert_same_rows(ratings, solved_densely(lines))
+
+
 def test_games_across_blocks_are_taken_into_account(spark):
     games = [
         (1, 2024, 1, "a", "b", 300.0),

@@ -31,9 +31,8 @@ def test_a_worked_example():
     train = Moments.of(["x", "y"], np.array([[0.0, 1], [1, 3], [2, 5]]))
     model = fit_ridge(train, ["x"])
     assert model.terms == pytest.approx({"intercept": 2, "x": 1})
-    assert model.rmse(
-        Moments.of(["x", "y"], np.array([[3.0, 8], [4, 2]]))
-    ) == pytest.approx(3.535534)
+    test = Moments.of(["x", "y"], np.array([[3.0, 8], [4, 2]]))
+    assert model.rmse(test) == pytest.approx(3.535534)
 
 
 def test_moments_of_parts_give_the_fit_of_the_whole(matrix):
@@ -71,11 +70,8 @@ def test_group_moments_keep_null_and_large_keys_apart(spark, matrix, monkeypatch
     monkeypatch.setattr(moments, "_GROUPS_IN_MEMORY", groups_in_memory)
     keys = [None, 2**62, 2**62 + 1]
     rows = [(keys[at % 3], *row) for at, row in enumerate(matrix.tolist())]
-    found = dict(
-        group_moments(
-            small_frame(spark, rows, f"k long, {SCHEMA}").repartition(5), ["k"], NAMES
-        ).collect()
-    )
+    frame = small_frame(spark, rows, f"k long, {SCHEMA}").repartition(5)
+    found = dict(group_moments(frame, ["k"], NAMES).collect())
     assert set(found) == set(keys)
     for at, key in enumerate(keys):
         group = Moments.unpack(NAMES, found[key])
