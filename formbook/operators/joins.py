@@ -80,19 +80,17 @@ def _splittable_join(
     equals: str = "=",
     also: Column | None = None,
 ) -> DataFrame:
-    """An equi-join that shares its partitioning with no step before or after it.
+    """An equi-join: salted if ``heavy`` covers its key, or else left to adaptive execution.
 
-    Adaptive execution splits a skewed join only if both sides come straight from the join's own
-    shuffles and no later step relies on them. Grouping by the same key just before or after the
-    join would silently turn the splitting off. ``greatest(x, x)`` is ``x``, but the planner does
-    not know it.
+    That splits a skewed join only if both sides come straight from the join's own shuffles and no
+    later step relies on them. So a key that nobody has examined is hidden in ``greatest(x, x)``,
+    which keeps the join from sharing its partitioning. All other joins are free to share it.
     """
+    operand = "{0}" if heavy.covers(key) else "greatest({0}, {0})"
     rows, table, key = heavy.salt(rows, table, key)
     aliases = {name: f"_{name}_sought" for name in key}
-    pairs = [(quoted(name), quoted(alias)) for name, alias in aliases.items()]
-    same_key = F.expr(
-        " AND ".join(f"greatest({a}, {a}) {equals} greatest({b}, {b})" for a, b in pairs)
-    )
+    pairs = [[operand.format(quoted(name)) for name in pair] for pair in aliases.items()]
+    same_key = F.expr(" AND ".join(f"{own} {equals} {sought}" for own, sought in pairs))
     condition = same_key if also is None else same_key & also
     joined = rows.join(table.withColumnsRenamed(aliases), condition, how)
     return joined.drop(SALT, *aliases.values())

@@ -22,11 +22,15 @@ SALT = "_salt"
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """Per join key: the hashes of its heavy values, listed under the number of salts they get."""
+    """Per examined join key: the hashes of its heavy values, under the number of salts they get."""
 
     found: Mapping[frozenset[str], Mapping[int, Sequence[int]]]
     spread_by: Sequence[str]
 
+    def covers(self, key: Sequence[str]) -> bool:
+        """Whether all heavy values of the key, if it has any, are known here."""
+        return frozenset(key) in self.found
+
     def salt(
         self, rows: DataFrame, table: DataFrame, key: Sequence[str]
     ) -> tuple[DataFrame, DataFrame, Sequence[str]]:
@@ -49,6 +53,11 @@ class HeavyKeys:
 NO_HEAVY_KEYS = HeavyKeys({}, ())
 
 
+def light_keys(*keys: Sequence[str]) -> HeavyKeys:
+    """Keys that cannot be heavy, such as row numbers."""
+    return HeavyKeys({frozenset(key): {} for key in keys}, ())
+
+
 def find_heavy_keys(
     rows: DataFrame,
     keys: Sequence[Sequence[str]],
@@ -64,16 +73,16 @@ def find_heavy_keys(
     """
     drawn = size_sample(rows, row_count, min_rows)
     if drawn is None:
-        return NO_HEAVY_KEYS
+        return light_keys(*keys)
     sample, per_slice = drawn
     hashes = sample.select(F.posexplode(F.array(*map(_key_hash, keys))).alias("key", "hash"))
     sizes = hashes.groupBy("key", "hash").count().where(F.col("count") > per_slice)
 
-    found: dict = defaultdict(lambda: defaultdict(list))
+    found = {frozenset(key): defaultdict(list) for key in keys}
     for key, key_hash, size in sizes.collect():
         power_of_two = 1 << (size // per_slice).bit_length()
         found[frozenset(keys[key])][power_of_two].append(key_hash)
-    return HeavyKeys(dict(found), spread_by)
+    return HeavyKeys(found, spread_by)
 
 
 def _key_hash(key: Sequence[str]) -> Column:
