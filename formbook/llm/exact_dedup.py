@@ -55,7 +55,7 @@ def find_exact_copies(docs: DataFrame, *, fan_in: int = 16, digest_bits: int = 6
 
 def _merge_runs(digests: DataFrame, fan_in: int) -> DataFrame:
     """One entry per text, with its ``first`` row and its number of ``copies``."""
-    radices = _radices(shuffle_partitions(digests), fan_in)
+    radices = merge_radices(shuffle_partitions(digests), fan_in)
     width = math.prod(radices)
 
     def merge(entries: DataFrame, destination: Column) -> DataFrame:
@@ -77,7 +77,7 @@ def _merge_runs(digests: DataFrame, fan_in: int) -> DataFrame:
     return runs
 
 
-def _radices(partitions: int, fan_in: int) -> list[int]:
+def merge_radices(partitions: int, fan_in: int) -> list[int]:
     """The fewest and smallest fan-ins, one per round, whose product covers the partitions."""
     radices = [fan_in]
     while math.prod(radices) < partitions:

@@ -101,18 +101,23 @@ def find_ranges(
         shard_size = total / shards
         slack = tolerance * shard_size
 
+        def group_of(each: _Bin) -> str | None:
+            group = each.first[:group_digits]
+            return group if each.last[:group_digits] == group else None
+
         def is_coarse(each: _Bin, before: int) -> bool:
             if each.first == each.last:
                 return False
             if each.size > shard_size / ranges_per_shard / 2:
                 return True
-            is_group = each.first[:group_digits] == each.last[:group_digits]
-            if is_group and each.size <= _LARGEST_WHOLE_GROUP * shard_size:
+            if group_of(each) not in divided and each.size <= _LARGEST_WHOLE_GROUP * shard_size:
                 return False
             next_boundary = (math.floor((before + slack) / shard_size) + 1) * shard_size
             return next_boundary < before + each.size - slack
 
+        divided = {None}
         while coarse := [each for each, before in _running(bins) if is_coarse(each, before)]:
+            divided.update(map(group_of, coarse))
             bins = sorted([*set(bins).difference(coarse), *_refine(keys, coarse)])
     return _as_ranges(bins, total, shards, ranges_per_shard)
 
