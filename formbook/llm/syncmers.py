@@ -8,8 +8,9 @@ passage of ``2k - s - 1`` symbols has one. About ``2 / (k - s + 1)`` of all k-me
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,68 +20,78 @@ from formbook.llm.columns import hex_digits, or_empty
 from formbook.llm.frames import attach, row_no
 from formbook.sources.scratch import stage
 
-# Words, but single characters in Thai, Lao, Chinese and Japanese, which are written unspaced.
-WORDS = r"[^\s฀-໿⺀-鿿]+|\S"
-CHARACTERS = r"(?s)."
+# Thai, Lao, Chinese and Japanese, which are written without spaces.
+_UNSPACED = r"[\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}]"
+
+
+def words(text: Column) -> Column:
+    """The runs between ASCII white space; in unspaced scripts, the single characters."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    spaced = F.when(is_ascii, text).otherwise(F.regexp_replace(text, _UNSPACED, " $0 "))
+    return F.array_remove(F.split(spaced, r"\s+"), "")
+
+
+def characters(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
 @dataclass(frozen=True)
 class Syncmers:
-    """How anchors are chosen. ``symbol`` is the regular expression for one symbol."""
+    """How anchors are chosen. ``symbols`` cuts a text into its symbols."""
 
     k: int = 6
     s: int = 2
-    symbol: str = WORDS
+    symbols: Callable[[Column], Column] = words
 
     def __post_init__(self) -> None:
-        if not 1 <= self.s < self.k:
-            raise ValueError("s must be positive and less than k")
+        if not 1 <= self.s <= self.k - 2:
+            raise ValueError("s must be between 1 and k - 2")
 
     def anchors(self, text: Column) -> Column:
         """The anchors in order, each with its ``position`` in symbols and its 64-bit ``hash``."""
-        return let(self._symbols(text), self._anchors)
+        placed = F.transform(
+            let(self._inner_hashes(text), self._anchor_hashes),
+            lambda each, at: F.struct(at.alias("position"), each.alias("hash")),
+        )
+        return F.filter(placed, lambda each: each["hash"].isNotNull())
 
     def fingerprint(self, text: Column) -> Column:
-        """The distinct anchors as sorted 32-bit numbers.
+        """The distinct anchors as 32-bit numbers, in the order in which they first occur.
 
         A text too short for an anchor, an empty one included, has one number for all its symbols.
         Null counts as empty.
         """
 
-        def hashes(symbols: Column) -> Column:
-            whole = F.array(F.xxhash64(symbols))
-            found = self._anchors(symbols)["hash"]
+        def hashes(inner: Column) -> Column:
+            found, whole = F.array_compact(self._anchor_hashes(inner)), F.array(F.xxhash64(inner))
             return let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(whole))
 
-        full = let(self._symbols(text), hashes)
-        shortened = F.transform(full, lambda each: F.shiftrightunsigned(each, 32))
-        return F.sort_array(F.array_distinct(shortened))
+        full = let(self._inner_hashes(text), hashes)
+        return F.array_distinct(F.transform(full, lambda each: F.shiftrightunsigned(each, 32)))
 
-    def _symbols(self, text: Column) -> Column:
-        found = F.regexp_extract_all(or_empty(text), F.lit(self.symbol), 0)
-        return F.transform(found, lambda symbol: F.xxhash64(symbol))
+    def _inner_hashes(self, text: Column) -> Column:
+        """Per symbol, the hash of the up to ``s`` symbols that begin with it."""
 
-    def _anchors(self, symbols: Column) -> Column:
-        last = self.k - self.s
+        def hashed(symbols: Column) -> Column:
+            return F.transform(
+                symbols,
+                lambda first, at: F.xxhash64(first, *_following(symbols, at, range(1, self.s))),
+            )
 
-        def starts(width: int) -> Column:
-            latest = F.size(symbols) - width
-            return F.when(latest >= 0, F.sequence(F.lit(0), latest)).otherwise(F.array())
+        return let(self.symbols(or_empty(text)), hashed)
 
-        def hash_at(start: Column, width: int) -> Column:
-            return F.xxhash64(*(symbols[start + step] for step in range(width)))
+    def _anchor_hashes(self, inner: Column) -> Column:
+        """Per k-mer: its hash if it is an anchor, and otherwise null."""
+        last = self.k - self.s
 
-        def closed(inner: Column) -> Column:
-            return F.filter(
-                starts(self.k),
-                lambda at: F.least(inner[at], inner[at + last])
-                == F.array_min(F.slice(inner, at + 1, last + 1)),
-            )
+        def if_closed(first: Column, at: Column) -> Column:
+            middle = _following(inner, at, range(1, last))
+            is_closed = F.least(first, inner[at + last]) <= reduce(F.least, middle)
+            covering = _following(inner, at, [*range(self.s, last, self.s), last])
+            return F.when(is_closed, F.xxhash64(first, *covering))
 
-        chosen = let(F.transform(starts(self.s), lambda at: hash_at(at, self.s)), closed)
-        return F.transform(
-            chosen, lambda at: F.struct(at.alias("position"), hash_at(at, self.k).alias("hash"))
-        )
+        kmers = F.greatest(F.size(inner) - self.k + 1, F.lit(0))
+        return F.transform(F.slice(inner, 1, kmers), if_closed)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -149,3 +160,7 @@ def match_passages(docs: DataFrame, syncmers: Syncmers, *, min_anchors: int = 2)
         .where(F.col("anchors") >= min_anchors)
         .select("doc_id", "start", "end", "origin_id", "origin_start", "anchors")
     )
+
+
+def _following(values: Column, at: Column, steps: Iterable[int]) -> list[Column]:
+    return [F.get(values, at + step) for step in steps]
