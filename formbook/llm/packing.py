@@ -2,7 +2,8 @@
 
 A sequence has room in three dimensions: tokens, segments and loss-bearing tokens. It is filled by
 taking, again and again, the piece that fits and whose demand has the largest dot product with the
-room that is left, the scarcer dimensions weighing more.
+room that is left, the scarcer dimensions weighing more. The product is discounted by the angle
+between the two, or large pieces would go first and leave the small ones to run out of segments.
 
 Each task tokenizes and packs its own rows, a bounded pool at a time, so neither texts nor tokens
 are shuffled. The rows of a partition are sorted first, so a task that is run again gives the same
@@ -144,7 +145,7 @@ def place_pieces(
     sequence, room = len(placed), capacity.copy()
     while len(begins):
         tokens, segments, loss_tokens = room.tolist()
-        alignment = (weights * room) @ demand
+        alignment = _alignment(demand, room, weights)
         fits = (demand[0] <= tokens) & (demand[2] <= loss_tokens)
         best = (alignment * fits).argmax()
         if segments and fits[best]:
@@ -164,6 +165,13 @@ def place_pieces(
     return np.array(sorted(placed), np.int64)
 
 
+def _alignment(demand: np.ndarray, room: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """In proportion to each demand's dot product with the room, times the cosine to the eighth."""
+    product = (weights * room) @ demand
+    squared_cosine = np.square(product) / (weights @ np.square(demand))
+    return product * np.square(np.square(squared_cosine))
+
+
 def _cut_to_limits(
     starts: np.ndarray, loss_before: np.ndarray, limits: Limits
 ) -> tuple[np.ndarray, np.ndarray]:
