@@ -20,6 +20,7 @@ from formbook.plans import (
     evaluation,
     facts,
     history,
+    intake,
     pricing,
     rebuild,
     training,
@@ -27,13 +28,14 @@ from formbook.plans import (
     upkeep,
 )
 from formbook.plans.games import Games, load_games
-from formbook.plans.panel import Seasons, load_seasons
-from formbook.plans.snapshots import take_snapshots
+from formbook.plans.origins import CORRECTED, ORIGINS, Origin
+from formbook.plans.panel import Seasons
+from formbook.plans.snapshots import History, StoredHistory, take_snapshots
 from formbook.queries import named_queries
 from formbook.seasons import season_range
 from formbook.session import start_session
 from formbook.sources.catalog import Catalog
-from formbook.sources.feeds import ARCHIVE, BOX, CURRENT, load_facts
+from formbook.sources.feeds import ARCHIVE, BOX, CURRENT
 from formbook.sources.warehouse import Warehouse
 from formbook.streaming import arrivals, form, lines, stats
 from formbook.streaming.sinks import drain
@@ -85,14 +87,21 @@ class Run:
             raise FormbookError(f"This job needs --{option}")
         return value
 
+    def origin(self) -> Origin:
+        catalog = self.catalog if self.options.data else None
+        return Origin.of(self.warehouse, catalog, self.options.origin)
+
     def seasons(self) -> Seasons:
-        feeds = self.catalog.feeds()
-        if self.options.corrected:
-            feeds = corrections.corrected_feeds(feeds, self.catalog.table("stat_corrections"))
-        return load_seasons(feeds, self.catalog.schedules(), self.years)
+        return self.origin().seasons(self.years)
+
+    def history(self) -> History:
+        """The stored features if there are any and no origin is named, or else the stat lines."""
+        if self.options.origin or not self.warehouse.features.exists():
+            return self.seasons()
+        return StoredHistory(self.warehouse, self.games())
 
     def games(self) -> Games:
-        return load_games(self.spark, self.catalog.schedules())
+        return load_games(self.spark, self.origin().schedules())
 
     def models(self) -> list[MarketModel]:
         return [ModelStore.of(self.warehouse).load(market) for market in self.markets]
@@ -111,9 +120,22 @@ def build_history(run: Run) -> None:
     history.build_history(seasons, run.warehouse, run.markets)
 
 
+def build_by_person(run: Run) -> None:
+    """Write training tables whose histories are keyed by player_id, under by_player_id."""
+    intake.build_history_by_person(run.catalog, run.warehouse, run.years, run.markets)
+
+
 def train(run: Run) -> None:
-    """Fit, test and save each market's model from its stored table."""
-    training.train_markets(run.warehouse, run.markets, run.options.alpha)
+    """Fit, test and save each market's model from its stored table, or from --tables."""
+    if run.options.tables:
+        training.train_from_files(run.warehouse, run.options.tables, run.markets, run.options.alpha)
+    else:
+        training.train_markets(run.warehouse, run.markets, run.options.alpha)
+
+
+def export(run: Run) -> None:
+    """Copy the stored training tables to --tables as plain Parquet."""
+    history.export_tables(run.warehouse, run.required("tables"), run.markets)
 
 
 def evaluate(run: Run) -> None:
@@ -129,17 +151,34 @@ def evaluate(run: Run) -> None:
 
 def rebuild_and_retrain(run: Run) -> None:
     """Build and train whatever is missing or outdated; safe to stop and start again."""
+    origin = run.origin()
     rebuild.rebuild_and_retrain(
-        run.catalog, run.warehouse, run.years, run.markets, run.options.alpha
+        origin.catalog, run.warehouse, run.years, run.markets, run.options.alpha, origin.kind
+    )
+
+
+def catch_up(run: Run) -> None:
+    """Store all lines and corrections that are new, then update the tables and models."""
+    intake.catch_up(run.catalog, run.warehouse, run.years, run.markets, run.options.alpha)
+
+
+def from_deliveries(run: Run) -> None:
+    """Go from per-year files to saved models, with the corrections and box scores under --data."""
+    raw = run.catalog if run.options.data else None
+    intake.deliveries_to_models(
+        run.warehouse,
+        run.options.files,
+        run.years,
+        corrections=raw.table("stat_corrections") if raw and raw.has("stat_corrections") else None,
+        backfill=raw.feed(BOX) if raw and raw.has_feed(BOX) else None,
+        markets=run.markets,
+        alpha=run.options.alpha,
     )
 
 
 def append_week(run: Run) -> None:
-    """Add the newest week of the current feed to the stored training tables."""
-    loaded = load_facts([run.catalog.feed(CURRENT)], run.years)
-    week = loaded.latest_week()
-    games = load_games(run.spark, run.catalog.schedules(), [week.season])
-    upkeep.append_week(run.warehouse, loaded.rows, games, week, run.markets)
+    """Add all weeks that the stored training tables lack, and any late lines."""
+    upkeep.catch_up_history(run.warehouse, run.seasons(), run.markets)
 
 
 def refresh(run: Run) -> None:
@@ -148,8 +187,10 @@ def refresh(run: Run) -> None:
 
 
 def ingest_files(run: Run) -> None:
-    """Store the fact table from per-year files under --data."""
-    facts.ingest_season_files(run.warehouse, run.required("data"), run.years)
+    """Store the fact table and the schedule from per-year files under --data."""
+    warehouse, root = run.warehouse, run.required("data")
+    facts.ingest_season_files(warehouse, root, run.years)
+    facts.ingest_schedule_files(warehouse, root, facts.stored_seasons(warehouse))
 
 
 def backfill(run: Run) -> None:
@@ -168,7 +209,7 @@ def merge_corrections(run: Run) -> None:
 def price_lines(run: Run) -> None:
     """Price the posted lines with the saved models."""
     posted, models = run.catalog.table("prop_lines"), run.models()
-    priced = pricing.price_lines(posted, run.seasons(), models, run.warehouse.unpriced_lines)
+    priced = pricing.price_lines(posted, run.history(), models, run.warehouse.unpriced_lines)
     run.warehouse.table("priced_lines").overwrite(priced)
 
 
@@ -200,7 +241,19 @@ def build_parser() -> argparse.ArgumentParser:
         "--data": {"help": "folder of raw tables"},
         "--first-season": {"help": "blank or invalid means 2015"},
         "--last-season": {"help": "blank or invalid means the current UTC year"},
-        "--corrected": {"action": "store_true", "help": "apply stat_corrections to the feed"},
+        "--origin": {
+            "choices": ORIGINS,
+            "help": "; ".join(f"{kind}: {meaning}" for kind, meaning in ORIGINS.items())
+            + ". The default is that of the stored history, or raw",
+        },
+        "--corrected": {
+            "action": "store_const",
+            "const": CORRECTED,
+            "dest": "origin",
+            "help": f"short for --origin {CORRECTED}",
+        },
+        "--tables": {"help": "folder of plain train_<market>.parquet files or folders"},
+        "--files": {"required": True, "help": "folder of <feed or schedule>/year=<year> folders"},
         "--market": {"action": "append", "default": [], "choices": [m.name for m in MARKETS]},
         "--alpha": {"type": float, "default": ALPHA, "help": "ridge penalty"},
         "--feed": {"default": BOX, "choices": (CURRENT, ARCHIVE, BOX)},
@@ -212,13 +265,17 @@ def build_parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
     }
     source = ("--data", "--first-season", "--last-season")
-    history_source = (*source, "--corrected", "--market")
+    history_source = (*source, "--origin", "--corrected", "--market")
     commands: dict[Callable[[Run], None], Sequence[str]] = {
         build_history: history_source,
-        train: ("--market", "--alpha"),
+        build_by_person: (*source, "--market"),
+        train: ("--tables", "--market", "--alpha"),
+        export: ("--tables", "--market"),
         evaluate: ("report", "--market"),
-        rebuild_and_retrain: (*source, "--market", "--alpha"),
-        append_week: (*source, "--market"),
+        rebuild_and_retrain: (*history_source, "--alpha"),
+        catch_up: (*source, "--market", "--alpha"),
+        from_deliveries: ("--files", *source, "--market", "--alpha"),
+        append_week: history_source,
         refresh: history_source,
         ingest_files: source,
         backfill: (*source, "--feed"),

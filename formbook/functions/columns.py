@@ -30,6 +30,16 @@ def all_present(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
 
 
+def only_value(value: Column) -> Column:
+    """An aggregate: the group's one distinct non-null value; null if it has none or several."""
+    return F.when(F.min(value) == F.max(value), F.min(value))
+
+
+def merge_lane(lanes: int = 256) -> Column:
+    """A grouping key that spreads the tasks' large partial aggregates over many reducers."""
+    return F.spark_partition_id() % lanes
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often the body mentions it."""
     return F.transform(F.array(value), body)[0]

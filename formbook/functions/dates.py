@@ -37,3 +37,11 @@ def elapsed_days(earlier: Column, later: Column) -> Column:
 def format_utc_timestamp(moment: datetime) -> str:
     """The moment on the UTC clock, to the second: ``2024-09-08T17:00:00Z``."""
     return f"{moment.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+
+
+def utc_text(moment: Column) -> Column:
+    """A timestamp without zone, taken as UTC and written like :func:`format_utc_timestamp`.
+
+    ``date_format`` would pass it through the session's zone, and move an hour that the zone skips.
+    """
+    return F.regexp_replace(moment.cast("string"), r" ([0-9:]{8}).*", "T$1Z")

@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from formbook.errors import TrainingError
 from formbook.operators.joins import lookup
+from formbook.operators.salting import find_heavy_keys
 from formbook.sources.scratch import stage, staged
 
 # Tasks run code of this module; it travels with them, so executors need not have it installed.
@@ -30,6 +31,7 @@ _HOPS = 5
 _TOLERANCE = 1e-12
 _MAX_STEPS = 1000
 _MEMBER = ("problem", "member")
+_PARTNER = ("problem", "partner")
 _UNKNOWN = (*_MEMBER, "is_left")
 
 
@@ -52,7 +54,8 @@ def crossed_effects(meetings: DataFrame, penalty: float, block_size: int = BLOCK
     links = stage(_links(meetings))
     blocks = _blocks(links, block_size)
     partners = blocks.withColumnsRenamed({"member": "partner", "block": "partner_block"})
-    placed = lookup(lookup(links, blocks, _MEMBER), partners, ["problem", "partner"])
+    heavy = find_heavy_keys(links, [_MEMBER, _PARTNER], ["member", "partner"])
+    placed = lookup(lookup(links, blocks, _MEMBER, heavy=heavy), partners, _PARTNER, heavy=heavy)
     is_inner = F.col("block") == F.col("partner_block")
 
     unknowns = placed.groupBy(*_UNKNOWN, "block").agg(
@@ -63,7 +66,8 @@ def crossed_effects(meetings: DataFrame, penalty: float, block_size: int = BLOCK
     )
     means = links.groupBy("problem").agg((F.sum("total") / F.sum("meetings")).alias("mean"))
     unexplained = F.col("total") - F.col("meetings") * F.col("mean")
-    state = lookup(unknowns, means, ["problem"]).withColumn("residual", unexplained)
+    large = find_heavy_keys(blocks, [["problem"]], ["member"])
+    state = lookup(unknowns, means, ["problem"], heavy=large).withColumn("residual", unexplained)
     with staged(placed.where(~is_inner).select(*_UNKNOWN, "partner", "meetings")) as crossing:
         if crossing.isEmpty():
             solved = _solve_blocks(state, penalty).withColumnRenamed("guess", "effect")

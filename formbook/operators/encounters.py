@@ -19,6 +19,7 @@ from formbook.operators.history import (
     with_history,
 )
 from formbook.operators.series import period_totals, with_prior_means
+from formbook.operators.slicing import Sample
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,7 @@ def entity_history(
     *,
     enrich: Callable[[DataFrame], DataFrame] | None = None,
     row_count: int | None = None,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Add the entity's recent features, and its all-time means against the row's counterpart.
 
@@ -55,6 +57,7 @@ def entity_history(
         running_by=[roles.counterpart],
         enrich=enrich,
         row_count=row_count,
+        sample=sample,
     )
     means = {name: F.col(name) / F.col("meetings") for name in pair_means}
     return summed.withColumns(means | {"meetings": F.coalesce("meetings", F.lit(0))})

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import all_present
-from formbook.operators.slicing import MIN_SLICE_ROWS, find_slices
+from formbook.operators.slicing import MIN_SLICE_ROWS, Sample, size_sample, slices_from
 
 _SLICE, _ROLE = "_slice", "_role"
 _OPENING, _LEAD_IN, _OWN = 0, 1, 2
@@ -29,8 +29,8 @@ class Previous:
     column: str
     reach: int = 1
 
-    def over(self, window: WindowSpec) -> Column:
-        return F.lag(self.column, self.reach).over(window)
+    def over(self, window: WindowSpec, value: Column) -> Column:
+        return F.lag(value, self.reach).over(window)
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,8 @@ class RollingMean:
     column: str
     reach: int
 
-    def over(self, window: WindowSpec) -> Column:
-        return F.avg(self.column).over(window.rowsBetween(-self.reach, -1))
+    def over(self, window: WindowSpec, value: Column) -> Column:
+        return F.avg(value).over(window.rowsBetween(-self.reach, -1))
 
     def including_current(self, window: WindowSpec) -> Column:
         """The value that the next row will get."""
@@ -83,6 +83,7 @@ def with_history(
     running_by: Sequence[str] = (),
     enrich: Callable[[DataFrame], DataFrame] | None = None,
     row_count: int | None = None,
+    sample: Sample | None = None,
     min_slice_rows: int = MIN_SLICE_ROWS,
 ) -> DataFrame:
     """Add features of the earlier rows with the same key. A null in a key means no history.
@@ -97,11 +98,12 @@ def with_history(
         enrich: Adds looked-up columns that ``recent`` needs, keeping every row once. A join that
             is passed here runs once, instead of in every pass over ``rows``.
         row_count: The size of ``rows``, if known.
+        sample: A sample of ``rows``, if one has been drawn already.
         min_slice_rows: No key is cut into slices much smaller than this.
     """
     if any(feature.reach < 1 for feature in recent):
         raise ValueError("A history feature must reach back at least one row")
-    slices = find_slices(rows, key, order, row_count=row_count, min_rows=min_slice_rows)
+    slices = slices_from(sample or size_sample(rows, row_count, min_slice_rows), key, order)
     sliced = slices.number(rows, _SLICE) if slices else rows.withColumn(_SLICE, F.lit(0))
 
     work = sliced.withColumns({_ROLE: F.lit(_OWN)} | {s.name: s.amount for s in running})
@@ -121,9 +123,11 @@ def with_history(
         Window.unboundedPreceding, -1
     )
     has_key, has_running_key = all_present(key), all_present([*key, *running_by])
-    features = {f.name: F.when(has_key, f.over(same_key)) for f in recent} | {
-        s.name: F.when(has_running_key, F.sum(s.name).over(all_earlier)) for s in running
-    }
+    # Opening rows carry key columns, but stand for no row of the history.
+    is_real = F.col(_ROLE) != _OPENING
+    features = {
+        f.name: F.when(has_key, f.over(same_key, F.when(is_real, F.col(f.column)))) for f in recent
+    } | {s.name: F.when(has_running_key, F.sum(s.name).over(all_earlier)) for s in running}
     return work.withColumns(features).where(F.col(_ROLE) == _OWN).drop(_SLICE, _ROLE)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import quoted
-from formbook.operators.salting import NO_HEAVY_KEYS, SALT, HeavyKeys
+from formbook.operators.salting import NO_HEAVY_KEYS, SALT, HeavyKeys, find_heavy_keys, light_keys
 
 VALID_AFTER, VALID_THROUGH = "valid_after", "valid_through"
 
@@ -34,6 +34,34 @@ def lookup(
     return _splittable_join(rows, table, key, how, heavy)
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """A :func:`lookup` that first samples ``rows`` for heavy keys, which ``spread_by`` divides."""
+    return lookup(rows, table, key, how, find_heavy_keys(rows, [key], spread_by))
+
+
+def match_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    heavy_left: HeavyKeys,
+    heavy_right: HeavyKeys,
+) -> DataFrame:
+    """An inner join in which a key may be heavy on either side, or on both."""
+    salts = []
+    for heavy, name in ((heavy_left, "_left_salt"), (heavy_right, "_right_salt")):
+        *sides, salted_key = heavy.salt(left, right, key)
+        right, left = (side.withColumnRenamed(SALT, name) for side in sides)
+        salts += [name] if SALT in salted_key else []
+    key = [*key, *salts]
+    return lookup(left, right, key, "inner", light_keys(key)).drop(*salts)
+
+
 def having_key(
     rows: DataFrame, keys: DataFrame, *, present: bool = True, heavy: HeavyKeys = NO_HEAVY_KEYS
 ) -> DataFrame:

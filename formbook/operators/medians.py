@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.functions.columns import quoted
+from formbook.functions.columns import merge_lane, quoted
 from formbook.functions.numbers import is_finite
 from formbook.operators.history import RunningSum, with_history
 from formbook.sources.scratch import staged
@@ -62,14 +62,36 @@ def exact_medians(
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
     """Medians from mergeable KLL sketches, whose cost does not grow with the distinct values."""
+    middle = F.kll_sketch_get_quantile_double("sketch", F.lit(0.5))
+    estimates = merged_sketches(rows, columns).select("column", "present", middle).collect()
+    found = {columns[at]: Median(*figures) for at, *figures in estimates}
+    return {name: found.get(name, Median()) for name in columns}
+
 
-    def estimate(value: Column) -> Column:
-        present, sketch = F.count(value), F.kll_sketch_agg_double(value, _SKETCH_SIZE)
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        return F.struct(present, F.when(present > 0, middle).otherwise(0.0))
+def merged_sketches(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``column`` index that has values: their number, ``present``, and their ``sketch``.
 
-    found = rows.agg(*[estimate(_value(name)) for name in columns]).first()
-    return {name: Median(*figures) for name, figures in zip(columns, found, strict=True)}
+    The tasks' sketches are merged in lanes first and then per column, so no task gets them all.
+    """
+    summaries = [
+        F.struct(
+            F.count(value).alias("present"),
+            F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch"),
+        )
+        for value in map(_value, columns)
+    ]
+    return (
+        rows.withColumn("lane", merge_lane())
+        .groupBy("lane")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.posexplode("summaries").alias("column", "summary"))
+        .where(F.col("summary.present") > 0)
+        .groupBy("column")
+        .agg(
+            F.sum("summary.present").alias("present"),
+            F.expr(f"kll_merge_agg_double(summary.sketch, {_SKETCH_SIZE}) AS sketch"),
+        )
+    )
 
 
 def _value(name: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import row_hash
-from formbook.operators.slicing import MIN_SLICE_ROWS, size_sample
+from formbook.operators.slicing import MIN_SLICE_ROWS, Sample, size_sample
 
 SALT = "_salt"
 
@@ -71,7 +71,13 @@ def find_heavy_keys(
     The result serves any frame with the same ``spread_by`` columns, which should tell the rows of
     a key apart. Where it no longer fits the rows, joins are merely less even.
     """
-    drawn = size_sample(rows, row_count, min_rows)
+    return heavy_keys_from(size_sample(rows, row_count, min_rows), keys, spread_by)
+
+
+def heavy_keys_from(
+    drawn: Sample | None, keys: Sequence[Sequence[str]], spread_by: Sequence[str]
+) -> HeavyKeys:
+    """Like :func:`find_heavy_keys`, given a sample that serves other purposes too."""
     if drawn is None:
         return light_keys(*keys)
     sample, per_slice = drawn

@@ -32,4 +32,4 @@ def with_prior_means(
 ) -> DataFrame:
     """Add means over the key's last few earlier periods; periods without a row do not count."""
     window = Window.partitionBy(*key).orderBy(*period)
-    return series.withColumns({mean.name: mean.over(window) for mean in means})
+    return series.withColumns({mean.name: mean.over(window, F.col(mean.column)) for mean in means})

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ _SAMPLES_PER_SLICE = 16
 _KEY_HASH, _POSITION = "_key_hash", "_position"
 
 
+class Sample(NamedTuple):
+    """A bounded sample for sizing keys, and how many of its rows stand for one slice."""
+
+    rows: DataFrame
+    per_slice: int
+
+
 @dataclass(frozen=True)
 class Slices:
     """The hashes of the heavy keys, and the positions of their cuts, ascending and as JSON."""
@@ -66,7 +74,11 @@ def find_slices(
 
     ``row_count`` saves a count where the caller already knows the size of the table.
     """
-    drawn = size_sample(rows, row_count, min_rows)
+    return slices_from(size_sample(rows, row_count, min_rows), key, order)
+
+
+def slices_from(drawn: Sample | None, key: Sequence[str], order: Sequence[str]) -> Slices | None:
+    """Like :func:`find_slices`, given the result of :func:`size_sample`."""
     if drawn is None:
         return None
     sample, per_slice = drawn
@@ -82,19 +94,16 @@ def find_slices(
 
 
 def size_sample(
-    rows: DataFrame, row_count: int | None, min_rows: int
-) -> tuple[DataFrame, int] | None:
-    """A bounded sample for sizing keys, and how many of its rows stand for one slice.
-
-    None if the table is too small for any key to be worth splitting.
-    """
+    rows: DataFrame, row_count: int | None, min_rows: int = MIN_SLICE_ROWS
+) -> Sample | None:
+    """None if the table is too small for any key to be worth splitting."""
     row_count = rows.count() if row_count is None else row_count
     wanted = _shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
     slice_rows = max(min_rows, row_count / min(wanted, MAX_SLICES))
     if row_count <= 2 * slice_rows:
         return None
     per_slice = int(min(_SAMPLES_PER_SLICE, slice_rows))
-    return rows.sample(per_slice / slice_rows, seed=0), per_slice
+    return Sample(rows.sample(per_slice / slice_rows, seed=0), per_slice)
 
 
 def _with_position(

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from formbook.functions.columns import row_hash
+from formbook.functions.columns import quoted, row_hash
 from formbook.functions.numbers import strict_integer
 
 # Seasons held out, the fewest rows they must have, and the share and seed of the random fallback.
@@ -23,15 +23,38 @@ SEED = 42
 
 # The search for a threshold narrows by this many bits of the hash per pass.
 _BITS_PER_PASS = 12
+_COPIES_PER_BLOCK = 1000
 
 
 def choose_holdout(rows: DataFrame, key: Sequence[str], season: str = "season") -> Column:
     """Hold out the recent seasons; if there are none or they are too small, a random share."""
-    if season in rows.columns:
-        is_test, test_rows = recent_seasons(rows, season)
-        if test_rows >= MIN_TEST_ROWS:
-            return is_test
-    return seeded_share(rows, key)
+    by_season = season_holdout(rows, season)
+    return seeded_share(rows, key) if by_season is None else by_season
+
+
+def season_holdout(rows: DataFrame, season: str = "season") -> Column | None:
+    """The condition for the recent seasons; None if there are none or they are too small."""
+    if season not in rows.columns:
+        return None
+    is_test, test_rows = recent_seasons(rows, season)
+    return is_test if test_rows >= MIN_TEST_ROWS else None
+
+
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Tell identical rows apart by a number from 0, which makes all columns together a key.
+
+    Copies are counted before the shuffle, and a row with very many is spread out again in blocks.
+    """
+    block, copies = F.col("_block"), F.col("_copies")
+    blocks = (
+        rows.groupBy(*map(quoted, rows.columns))
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BLOCK))))
+    )
+    further = blocks.where(block > 0).repartition(block)
+    numbers = F.sequence(block, F.least(block + _COPIES_PER_BLOCK, copies) - 1)
+    spread = blocks.where(block == 0).union(further)
+    return spread.withColumn(name, F.explode(numbers)).drop("_block", "_copies")
 
 
 def recent_seasons(

@@ -7,14 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.functions.columns import all_present, coalesce_aliases
+from formbook.functions.columns import all_present, coalesce_aliases, merge_lane
 from formbook.functions.numbers import is_decimal_text, safe_numeric, strict_integer
-from formbook.operators.joins import lookup, union_all
+from formbook.operators.joins import lookup, salted_lookup, union_all
+from formbook.operators.salting import find_heavy_keys
 from formbook.plans.games import team_weeks
 from formbook.schema import PERIOD, STATS, TEAM_WEEK
+from formbook.seasons import in_weeks, weeks_of
 from formbook.sources.feeds import ALIASES, Delivery, Feed, inspect_deliveries
 from formbook.sources.literals import small_frame
 from formbook.sources.schedules import count_games, select_games
+from formbook.sources.scratch import stage
 from formbook.sources.tables import Table
 
 # 2^15 registers keep the standard error of a distinct count near 0.6%.
@@ -63,7 +66,7 @@ def quarantine_bad_keys(feed: Feed, table: Table) -> DataFrame:
     year = feed.year_column
     flaws = held.select("row_id", year, F.inline(F.array(*verdicts))).dropna(subset="reason")
     sizes = feed.rows.groupBy(year).agg(F.count("*").alias("file_rows"))
-    return lookup(flaws, sizes, [year]).select(
+    return salted_lookup(flaws, sizes, [year], ["row_id"]).select(
         "row_id", "field", year, "raw_value", "reason", "file_rows"
     )
 
@@ -80,8 +83,7 @@ def schedule_coverage(lines: DataFrame, schedule: DataFrame) -> DataFrame:
         F.min("opp").alias("first_opp"),
         F.max("opp").alias("last_opp"),
     )
-    weeks = lines.select(*PERIOD).distinct()
-    planned = team_weeks(lookup(schedule, weeks, PERIOD, "left_semi"))
+    planned = team_weeks(schedule.where(in_weeks(weeks_of(lines.dropna(subset=PERIOD)))))
     both = played.dropna(subset="team").join(planned, list(TEAM_WEEK), "full")
 
     games, rival = F.col("games"), F.col("rival")
@@ -120,7 +122,7 @@ def repeated_weeks(lines: DataFrame) -> DataFrame:
 
 def namesakes(lines: DataFrame) -> DataFrame:
     """The pairs of name and id in which the name has other ids too, or the id other names."""
-    pairs = (
+    pairs = stage(
         lines.dropna(subset=["player", "player_id"])
         .groupBy("player", "player_id")
         .agg(
@@ -129,9 +131,10 @@ def namesakes(lines: DataFrame) -> DataFrame:
             F.max("season").alias("last_season"),
         )
     )
-    counted = pairs
+    counted, heavy = pairs, find_heavy_keys(pairs, [["player"], ["player_id"]], pairs.columns[:2])
     for column, name in (("player", "ids_for_name"), ("player_id", "names_for_id")):
-        counted = lookup(counted, pairs.groupBy(column).agg(F.count("*").alias(name)), [column])
+        sizes = pairs.groupBy(column).agg(F.count("*").alias(name))
+        counted = lookup(counted, sizes, [column], heavy=heavy)
     return counted.where(F.greatest("ids_for_name", "names_for_id") > 1).select(
         "player", "player_id", "ids_for_name", "names_for_id", *pairs.columns[2:]
     )
@@ -145,11 +148,18 @@ def estimate_season_sizes(lines: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.when(all_present(key), F.xxhash64(*key)), _SKETCH_BITS).alias(name)
         for name, key in subjects.items()
     ]
-    by_season = lines.groupBy("season").agg(F.count("*").alias("row_count"), *sketches)
-    overall = by_season.agg(
+    merged = [
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
         *[F.hll_union_agg(name).alias(name) for name in subjects],
+    ]
+    by_season = (
+        lines.withColumn("lane", merge_lane())
+        .groupBy("season", "lane")
+        .agg(F.count("*").alias("row_count"), *sketches)
+        .groupBy("season")
+        .agg(*merged)
     )
+    overall = by_season.agg(*merged)
     estimates = {name: F.hll_sketch_estimate(name) for name in subjects}
     return union_all([by_season, overall]).withColumns(estimates)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ from formbook.operators.history import RollingMean, rolling_means
 from formbook.operators.joins import lookup
 from formbook.operators.medians import exact_medians
 from formbook.operators.salting import HeavyKeys
+from formbook.operators.slicing import Sample
 from formbook.plans.panel import PREVIOUS_DATE, Seasons, with_days_rest
 from formbook.schema import DEFENSE, HISTORY_ORDER, LABEL, PERIOD
 
@@ -27,8 +29,10 @@ PLAYER_ROLES = Roles(entity="player", counterpart="opp", period=PERIOD, order=HI
 
 def history_features(seasons: Seasons, markets: Sequence[Market]) -> DataFrame:
     """The panel with every mean that the markets use; a mean without history is null."""
-    lines = seasons.lines
-    players = with_player_features(lines, markets, seasons.attach_games, seasons.facts.row_count)
+    lines, roles = seasons.lines, replace(PLAYER_ROLES, entity=seasons.player_key)
+    players = with_player_features(
+        lines, markets, seasons.attach_games, seasons.facts.row_count, roles, seasons.sample
+    )
     return with_defense_features(players, lines, markets, seasons.heavy)
 
 
@@ -38,6 +42,7 @@ def with_player_features(
     attach_games: Callable[[DataFrame], DataFrame] | None = None,
     row_count: int | None = None,
     roles: Roles = PLAYER_ROLES,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Add rest, recent form and head-to-head means, all in one shuffle by player.
 
@@ -50,6 +55,7 @@ def with_player_features(
         head_to_head_means(predicted_stats(markets)),
         enrich=attach_games,
         row_count=row_count,
+        sample=sample,
     )
     return with_days_rest(described).drop("meetings")
 
@@ -113,11 +119,15 @@ def market_fills(fills: Mapping[str, float], market: Market) -> dict[str, float]
     return {mean: fills[market.shared_name(mean)] for mean in market.means}
 
 
+def with_label(lines: DataFrame, market: Market) -> DataFrame:
+    """Add the value that the market's model predicts. Cleaning has made a missing stat 0."""
+    return lines.withColumn(LABEL, lines[market.stat])
+
+
 def training_table(
     features: DataFrame, market: Market, fills: Mapping[str, float], keep: Sequence[str] = ()
 ) -> DataFrame:
     """The market's view of the shared features: its label, and its means with gaps filled."""
-    renamed = features.withColumnsRenamed(
-        {market.stat: LABEL, market.shared_name(HEAD_TO_HEAD): HEAD_TO_HEAD}
-    )
+    labelled = with_label(features, market)
+    renamed = labelled.withColumnRenamed(market.shared_name(HEAD_TO_HEAD), HEAD_TO_HEAD)
     return renamed.select(*market.table_columns, *keep).fillna(market_fills(fills, market))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from formbook.functions.columns import all_present
 from formbook.functions.dates import elapsed_days
 from formbook.functions.numbers import fill_and_clip
-from formbook.operators.joins import lookup
+from formbook.operators.joins import lookup, salted_lookup
 from formbook.operators.salting import NO_HEAVY_KEYS, HeavyKeys, find_heavy_keys
 from formbook.schema import LEAGUE_WEEK, LINE_KEY, PERIOD, TEAM_WEEK
 from formbook.sources.schedules import GAME_COLUMNS, log_unscheduled, select_games
@@ -45,11 +45,14 @@ class Games:
         """Add ``is_home`` and ``game_date`` of the game of each line's own team, or nulls."""
         return lookup(lines, self.settled.drop("rival"), TEAM_WEEK, heavy=heavy)
 
+    def attach_salted(self, lines: DataFrame) -> DataFrame:
+        """Like :meth:`attach`, after sampling the stat lines for heavy team-weeks."""
+        return self.attach(lines, find_heavy_keys(lines, [TEAM_WEEK], LINE_KEY))
+
     def derive_opponents(self, lines: DataFrame) -> DataFrame:
         """Set ``opp`` to the other side of the game of each line's team, or to null."""
         rivals = self.settled.select(*TEAM_WEEK, "rival")
-        heavy = find_heavy_keys(lines, [TEAM_WEEK], LINE_KEY)
-        matched = lookup(lines, rivals, TEAM_WEEK, heavy=heavy)
+        matched = salted_lookup(lines, rivals, TEAM_WEEK, LINE_KEY)
         return matched.withColumn("opp", F.col("rival")).drop("rival")
 
 
@@ -75,12 +78,10 @@ def team_weeks(schedule: DataFrame) -> DataFrame:
 
     ``rival``, ``is_home`` and ``game_date`` describe the game where there is just one.
     """
-    home, away = F.col("home"), F.col("away")
-    sides = F.array(_side(home, away, 1.0), _side(F.nullif(away, home), home, 0.0))
     return (
         schedule.select(*GAME_COLUMNS)
         .distinct()
-        .select(*PERIOD, "game_date", F.inline(sides))
+        .select(*PERIOD, "game_date", _sides())
         .where(all_present(TEAM_WEEK))
         .groupBy(*TEAM_WEEK)
         .agg(
@@ -96,11 +97,22 @@ def join_week_games(lines: DataFrame, schedule: DataFrame) -> DataFrame:
     This lists a week's fixtures beside each line. Features must use :meth:`Games.attach`
     instead: here a line's copies would pass for earlier games and leak its result.
     """
-    heavy = find_heavy_keys(lines, [LEAGUE_WEEK], LINE_KEY)
-    paired = lookup(lines, schedule, LEAGUE_WEEK, heavy=heavy)
+    paired = salted_lookup(lines, schedule, LEAGUE_WEEK, LINE_KEY)
     return paired.withColumn("is_home", home_flag(F.col("team"), F.col("home"), F.col("away")))
 
 
+def count_sides(lines: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Add in how many schedule rows of its league's week each line's team is home, and away."""
+    key, counts = [*LEAGUE_WEEK, "team"], {"home_games": 1, "away_games": 0}
+    sides = (
+        schedule.select(*LEAGUE_WEEK, "home", "away", _sides())
+        .withColumn("flag", home_flag(F.col("team"), F.col("home"), F.col("away")))
+        .groupBy(*key)
+        .agg(*[F.count_if(F.col("flag") == flag).alias(name) for name, flag in counts.items()])
+    )
+    return salted_lookup(lines, sides, key, LINE_KEY).fillna(0, subset=list(counts))
+
+
 def home_flag(team: Column, home: Column, away: Column) -> Column:
     """1 for the home side, 0 for the away side, null for a team that is neither."""
     return F.when(team == home, 1.0).when(team == away, 0.0)
@@ -111,5 +123,11 @@ def days_rest(previous_date: Column, game_date: Column) -> Column:
     return fill_and_clip(elapsed_days(previous_date, game_date), USUAL_REST, MIN_REST, MAX_REST)
 
 
+def _sides() -> Column:
+    """One row for each of a game's two teams."""
+    home, away = F.col("home"), F.col("away")
+    return F.inline(F.array(_side(home, away, 1.0), _side(F.nullif(away, home), home, 0.0)))
+
+
 def _side(team: Column, rival: Column, is_home: float) -> Column:
     return F.struct(team.alias("team"), rival.alias("rival"), F.lit(is_home).alias("is_home"))

@@ -43,10 +43,8 @@ def build_history(
     seasons: Seasons, warehouse: Warehouse, markets: Sequence[Market] = MARKETS
 ) -> BuildReport:
     """Write ``train_<market>`` for each market, replacing any earlier table."""
-    store_features(seasons, warehouse, markets)
-    publish_tables(warehouse, markets)
-    tables = [warehouse.features, *map(warehouse.training_table, markets)]
-    panel_rows, *sizes = side_by_side(warehouse.spark, lambda table: table.read().count(), tables)
+    panel_rows = store_features(seasons, warehouse, markets)
+    sizes = publish_tables(warehouse, markets)
     table_rows = {market.name: size for market, size in zip(markets, sizes, strict=True)}
     report = BuildReport(seasons.facts.seasons, seasons.facts.row_count, panel_rows, table_rows)
     log.info("Built history: %s", report)
@@ -55,36 +53,49 @@ def build_history(
 
 def store_features(
     seasons: Seasons, warehouse: Warehouse, markets: Sequence[Market], build: str | None = None
-) -> None:
-    """Compute and store the features of all lines. ``build`` identifies the inputs, if known."""
-    warehouse.features.overwrite(
-        history_features(seasons, markets),
-        edition=[build or uuid4().hex],
-        names_opponents=seasons.facts.names_opponents,
-    )
+) -> int:
+    """Store the features of all lines and count them. ``build`` identifies the inputs, if known."""
+    with seasons.held() as held:
+        return warehouse.features.overwrite(
+            history_features(held, markets),
+            edition=[build or uuid4().hex],
+            names_opponents=seasons.facts.names_opponents,
+            origin=seasons.origin,
+            player_key=seasons.player_key,
+        )
 
 
 def revise_features(
-    warehouse: Warehouse, rows: DataFrame, first_season: int, names_opponents: bool
+    warehouse: Warehouse, rows: DataFrame, first_season: int, **changed_notes: Any
 ) -> None:
     """Make the stored features from ``first_season`` on equal to those among ``rows``."""
-    table, in_scope = warehouse.features, F.col("season") >= first_season
-    stored = table.read()
-    table.revise_partitions(
-        rows.where(in_scope).select(*stored.columns),
-        table.partitions_of(stored.where(in_scope)),
-        edition=[*table.notes()["edition"], first_season],
-        names_opponents=names_opponents,
+    table = warehouse.features
+    notes = table.notes() | changed_notes
+    table.overwrite_partitions(
+        rows.where(F.col("season") >= first_season).select(*table.read().columns),
+        table.partitions_at(each for each in table.partition_values() if each[0] >= first_season),
+        **notes | {"edition": [*notes["edition"], first_season], "fills": {}},
     )
 
 
 def publish_tables(
     warehouse: Warehouse, markets: Sequence[Market], *, log_changes: bool = False
-) -> None:
-    """Bring the markets' training tables in line with the stored features."""
-    fills = stored_fills(warehouse, markets)
-    publish = partial(publish_table, warehouse, fills=fills, log_changes=log_changes)
-    side_by_side(warehouse.spark, publish, markets)
+) -> list[int]:
+    """Bring the markets' training tables in line with the stored features; count the rows written.
+
+    ``log_changes`` first records what differs. If the job is stopped, the logs that it has written
+    stay as they are when it is run again.
+    """
+    fills, features = stored_fills(warehouse, markets), warehouse.features
+    if log_changes:
+        notes = features.notes()
+        refresh = {"edition": notes["edition"], "number": notes.get("refreshes", 0)}
+        unlogged = [market for market in markets if warehouse.changes(market).notes() != refresh]
+        side_by_side(warehouse.spark, partial(_log_changes, warehouse, fills, refresh), unlogged)
+    sizes = side_by_side(warehouse.spark, partial(publish_table, warehouse, fills=fills), markets)
+    if log_changes:
+        features.annotate(refreshes=refresh["number"] + 1)
+    return sizes
 
 
 def stored_fills(warehouse: Warehouse, markets: Sequence[Market]) -> dict[str, float]:
@@ -97,24 +108,38 @@ def stored_fills(warehouse: Warehouse, markets: Sequence[Market]) -> dict[str, f
     return fills
 
 
-def publish_table(
-    warehouse: Warehouse, market: Market, fills: dict[str, float], *, log_changes: bool = False
-) -> None:
-    """Write the outdated part of one training table; ``log_changes`` first records what differs."""
+def publish_table(warehouse: Warehouse, market: Market, fills: dict[str, float]) -> int:
+    """Write the outdated part of one training table, and return its number of rows."""
     table = warehouse.training_table(market)
-    rows = training_table(warehouse.features.read(), market, fills)
-    notes = {"edition": warehouse.features.notes()["edition"], "fills": market_fills(fills, market)}
-    outdated = _outdated_rows(table.notes(), notes)
-    stored = table.read() if table.exists() else rows.limit(0)
-    if outdated is not None:
-        rows, stored = rows.where(outdated), stored.where(outdated)
-
-    if log_changes:
-        warehouse.changes(market).overwrite(changed_rows(stored, rows, LINE_KEY))
+    rows, notes, outdated = _revision(warehouse, market, fills)
     if outdated is None:
-        table.overwrite(rows, **notes)
-    elif table.notes() != notes:
-        table.overwrite_partitions(rows, table.partitions_of(stored), **notes)
+        return table.overwrite(rows, **notes)
+    if table.notes() == notes:
+        return 0
+    replaced = table.partitions_of(table.read().where(outdated))
+    return table.overwrite_partitions(rows.where(outdated), replaced, **notes)
+
+
+def export_tables(warehouse: Warehouse, folder: str, markets: Sequence[Market] = MARKETS) -> None:
+    """Copy the training tables to new, plain ``train_<market>.parquet`` folders for other tools."""
+    for market in markets:
+        warehouse.training_table(market).read().write.parquet(plain_table_path(folder, market))
+
+
+def plain_table_path(folder: str, market: Market) -> str:
+    return f"{folder}/train_{market.name}.parquet"
+
+
+def stacked_tables(warehouse: Warehouse, markets: Sequence[Market] = MARKETS) -> DataFrame:
+    """All rows of the stored tables, with the means of each market's own stat under common names."""
+
+    def renamed(market: Market) -> DataFrame:
+        names = {mean: mean.replace(market.stat, "stat") for mean in market.families["form"]}
+        names |= {mean: mean.removeprefix(f"{market.stat}_") for mean in market.families["defense"]}
+        rows = warehouse.training_table(market).read().withColumnsRenamed(names)
+        return rows.select(F.lit(market.name).alias("market"), "*")
+
+    return union_all(map(renamed, markets))
 
 
 def summarise_tables(warehouse: Warehouse, markets: Sequence[Market] = MARKETS) -> DataFrame:
@@ -150,6 +175,28 @@ def summary_means(market: Market) -> dict[str, str]:
     }
 
 
+def _revision(
+    warehouse: Warehouse, market: Market, fills: dict[str, float]
+) -> tuple[DataFrame, dict[str, Any], Column | None]:
+    """What the market's table should hold, its notes, and which of its rows may be outdated."""
+    built = warehouse.features.notes()
+    keep = {built["player_key"]} - set(market.table_columns)
+    rows = training_table(warehouse.features.read(), market, fills, sorted(keep))
+    notes = {"edition": built["edition"], "fills": market_fills(fills, market)}
+    return rows, notes, _outdated_rows(warehouse.training_table(market).notes(), notes)
+
+
+def _log_changes(
+    warehouse: Warehouse, fills: dict[str, float], refresh: dict[str, Any], market: Market
+) -> None:
+    table = warehouse.training_table(market)
+    rows, _, outdated = _revision(warehouse, market, fills)
+    stored = table.read() if table.exists() else rows.limit(0)
+    if outdated is not None:
+        rows, stored = rows.where(outdated), stored.where(outdated)
+    warehouse.changes(market).overwrite(changed_rows(stored, rows, LINE_KEY), **refresh)
+
+
 def _outdated_rows(published: dict[str, Any], current: dict[str, Any]) -> Column | None:
     """The rows that may have changed since a table was published; None if any of them may."""
     seen = published.get("edition", [])

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from formbook.functions.dates import elapsed_days
 from formbook.operators.history import Previous, running_count, with_history
-from formbook.operators.salting import HeavyKeys, find_heavy_keys
+from formbook.operators.salting import HeavyKeys, heavy_keys_from
+from formbook.operators.slicing import Sample, size_sample
 from formbook.plans.games import USUAL_REST, Games, days_rest, load_games
 from formbook.schema import (
     DEFENSE,
@@ -24,7 +26,9 @@ from formbook.schema import (
     TEAM_WEEK,
 )
 from formbook.sources.feeds import Facts, Feed, load_facts
+from formbook.sources.scratch import staged
 
+RAW = "raw"
 PREVIOUS_DATE = Previous("prev_date", "game_date")
 JOIN_KEYS = (
     TEAM_WEEK,
@@ -34,10 +38,27 @@ JOIN_KEYS = (
 
 @dataclass(frozen=True)
 class Seasons:
-    """Loaded stat lines together with the schedule of their seasons."""
+    """Loaded stat lines together with the schedule of their seasons.
+
+    ``origin`` says where the lines come from, and ``player_key`` which column makes a history.
+    """
 
     facts: Facts
     games: Games
+    origin: str = RAW
+    player_key: str = "player"
+
+    @contextmanager
+    def held(self) -> Iterator[Seasons]:
+        """The same seasons for a job of many passes: cleaned once, and sampled once."""
+        with ExitStack() as kept:
+            facts = self.facts
+            if not facts.is_stored:
+                facts = replace(facts, rows=kept.enter_context(staged(facts.rows)), is_stored=True)
+            seasons = replace(self, facts=facts)
+            if seasons.sample:
+                kept.callback(seasons.sample.rows.persist().unpersist)
+            yield seasons
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -45,10 +66,14 @@ class Seasons:
         rows = self.facts.rows
         return rows if self.facts.names_opponents else self.games.derive_opponents(rows)
 
+    @cached_property
+    def sample(self) -> Sample | None:
+        return size_sample(self.lines, self.facts.row_count)
+
     @cached_property
     def heavy(self) -> HeavyKeys:
         """The oversized values of every key on which the lines get joined."""
-        return find_heavy_keys(self.lines, JOIN_KEYS, LINE_KEY, row_count=self.facts.row_count)
+        return heavy_keys_from(self.sample, JOIN_KEYS, LINE_KEY)
 
     def attach_games(self, lines: DataFrame) -> DataFrame:
         return self.games.attach(lines, self.heavy)
@@ -61,7 +86,10 @@ def load_seasons(
     keep: Sequence[str] = (),
 ) -> Seasons:
     """Load the feeds for the given years, then the schedules of the seasons that they yield."""
-    facts = load_facts(feeds, years, keep)
+    return with_schedule(load_facts(feeds, years, keep), schedules)
+
+
+def with_schedule(facts: Facts, schedules: Sequence[DataFrame]) -> Seasons:
     return Seasons(facts, load_games(facts.rows.sparkSession, schedules, facts.seasons))
 
 

@@ -4,25 +4,31 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.errors import TrainingError
+from formbook.errors import MissingInputError, TrainingError
 from formbook.markets import MARKETS, Market, predicted_stats, shared_means
 from formbook.models.examples import Examples, holdout_of, moments_by, prepare_examples, stack
 from formbook.models.ridge import ALPHA, fit_ridge
 from formbook.models.store import MarketModel, ModelStore
 from formbook.operators.moments import Moments
+from formbook.operators.splits import number_copies, season_holdout, seeded_share
 from formbook.plans.features import history_features, market_fills, median_fills, training_table
+from formbook.plans.history import plain_table_path
 from formbook.plans.panel import Seasons
 from formbook.schema import IS_TEST, LABEL, LINE_COLUMNS, LINE_KEY, PERIOD, SCHEDULE_CONTEXT
+from formbook.sources import files
 from formbook.sources.literals import small_frame
 from formbook.sources.scratch import stage
 from formbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_COPY = "_copy"
+
 
 def train_markets(
     warehouse: Warehouse, markets: Sequence[Market] = MARKETS, alpha: float = ALPHA
@@ -38,13 +44,51 @@ def read_examples(warehouse: Warehouse, market: Market) -> Examples:
     return prepare_examples(table.read(), market, table.notes().get("fills"))
 
 
+def train_from_files(
+    warehouse: Warehouse, folder: str, markets: Sequence[Market] = MARKETS, alpha: float = ALPHA
+) -> list[Examples]:
+    """Train and save each market from ``<folder>/train_<market>.parquet``; return what was read."""
+    found = [read_plain_examples(warehouse.spark, folder, market) for market in markets]
+    train_and_save(found, ModelStore.of(warehouse), alpha)
+    return found
+
+
+def read_plain_examples(spark: SparkSession, folder: str, market: Market) -> Examples:
+    """A training table that was made elsewhere, as one Parquet file or a folder of them.
+
+    It needs only ``y``. Absent and unusable values count as 0. If the seasons allow no holdout,
+    exactly a fifth of the rows is held out, also where rows are identical.
+    """
+    path = plain_table_path(folder, market)
+    if not files.exists(spark, path):
+        raise MissingInputError(f"The training table {path} does not exist")
+    table = spark.read.parquet(path)
+    is_test = season_holdout(table)
+    if is_test is None:
+        table = stage(number_copies(table, _COPY))
+        is_test = seeded_share(table, sorted(table.columns))
+    examples = prepare_examples(table, market, is_test=is_test)
+    return replace(examples, rows=examples.rows.drop(_COPY))
+
+
 def compute_examples(
     seasons: Seasons, markets: Sequence[Market] = MARKETS, keep: Sequence[str] = ()
 ) -> list[Examples]:
     """What :func:`read_examples` would give after a build, without writing the training tables."""
     used = (*LINE_COLUMNS, *SCHEDULE_CONTEXT, *predicted_stats(markets), *shared_means(markets))
-    features = stage(history_features(seasons, markets).select(*used, *keep))
-    fills, is_test = median_fills(features, markets), holdout_of(features)
+    with seasons.held() as held:
+        features = stage(history_features(held, markets).select(*used, *keep))
+    return examples_of(features, median_fills(features, markets), markets, keep)
+
+
+def examples_of(
+    features: DataFrame,
+    fills: Mapping[str, float],
+    markets: Sequence[Market] = MARKETS,
+    keep: Sequence[str] = (),
+) -> list[Examples]:
+    """Each market's examples, straight from the shared features."""
+    is_test = holdout_of(features)
     tables = {market: training_table(features, market, fills, keep) for market in markets}
     return [
         prepare_examples(table, market, market_fills(fills, market), is_test)

@@ -1,6 +1,6 @@
-"""Keeping stored history current without rebuilding it: a new week, or late corrections.
+"""Keeping stored history current without rebuilding it: new weeks, or late corrections.
 
-Both jobs leave the tables as a full build would, and both can be run again after a stop. They
+All jobs leave the tables as a full build would, and all can be run again after a stop. They
 must be given the markets that the history was built for.
 """
 
@@ -20,8 +20,8 @@ from formbook.plans.features import with_defense_features, with_player_features
 from formbook.plans.games import Games
 from formbook.plans.history import publish_tables, revise_features
 from formbook.plans.panel import JOIN_KEYS, Seasons
-from formbook.schema import FACT_COLUMNS, LINE_KEY, PLAYER
-from formbook.seasons import Week
+from formbook.schema import FACT_COLUMNS, LINE_KEY, PERIOD, PLAYER
+from formbook.seasons import Week, weeks_of
 from formbook.sources.scratch import staged
 from formbook.sources.warehouse import Warehouse
 
@@ -29,6 +29,27 @@ from formbook.sources.warehouse import Warehouse
 _DATED_LINE = (*FACT_COLUMNS, "is_home", "game_date")
 
 
+def catch_up_history(
+    warehouse: Warehouse, seasons: Seasons, markets: Sequence[Market] = MARKETS
+) -> None:
+    """Bring the stored history to what ``seasons`` now say, however many runs were missed.
+
+    Every week is compared by a digest of its lines. If only weeks after the last stored one differ,
+    they are appended. A late or changed line in any other week calls for :func:`refresh_history`.
+    """
+    stored = _stored_features(warehouse, markets)
+    with seasons.held() as seasons:
+        before, after = map(_week_digests, (stored, seasons.attach_games(seasons.lines)))
+        differing = sorted(week for week in before | after if before.get(week) != after.get(week))
+        warehouse.features.annotate(origin=seasons.origin)
+        if not differing:
+            publish_tables(warehouse, markets)
+        elif all(week < differing[0] for week in before):
+            append_week(warehouse, seasons.facts.rows, seasons.games, differing[0], markets)
+        else:
+            refresh_history(warehouse, seasons, markets)
+
+
 def append_week(
     warehouse: Warehouse,
     facts: DataFrame,
@@ -36,24 +57,27 @@ def append_week(
     week: Week,
     markets: Sequence[Market] = MARKETS,
 ) -> None:
-    """Upsert one week of ``facts`` at the end of the stored history, and renew the medians.
+    """Upsert ``week`` at the end of the stored history, and renew the medians.
 
-    Earlier weeks are taken from the stored features, so ``facts`` need hold only this week. Only
-    the players who appear in it go through the windows.
+    All other weeks of ``facts`` that follow the stored ones come along, so none is skipped. Earlier
+    weeks are taken from the stored features, and only the players with new lines go through the
+    windows. For facts that may hold late lines, use :func:`catch_up_history`.
 
     Raises:
         OutOfOrderError: If a later week is stored; :func:`refresh_history` handles that case.
     """
     stored = _stored_features(warehouse, markets)
-    if not stored.where(week.is_over).isEmpty():
+    stored_weeks = [each for each in weeks_of(stored) if each != week]
+    if any(each > week for each in stored_weeks):
         raise OutOfOrderError(f"Weeks after {week} are stored already; refresh the history instead")
 
-    arrivals = facts.where(week.is_current)
+    is_new = stored_weeks[-1].is_over if stored_weeks else F.lit(True)
+    arrivals = facts.where(is_new)
     had_opponents = warehouse.features.notes()["names_opponents"]
     names_opponents = had_opponents or not arrivals.dropna(subset="opp").isEmpty()
     if not names_opponents:
         arrivals = games.derive_opponents(arrivals)
-    kept = stored.where(~week.is_current)
+    kept = stored.where(~is_new)
     earlier = kept.select(*_DATED_LINE)
     heavy = find_heavy_keys(union_all([earlier, arrivals]), JOIN_KEYS, LINE_KEY)
     arrivals = games.attach(arrivals, heavy).select(*_DATED_LINE)
@@ -65,9 +89,11 @@ def append_week(
     else:
         context = lookup(earlier, arrivals.select(*PLAYER).distinct(), PLAYER, "left_semi", heavy)
         with staged(context.unionByName(arrivals)) as lines:
-            added = with_player_features(lines, markets).where(week.is_current)
+            added = with_player_features(lines, markets).where(is_new)
             added = with_defense_features(added, earlier.unionByName(arrivals), markets, heavy)
-            revise_features(warehouse, kept.unionByName(added), week.season, names_opponents)
+            first_season = min([week, *weeks_of(lines.where(is_new))]).season
+            revised = kept.unionByName(added)
+            revise_features(warehouse, revised, first_season, names_opponents=names_opponents)
     publish_tables(warehouse, markets)
 
 
@@ -78,13 +104,14 @@ def refresh_history(
 
     Any kind of change is found: corrected, added and withdrawn lines, and rescheduled games.
     """
-    lines = seasons.attach_games(seasons.lines).select(*_DATED_LINE)
-    _recompute_changed(warehouse, lines, markets, seasons.facts.names_opponents, seasons.heavy)
+    warehouse.features.annotate(origin=seasons.origin)
+    with seasons.held() as seasons:
+        lines = seasons.attach_games(seasons.lines).select(*_DATED_LINE)
+        _recompute_changed(warehouse, lines, markets, seasons.facts.names_opponents, seasons.heavy)
     publish_tables(warehouse, markets, log_changes=True)
 
 
 def _stored_features(warehouse: Warehouse, markets: Sequence[Market]) -> DataFrame:
-    warehouse.features.recover()
     stored = warehouse.features.read()
     if set(stored.columns) != {*_DATED_LINE, "days_rest", *shared_means(markets)}:
         names = [market.name for market in markets]
@@ -111,7 +138,12 @@ def _recompute_changed(
             redone = with_player_features(affected, markets)
             others = having_key(stored, players, present=False, heavy=heavy).select(*redone.columns)
             revised = with_defense_features(others.unionByName(redone), lines, markets, heavy)
-            revise_features(warehouse, revised, first_season, names_opponents)
+            revise_features(warehouse, revised, first_season, names_opponents=names_opponents)
+
+
+def _week_digests(lines: DataFrame) -> dict[Week, int]:
+    digests = lines.groupBy(*PERIOD).agg(F.bit_xor(row_hash(_DATED_LINE)))
+    return {Week(season, week): digest for season, week, digest in digests.collect()}
 
 
 def _changed_players(before: DataFrame, after: DataFrame) -> DataFrame:

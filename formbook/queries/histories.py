@@ -97,6 +97,8 @@ def supplier_week_history(spark: SparkSession, data_dir: str) -> DataFrame:
     suppliers = entity_history(shipments, roles, form, {"pair_mean_alltime": "y"})
     brand_form = [RollingMean("brand_l5", "total", 5)]
     demand = counterpart_history(shipments, roles, {"total": "y"}, brand_form)
-    return lookup(suppliers, demand, ["brand", *PERIOD]).select(
+    brand_week = ["brand", *PERIOD]
+    heavy = find_heavy_keys(shipments, [brand_week], ["supplier"])
+    return lookup(suppliers, demand, brand_week, heavy=heavy).select(
         *shipments.columns, *[mean.name for mean in form], "pair_mean_alltime", "brand_l5"
     )

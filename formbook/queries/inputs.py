@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from formbook.markets import MARKETS, Market
 from formbook.models.examples import Examples
 from formbook.models.store import MarketModel, ModelStore
+from formbook.plans.history import store_features, stored_fills
 from formbook.plans.panel import Seasons, load_seasons
-from formbook.plans.training import compute_examples, train_and_save
+from formbook.plans.training import compute_examples, examples_of, train_and_save
 from formbook.seasons import season_range
 from formbook.sources.catalog import Catalog
 from formbook.sources.warehouse import Warehouse
@@ -40,8 +41,14 @@ def examples_in(
     return compute_examples(seasons_in(spark, data_dir, keep), markets, keep)
 
 
+def stored_examples(warehouse: Warehouse, keep: Sequence[str] = ()) -> list[Examples]:
+    """The training and test rows of all markets, from the stored features."""
+    return examples_of(warehouse.features.read(), stored_fills(warehouse, MARKETS), MARKETS, keep)
+
+
 def saved_models(seasons: Seasons, warehouse: Warehouse) -> list[MarketModel]:
-    """Train and save the models of all markets, and return them as they load from storage."""
+    """Store the features, train all markets on them, and return the models as they load again."""
     store = ModelStore.of(warehouse)
-    train_and_save(compute_examples(seasons), store)
+    store_features(seasons, warehouse, MARKETS)
+    train_and_save(stored_examples(warehouse), store)
     return [store.load(market) for market in MARKETS]

@@ -109,3 +109,15 @@ corrected AS (
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY issued_at DESC, correction_id DESC) = 1
         AND NOT withdrawn
 )"""
+
+BACKFILLED = f"""
+backfilled AS (
+    WITH {FACTS}, {BOX_LINES}
+    SELECT * FROM facts WHERE season NOT IN (SELECT season FROM box_lines)
+    UNION ALL BY NAME SELECT * EXCLUDE position FROM box_lines
+)"""
+
+
+def with_facts(sql: str, rows: str) -> str:
+    """The same SQL over other ``facts`` than those of the raw feeds."""
+    return sql.replace(FACTS, f"facts AS ({rows})")

@@ -32,11 +32,11 @@ def load_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_seasons(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, reloads: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reloads: int = 1
 ) -> DataFrame:
     """Store the fact table, reload the box scores' seasons into it, and total each season.
 
-    The reload is repeated, as a scheduler's retry would repeat it; the totals show no trace of it.
+    Further ``reloads``, such as a scheduler's retries, leave no trace in the totals.
     """
     catalog, warehouse = Catalog(spark, data_dir), Warehouse.at(spark, out_dir)
     facts.store_facts(warehouse, catalog.feeds(), YEARS)

@@ -12,7 +12,7 @@ from formbook.operators.joins import union_all
 from formbook.plans import games
 from formbook.plans.panel import build_panel, load_seasons
 from formbook.queries.inputs import YEARS, lines_in, seasons_in
-from formbook.queries.panels import enriched_panel, join_week_games, player_game_log
+from formbook.queries.panels import enriched_panel, player_game_log
 from formbook.schema import LINE_KEY, PERIOD, SCHEDULE_CONTEXT, STATS, TEAM_WEEK
 from formbook.sources import feeds, schedules
 from formbook.sources.catalog import Catalog
@@ -109,10 +109,10 @@ def scan_schedule_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each current line: in how many games of its league's week its team is home or away."""
-    return join_week_games(spark, data_dir).groupBy("row_id").agg(
-        F.count_if(F.col("is_home") == 1).alias("home_games"),
-        F.count_if(F.col("is_home") == 0).alias("away_games"),
-    )
+    catalog = Catalog(spark, data_dir)
+    schedule = schedules.normalize_schedule(catalog.table("game_schedule"), keep=["league_id"])
+    counted = games.count_sides(catalog.current_lines(), schedule)
+    return counted.select("row_id", "home_games", "away_games")
 
 
 def join_own_game(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,13 +138,13 @@ def elapsed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole days from each current line's game to its arrival."""
     scheduled = games.load_games(spark, [Catalog(spark, data_dir).table("game_schedule")])
     lag = dates.elapsed_days(F.col("game_date"), F.col("loaded_at")).alias("lag_days")
-    dated = scheduled.attach(lines_in(spark, data_dir))
+    dated = scheduled.attach_salted(lines_in(spark, data_dir))
     return dated.select("row_id", "game_date", "loaded_at", lag)
 
 
 def format_utc_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's latest arrival, written like a model's build time so that the two compare."""
-    latest = F.date_format(F.max("loaded_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("loaded_at_utc")
+    latest = dates.utc_text(F.max("loaded_at")).alias("loaded_at_utc")
     return lines_in(spark, data_dir).groupBy("league_id").agg(latest)
 
 

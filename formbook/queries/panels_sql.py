@@ -22,7 +22,7 @@ def rest_after(gap: str) -> str:
 
 
 # Needs ``facts`` and ``games``.
-_PANEL_OF_FACTS = f"""
+PANEL_OF_FACTS = f"""
 dated AS (
     SELECT facts.* REPLACE (CASE WHEN count(opp) OVER () = 0 THEN rival ELSE opp END AS opp),
         is_home, game_date
@@ -37,14 +37,14 @@ dated AS (
     UNION ALL BY NAME SELECT *, 7 AS days_rest FROM dated WHERE player IS NULL
 )"""
 
-PANEL = f"{FACTS}, {SCHEDULE}, {GAMES}, {_PANEL_OF_FACTS}"
+PANEL = f"{FACTS}, {SCHEDULE}, {GAMES}, {PANEL_OF_FACTS}"
 
 ENRICHED_PANEL_SQL = f"""
 WITH {PANEL} SELECT {LINE_NAMES}, is_home, days_rest, {STAT_NAMES} FROM panel
 """
 
 DERIVED_OPPONENT_PANEL_SQL = f"""
-WITH {BOX_LINES}, facts AS (FROM box_lines), {CURRENT_SCHEDULE}, {GAMES}, {_PANEL_OF_FACTS}
+WITH {BOX_LINES}, facts AS (FROM box_lines), {CURRENT_SCHEDULE}, {GAMES}, {PANEL_OF_FACTS}
 SELECT row_id, player, team, opp, season, week, position, is_home, days_rest, {STAT_NAMES}
 FROM panel
 """

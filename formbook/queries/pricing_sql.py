@@ -4,7 +4,7 @@ from formbook.markets import MARKETS, Market
 from formbook.queries.inputs_sql import NEWEST_FIRST, each, finite
 from formbook.queries.panels_sql import days_between, rest_after
 from formbook.queries.tables_sql import FEATURES
-from formbook.queries.training_sql import MODELS, MU
+from formbook.queries.training_sql import MODELS, MU, group_models
 
 
 def market_stat(suffix: str = "") -> str:
@@ -74,14 +74,33 @@ forecasts AS (
     JOIN models USING (market)
 )"""
 
-# The normal density integrated term by term; beyond 3.5 deviations the clamp decides anyway.
-PRICED = f"""{MODELS}, {POSTED}, {_FORECASTS},
-priced AS (
+
+def _with_chance(forecasts: str) -> str:
+    """The normal density integrated term by term; beyond 3.5 deviations the clamp decides."""
+    return f"""
     SELECT *, CASE WHEN line_value IS NOT NULL THEN least(0.999, greatest(0.001,
         0.5 + list_sum(list_transform(range(60), lambda k:
             z * (-z * z / 2) ** k / gamma(k + 1) / (2 * k + 1))) / sqrt(2 * pi()))) END AS p_over
-    FROM (SELECT *, least(3.5, greatest(-3.5, (mu - line_value) / sigma)) AS z FROM forecasts)
-)"""
+    FROM (SELECT *, least(3.5, greatest(-3.5, (mu - line_value) / sigma)) AS z FROM {forecasts})"""
+
+
+PRICED = f"{MODELS}, {POSTED}, {_FORECASTS}, priced AS ({_with_chance('forecasts')})"
+
+LEAGUE_PRICES_SQL = f"""
+WITH {MODELS}, {POSTED}, {_FORECASTS}, leagues AS (
+    SELECT season, team, min(league_id) AS league_id
+    FROM (SELECT *, unnest([home_team, away_team]) AS team FROM game_schedule)
+    GROUP BY ALL HAVING count(DISTINCT league_id) = 1
+), chosen AS (
+    SELECT line_id, market, player, league_id,
+        CASE WHEN own.sigma IS NULL THEN 'pooled' ELSE 'league' END AS model_scope, line_value,
+        coalesce({MU}, mu) AS mu, coalesce(own.sigma, forecasts.sigma) AS sigma
+    FROM forecasts LEFT JOIN leagues USING (season, team)
+    LEFT JOIN (FROM ({group_models("league_id")}) WHERE sigma IS NOT NULL) AS own
+        USING (market, league_id)
+)
+SELECT * EXCLUDE z FROM ({_with_chance("chosen")})
+"""
 
 LINE_FEATURES_SQL = f"""
 WITH {FEATURES}, {POSTED}, {_DESCRIBED}

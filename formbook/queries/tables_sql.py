@@ -12,8 +12,9 @@ from formbook.markets import (
     Market,
 )
 from formbook.queries.histories_sql import ALLOWED_SUMS, H2H_MEANS, prior_means
-from formbook.queries.inputs_sql import CORRECTED, IN_ORDER, LINE_NAMES, each
+from formbook.queries.inputs_sql import BACKFILLED, CORRECTED, IN_ORDER, LINE_NAMES, each, with_facts
 from formbook.queries.panels_sql import PANEL
+from formbook.queries.tables import BY_PERSON_COLUMNS
 from formbook.schema import STATS
 
 
@@ -59,7 +60,7 @@ RUSH_YARDS_TABLE_SQL = _stored_table(RUSH_YARDS)
 PASS_YARDS_TABLE_SQL = _stored_table(PASS_YARDS)
 
 
-def _season_summary(market: Market) -> str:
+def season_summary(market: Market) -> str:
     return f"""
     SELECT season, count(*) AS row_count, count(DISTINCT player) AS players,
         count(*) - count(is_home) AS home_unknown, avg(days_rest) AS days_rest_mean,
@@ -68,7 +69,7 @@ def _season_summary(market: Market) -> str:
     FROM ({table_of(market)}) GROUP BY season"""
 
 
-TABLE_SUMMARY_SQL = f"WITH {FEATURES} {per_market(_season_summary)}"
+TABLE_SUMMARY_SQL = f"WITH {FEATURES} {per_market(season_summary)}"
 
 
 def _fill_values(market: Market) -> str:
@@ -113,3 +114,33 @@ FROM (
         OR {each("abs(stale.{0} - fresh.{0}) > 1e-9", _NUMBERS, " OR ")}
 )
 """
+
+
+def _under_common_names(market: Market) -> str:
+    names = each(f"{market.stat}_l{{0}} AS stat_l{{0}}", (3, 5, 8))
+    allowed = each(f"{market.stat}_allowed_l{{0}} AS allowed_l{{0}}", (3, 5, 8))
+    return f"SELECT '{market.name}' AS market, * RENAME ({names}, {allowed}) FROM ({table_of(market)})"
+
+
+# The usual tables, with the person's id standing in for the name.
+_TABLES_OF_PERSONS = with_facts(
+    f"WITH {FEATURES} {' UNION ALL BY NAME '.join(map(_under_common_names, MARKETS))}",
+    "SELECT * REPLACE (player_id AS player) FROM identified WHERE season BETWEEN 2015 AND 2025",
+)
+
+TABLES_BY_PERSON_SQL = f"""
+WITH {BACKFILLED}, persons AS (
+    SELECT feed, row_id, min(player_id) AS person
+    FROM (
+        SELECT 'archive' AS feed, * FROM archive_player_ids
+        UNION ALL SELECT 'box', * FROM box_player_ids
+    )
+    GROUP BY ALL HAVING count(DISTINCT player_id) = 1
+), identified AS MATERIALIZED (
+    SELECT * REPLACE (coalesce(player_id, person) AS player_id)
+    FROM backfilled LEFT JOIN persons USING (feed, row_id)
+)
+SELECT {", ".join(BY_PERSON_COLUMNS)}
+FROM (SELECT * EXCLUDE player FROM ({_TABLES_OF_PERSONS}))
+JOIN (SELECT feed, row_id, player, player_id FROM identified) USING (feed, row_id)
+"""

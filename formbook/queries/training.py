@@ -16,9 +16,6 @@ from formbook.schema import LINE_KEY, PERIOD
 from formbook.sources.catalog import Catalog
 from formbook.sources.warehouse import Warehouse
 
-# With two of the tables written, and between a model and its metadata.
-REHEARSED_STOPS = (rebuild.Step("table", RECEPTION_YARDS), rebuild.Step("weights", RECEPTION_YARDS))
-
 
 def train_all_markets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build all training tables, then train and save a ridge model on each, and describe them."""
@@ -42,7 +39,7 @@ def rebuild_and_retrain(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    stops: Sequence[rebuild.Step] = REHEARSED_STOPS,
+    stops: Sequence[rebuild.Step] = (),
 ) -> DataFrame:
     """Build all tables and models as one job, and describe what is then stored.
 

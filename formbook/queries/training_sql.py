@@ -102,7 +102,7 @@ FROM models JOIN refits USING (model)
 """
 
 
-def _group_models(group: str) -> str:
+def group_models(group: str) -> str:
     key = f"struct_pack(market, {group})"
     training = f"SELECT {key} AS model, 2 AS alpha, x, y FROM examples WHERE NOT is_test"
     return f"""
@@ -117,11 +117,11 @@ def _group_models(group: str) -> str:
 
 
 POSITION_MODELS_SQL = f"""
-WITH {MODELS} SELECT * EXCLUDE (intercept, weights) FROM ({_group_models("position")})
+WITH {MODELS} SELECT * EXCLUDE (intercept, weights) FROM ({group_models("position")})
 """
 
 LEAGUE_MODELS_SQL = f"""
 WITH {MODELS}
 SELECT market, league_id, n_train, n_test, intercept, weights[1] AS home_weight, rmse, sigma
-FROM ({_group_models("league_id")})
+FROM ({group_models("league_id")})
 """

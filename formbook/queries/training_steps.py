@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.markets import AUXILIARY_WIDTH, HEAD_TO_HEAD, RECEPTIONS, Market
+from formbook.markets import AUXILIARY_WIDTH, HEAD_TO_HEAD, MARKETS, RECEPTIONS, Market
 from formbook.models.store import ModelStore
 from formbook.operators import splits
 from formbook.operators.encounters import entity_history
@@ -25,7 +25,7 @@ from formbook.sources.warehouse import Warehouse
 
 def derive_label(spark: SparkSession, data_dir: str, market: Market = RECEPTIONS) -> DataFrame:
     """The value that the market's model should predict for each line."""
-    return seasons_in(spark, data_dir).lines.select(*LINE_KEY, F.col(market.stat).alias(LABEL))
+    return features.with_label(seasons_in(spark, data_dir).lines, market).select(*LINE_KEY, LABEL)
 
 
 def rolling_aux_mean(spark: SparkSession, data_dir: str, market: Market = RECEPTIONS) -> DataFrame:
@@ -117,9 +117,10 @@ def split_recent_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The split that the trainer picks: by season, or at random if that leaves too few to test."""
+    """The split that the trainer picks, beside the random one it falls back on without seasons."""
     lines = seasons_in(spark, data_dir).lines
-    return _split(lines, splits.choose_holdout(lines, LINE_KEY))
+    fallback = splits.split_name(splits.choose_holdout(lines.drop("season"), LINE_KEY))
+    return _split(lines, splits.choose_holdout(lines, LINE_KEY), fallback.alias("fallback_split"))
 
 
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,16 +160,23 @@ def save_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def write_model_metadata(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Save all models, and list what their metadata files say, apart from the build time."""
+    """Save all models, and list what their metadata files say."""
     store = ModelStore.of(Warehouse.at(spark, out_dir))
     training.train_and_save(examples_in(spark, data_dir), store)
-    return training.describe_models(store).select("market", "features", "sigma", "model", "target")
+    fields = ("features", "sigma", "built_at_utc", "model", "target")
+    rows = [(market.name, *map(store.metadata(market).get, fields)) for market in MARKETS]
+    schema = (
+        "market string, features array<string>, sigma double, built_at_utc string, model string, "
+        "target string"
+    )
+    return small_frame(spark, rows, schema)
 
 
 def _unstored_table(spark: SparkSession, data_dir: str, market: Market) -> DataFrame:
-    shared = stage(features.history_features(seasons_in(spark, data_dir), [market]))
+    with seasons_in(spark, data_dir).held() as seasons:
+        shared = stage(features.history_features(seasons, [market]))
     return features.training_table(shared, market, features.median_fills(shared, [market]))
 
 
-def _split(lines: DataFrame, is_test: Column) -> DataFrame:
-    return lines.select(*LINE_KEY, "season", splits.split_name(is_test))
+def _split(lines: DataFrame, is_test: Column, *more: Column) -> DataFrame:
+    return lines.select(*LINE_KEY, "season", splits.split_name(is_test), *more)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formbook.errors import MissingInputError
+from formbook.functions.columns import only_value
 from formbook.sources import files
 from formbook.sources.feeds import ARCHIVE, BOX, CURRENT, Feed, clean_lines
+from formbook.sources.schedules import SCHEDULE_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +23,8 @@ _FEED_TABLES = {
     BOX: ("box_scores", "season"),
 }
 _HISTORY_FEEDS = (CURRENT, ARCHIVE)
-_SCHEDULE_TABLES = ("game_schedule", "schedule_archive")
+# The tables that say which person is behind a row of the feeds without a player_id.
+_ID_TABLES = {ARCHIVE: "archive_player_ids", BOX: "box_player_ids"}
 
 
 @dataclass(frozen=True)
@@ -48,18 +52,30 @@ class Catalog:
 
     def feeds(self) -> list[Feed]:
         """The feeds that history is built from, as far as the folder has them."""
-        return [self.feed(name) for name in _HISTORY_FEEDS if self._has(_FEED_TABLES[name][0])]
+        return [self.feed(name) for name in _HISTORY_FEEDS if self.has_feed(name)]
+
+    def with_player_ids(self, feed: Feed) -> Feed:
+        """The feed with a ``player_id``, which is null for a row that has none or several."""
+        if feed.name not in _ID_TABLES:
+            return feed
+        person = only_value(F.col("player_id")).alias("player_id")
+        persons = self.table(_ID_TABLES[feed.name]).groupBy("row_id").agg(person)
+        return replace(feed, rows=feed.rows.join(persons, "row_id", "left"))
 
     def schedules(self) -> list[DataFrame]:
         """The schedule tables, as far as the folder has them."""
-        return [self.table(name) for name in _SCHEDULE_TABLES if self._has(name)]
+        return [self.table(name) for name in SCHEDULE_TABLES if self.has(name)]
 
     def digest(self) -> str:
         """Text that changes whenever a file behind :meth:`feeds` or :meth:`schedules` does."""
-        tables = [*(_FEED_TABLES[name][0] for name in _HISTORY_FEEDS), *_SCHEDULE_TABLES]
-        return files.listing_digest(self.spark, [self.path(t) for t in tables if self._has(t)])
+        tables = [*(_FEED_TABLES[name][0] for name in _HISTORY_FEEDS), *SCHEDULE_TABLES]
+        return files.listing_digest(self.spark, [self.path(t) for t in tables if self.has(t)])
+
+    def has_feed(self, name: str) -> bool:
+        return self.has(_FEED_TABLES[name][0])
 
-    def _has(self, table: str) -> bool:
+    def has(self, table: str) -> bool:
+        """Whether an optional table is there; its absence is logged."""
         found = files.exists(self.spark, self.path(table))
         if not found:
             log.warning("Going on without %s, which does not exist", self.path(table))

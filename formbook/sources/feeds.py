@@ -70,6 +70,8 @@ class Facts:
 
     rows: DataFrame
     deliveries: tuple[Delivery, ...]
+    # Whether the rows are read as they are from a table, instead of being cleaned in every pass.
+    is_stored: bool = False
 
     @property
     def accepted(self) -> list[Delivery]:

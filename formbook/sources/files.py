@@ -24,16 +24,23 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def first_data_file(spark: SparkSession, folder: str) -> str | None:
-    """The name of some non-empty, non-hidden file in the folder; None if there is none."""
+    """The relative path of some non-empty, non-hidden file at any depth; None if there is none."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return None
-    listing = system.listStatusIterator(location)
+    listing, subfolders = system.listStatusIterator(location), []
     while listing.hasNext():
         status = listing.next()
         name = status.getPath().getName()
-        if status.isFile() and status.getLen() > 0 and not name.startswith(("_", ".")):
+        if name.startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            subfolders.append(name)
+        elif status.getLen() > 0:
             return name
+    for name in sorted(subfolders, key=lambda name: "=" in name):
+        if inner := first_data_file(spark, f"{folder}/{name}"):
+            return f"{name}/{inner}"
     return None
 
 

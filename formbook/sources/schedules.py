@@ -17,6 +17,7 @@ from formbook.sources.literals import small_frame
 
 log = logging.getLogger(__name__)
 
+SCHEDULE_TABLES = ("game_schedule", "schedule_archive")
 # The columns that may hold a game's date, in order of preference.
 DATE_COLUMNS = ("gameday", "game_date", "start_time", "game_time", "game_date_time")
 GAME_COLUMNS = (*PERIOD, "home", "away", "game_date")

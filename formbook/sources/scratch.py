@@ -28,14 +28,6 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-@contextmanager
-def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder under ``parent``, and remove it if the ``with`` block succeeds."""
-    folder = _new_folder(spark, parent)
-    yield folder
-    _remove_own(spark, folder)
-
-
 def stage(frame: DataFrame) -> DataFrame:
     """Compute the frame once and keep it for the rest of the application."""
     return _write_and_read(frame, scratch_folder(frame.sparkSession))

@@ -1,27 +1,49 @@
-"""Parquet folders that a job can rewrite, in whole or by partition, and safely run again.
+"""Parquet tables that a job can rewrite or add to, in whole or by partition, in one atomic step.
 
-The files are plain Parquet that any reader can open. A small record beside them, written last,
-marks the table as finished. A table takes one writer at a time.
+A partition consists of layers, each a plain Parquet folder in one of the table's numbered slots.
+A write puts its rows, once, into slots that their partitions do not use, and then replaces the
+small record that lists the layers in use. Until then the earlier table is whole, so a stopped
+write changes nothing, and new rows may be computed from the old ones. A slot that falls out of use
+is overwritten by a later write. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from itertools import count
+from typing import Any, NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formbook.errors import MissingOutputError
 from formbook.sources import files
-from formbook.sources.scratch import work_folder
+
+# This many layers of one tier are merged into one of the next. So after n appends a row has been
+# rewritten, and a partition has layers, only in proportion to log n.
+LAYERS_PER_TIER = 4
+_SLOT = "slot"
+
+
+class _Layer(NamedTuple):
+    slot: int
+    # None for a layer that replaced its partition, which compaction leaves alone.
+    tier: int | None
+
+
+type _Layers = Mapping[str, Sequence[_Layer]]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. Its partition columns hold whole numbers and are never null."""
+    """A table at ``path``. Its partition columns hold whole numbers and are never null.
+
+    Every write returns its number of rows, and replaces the table's notes by its own.
+    """
 
     spark: SparkSession
     path: str
@@ -30,102 +52,147 @@ class Table:
     @property
     def partition(self) -> Column:
         """The name of a row's partition, such as ``season=2024/week=3``."""
-        pattern = "/".join(f"{name}=%s" for name in self.partition_by)
-        return F.format_string(pattern, *self.partition_by)
+        parts = [
+            F.coalesce(F.concat(F.lit(f"{name}="), name), F.raise_error(f"A row has no {name}"))
+            for name in self.partition_by
+        ]
+        return F.concat_ws("/", *parts)
+
+    def partitions_at(self, places: Iterable[Sequence[int]]) -> set[str]:
+        """The names of the partitions with the given values."""
+        pattern = "/".join(f"{name}={{}}" for name in self.partition_by)
+        return {pattern.format(*values) for values in places}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions in which the rows belong."""
-        found = rows.select(*self.partition_by).distinct().select(self.partition)
-        return {name for (name,) in found.collect()}
+        return self.partitions_at(rows.select(*self.partition_by).distinct().collect())
+
+    def partition_values(self) -> list[tuple[int, ...]]:
+        """The values of the partitions that have rows, in order."""
+        paths = (name.split("/") for name in self._layers() if name)
+        return sorted(tuple(int(part.partition("=")[2]) for part in path) for path in paths)
 
     def exists(self) -> bool:
         return self._record() is not None
 
+    def version(self) -> str | None:
+        """Text that changes with every write; None if there has been none."""
+        return (self._record() or {}).get("version")
+
     def notes(self) -> dict[str, Any]:
-        """What the last write recorded about the table; empty if it was not finished."""
-        record = self._record()
-        return {} if record is None or "pending" in record else record["notes"]
+        """What the last write recorded about the table."""
+        return (self._record() or {}).get("notes", {})
 
     def annotate(self, **notes: Any) -> None:
-        record = self._finished_record()
+        record = self._required_record()
         files.write_json(self.spark, self._record_path, record | {"notes": record["notes"] | notes})
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the whole table, or of the named partitions."""
-        schema = StructType.fromJson(self._finished_record()["schema"])
-        rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
-        return rows if partitions is None else rows.where(self.partition.isin(sorted(partitions)))
-
-    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
-        """Replace the whole table by rows that do not come from it."""
-        self._writer(rows, "static").parquet(self.path)
-        self._write_record(rows.schema, notes)
-
-    def overwrite_partition(self, rows: DataFrame, values: Sequence[int], **notes: Any) -> None:
-        """Replace the one partition with the given values by the rows, even if there are none."""
-        pairs = zip(self.partition_by, values, strict=True)
-        self._write_folder(rows, "/".join(f"{name}={value}" for name, value in pairs))
-        self._write_record(rows.schema, notes)
-
-    def overwrite_partitions(
-        self, rows: DataFrame, partitions: Collection[str] = (), **notes: Any
-    ) -> None:
-        """Replace the partitions in which the rows belong, and empty any other ``partitions``.
+        """The rows of the whole table or of the named partitions, as they are now.
 
-        A stop can leave those partitions incomplete until the job is run again, so the rows must
-        not come from this table. For rows that do, see :meth:`revise_partitions`.
+        The frame stays readable during and after the next write, but not the one after that.
         """
-        self._writer(rows, "dynamic").parquet(self.path)
-        emptied = set(partitions) - self.partitions_of(rows) if partitions else ()
-        for name in emptied:
-            self._write_folder(rows.limit(0), name)
-        self._write_record(rows.schema, notes)
-
-    def revise_partitions(
-        self, rows: DataFrame, partitions: Collection[str] = (), **notes: Any
-    ) -> None:
-        """Like :meth:`overwrite_partitions`, for rows that are computed from this table.
+        layers = self._layers()
+        wanted = layers.keys() if partitions is None else layers.keys() & set(partitions)
+        return self._read({name: layers[name] for name in wanted})
 
-        They are first written aside, so a stop leaves either the old table untouched or a whole
-        copy of the change, which :meth:`recover` applies.
-        """
-        with work_folder(self.spark, f"{self.path}/_incoming") as folder:
-            aside = f"{folder}/rows"
-            rows.write.parquet(aside)
-            pending = {"rows": aside.removeprefix(self.path), "partitions": sorted(partitions)}
-            self._write_record(rows.schema, notes, pending=pending)
-            self.recover()
-
-    def recover(self) -> None:
-        """Finish a revision that was stopped, if any. Jobs that revise a table start with this."""
-        record = self._record()
-        if record and "pending" in record:
-            pending, schema = record["pending"], StructType.fromJson(record["schema"])
-            rows = self.spark.read.schema(schema).parquet(self.path + pending["rows"])
-            self.overwrite_partitions(rows, pending["partitions"], **record["notes"])
+    def overwrite(self, rows: DataFrame, **notes: Any) -> int:
+        """Replace the whole table."""
+        return self._write(rows, notes, kept={})
 
-    def _writer(self, rows: DataFrame, scope: str) -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        return writer.partitionBy(*self.partition_by)
+    def overwrite_partitions(
+        self, rows: DataFrame, partitions: Collection[str] = (), **notes: Any
+    ) -> int:
+        """Replace the partitions in which the rows belong, and empty any other ``partitions``."""
+        kept = {name: own for name, own in self._layers().items() if name not in partitions}
+        return self._write(rows, notes, kept)
+
+    def append(self, rows: DataFrame, **notes: Any) -> int:
+        """Add the rows as a new layer of their partitions, without touching any stored file."""
+        return self._write(rows, notes, self._layers(), tier=0)
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Join appended layers wherever a tier is full. ``merge`` may also reduce their rows."""
+        while due := _lowest_full_tier(layers := self._layers()):
+            rows = self._read(due)
+            kept = {name: set(own) - set(due.get(name, ())) for name, own in layers.items()}
+            tier = next(iter(due.values()))[0].tier + 1
+            self._write(merge(rows) if merge else rows, self.notes(), kept, tier)
+
+    def _read(self, layers: _Layers) -> DataFrame:
+        schema = StructType.fromJson(self._required_record()["schema"])
+        folders = sorted(
+            f"{self._data}/{_SLOT}={layer.slot}/{name}" for name in layers for layer in layers[name]
+        )
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*folders).select(*schema.names)
+
+    def _write(
+        self, rows: DataFrame, notes: dict[str, Any], kept: _Layers, tier: int | None = None
+    ) -> int:
+        """Write the rows aside, then commit them: beside the ``kept`` layers if given a tier."""
+        free = {name: _free_slot(own) for name, own in self._layers().items()}
+        usual = max(free.values(), key=list(free.values()).count, default=0)
+        slot = F.lit(usual)
+        for other in set(free.values()) - {usual}:
+            names = [name for name in free if free[name] == other]
+            slot = F.when(self.partition.isin(names), other).otherwise(slot)
+
+        written = Observation()
+        observed = rows.observe(
+            written, F.count("*").alias("rows"), F.collect_set(self.partition).alias("partitions")
+        )
+        writer = observed.withColumn(_SLOT, slot).write.partitionBy(_SLOT, *self.partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._data)
+
+        layers = {name: list(own) for name, own in kept.items() if own}
+        for name in written.get["partitions"]:
+            beside = [] if tier is None else layers.get(name, [])
+            layers[name] = [*beside, _Layer(free.get(name, usual), tier)]
+        record = {"version": uuid4().hex, "notes": notes, "schema": rows.schema.jsonValue()}
+        files.write_json(self.spark, self._record_path, record | {"layers": layers})
+        return written.get["rows"]
 
-    def _write_folder(self, rows: DataFrame, partition: str) -> None:
-        rows.drop(*self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{partition}")
+    @property
+    def _data(self) -> str:
+        """Hidden, so that a reader who ignores the record cannot mix two versions."""
+        return f"{self.path}/_data"
 
     @property
     def _record_path(self) -> str:
         return f"{self.path}/_table.json"
 
     def _record(self) -> dict[str, Any] | None:
-        return files.read_json(self.spark, self._record_path)
+        record = files.read_json(self.spark, self._record_path)
+        return record if record and "layers" in record else None
 
-    def _finished_record(self) -> dict[str, Any]:
+    def _required_record(self) -> dict[str, Any]:
         record = self._record()
-        if record is None or "pending" in record:
+        if record is None:
             raise MissingOutputError(
                 f"The table {self.path} is missing or half-written; run the job that writes it"
             )
         return record
 
-    def _write_record(self, schema: StructType, notes: dict[str, Any], **more: Any) -> None:
-        record = {"notes": notes, "schema": schema.jsonValue(), **more}
-        files.write_json(self.spark, self._record_path, record)
+    def _layers(self) -> dict[str, list[_Layer]]:
+        listed = (self._record() or {}).get("layers", {})
+        return {name: [_Layer(*layer) for layer in own] for name, own in listed.items()}
+
+
+def _free_slot(layers: Sequence[_Layer]) -> int:
+    used = {layer.slot for layer in layers}
+    return next(slot for slot in count() if slot not in used)
+
+
+def _lowest_full_tier(layers: _Layers) -> _Layers:
+    """Per partition in which that tier is full, its layers of the tier."""
+    full = defaultdict(dict)
+    for name, own in layers.items():
+        for tier in {layer.tier for layer in own} - {None}:
+            peers = [layer for layer in own if layer.tier == tier]
+            if len(peers) >= LAYERS_PER_TIER:
+                full[tier][name] = peers
+    return full[min(full)] if full else {}

@@ -40,6 +40,11 @@ class Warehouse:
         """The validated stat lines of all feeds."""
         return self.table("weekly_facts", "season")
 
+    @property
+    def schedules(self) -> Table:
+        """The games of all delivered schedules, in one layout."""
+        return self.table("schedules", "season")
+
     @property
     def features(self) -> Table:
         """The history features of all markets, before gaps are filled."""

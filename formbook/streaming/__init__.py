@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Stat lines can be a year late and must still count, so no watermark could ever release a state
-store. The jobs therefore keep their state in their partitioned output tables, where a batch reads
-and rewrites only the partitions it touches. Each job returns a configured writer: add a trigger
-and start it, or pass it to ``sinks.drain``. Started again, it resumes from its checkpoint.
+store. The jobs therefore keep their state in their output tables. A batch adds a layer with its own
+news, layers are compacted now and then, and readers merge the few that there are. Each job returns
+a configured writer: add a trigger and start it, or pass it to ``sinks.drain``. Started again, it
+resumes from its checkpoint.
 """

@@ -6,8 +6,6 @@ of those can never enter a mean, so that is all the state there is.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,22 +24,20 @@ _MEANS = sorted(form_means(MARKETS), key=lambda mean: mean.column not in MARKET_
 _KEPT_LINES = max(mean.reach for mean in _MEANS)
 
 
-def track_form(arrivals: DataFrame, warehouse: Warehouse, buckets: int = 8) -> DataStreamWriter:
-    """Upsert the form of the players in each batch.
-
-    Players are hashed into ``buckets`` partitions, and only those with news are rewritten. The
-    number must stay the same for the life of the table.
-    """
+def track_form(arrivals: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Upsert the form of the players in each batch; nobody else's is read or written."""
     lines = clean_lines(arrivals).dropna(subset="player")
-    return fold_into(lines, _form_table(warehouse), partial(_summarise, buckets=buckets), _merge)
+    return fold_into(lines, _form_table(warehouse), _summarise, _merge)
 
 
 def read_form(warehouse: Warehouse) -> DataFrame:
     """Per player: the games so far, the last one's week and team, and the means up to it."""
-    return _form_table(warehouse).read().drop("recent", "bucket")
+    last = {f"last_{name}": F.col("recent")[0][name] for name in TEAM_WEEK}
+    means = {mean.name: _mean_of_recent(mean) for mean in _MEANS}
+    return _merge(_form_table(warehouse).read()).withColumns(last | means).drop("recent")
 
 
-def _summarise(lines: DataFrame, buckets: int) -> DataFrame:
+def _summarise(lines: DataFrame) -> DataFrame:
     # Both the count and the choice of the last lines start before the shuffle, so a name with a
     # large share of the batch does not end up in one task.
     counts = lines.groupBy("player").agg(F.count("*").alias("games"))
@@ -53,17 +49,14 @@ def _summarise(lines: DataFrame, buckets: int) -> DataFrame:
         .groupBy("player")
         .agg(F.collect_list(line).alias("recent"))
     )
-    bucket = F.pmod(F.xxhash64("player"), F.lit(buckets))
-    return counts.join(recent, "player").withColumn("bucket", bucket)
+    return counts.join(recent, "player")
 
 
 def _merge(rows: DataFrame) -> DataFrame:
     newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
-    merged = rows.groupBy("player", "bucket").agg(
+    return rows.groupBy("player").agg(
         F.sum("games").alias("games"), F.slice(newest_first, 1, _KEPT_LINES).alias("recent")
     )
-    last = {f"last_{name}": F.col("recent")[0][name] for name in TEAM_WEEK}
-    return merged.withColumns(last | {mean.name: _mean_of_recent(mean) for mean in _MEANS})
 
 
 def _mean_of_recent(mean: RollingMean) -> Column:
@@ -72,4 +65,4 @@ def _mean_of_recent(mean: RollingMean) -> Column:
 
 
 def _form_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("player_form", "bucket")
+    return warehouse.table("player_form")

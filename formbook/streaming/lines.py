@@ -1,7 +1,7 @@
 """Jobs on the stream of bookmakers' lines: a live price board, and settlement against results.
 
-Both first write each batch to its own partitions of a journal, which a replay merely overwrites.
-They then derive their output from the journal's rows for the weeks that the batch is about.
+Both remember what they have seen in a journal that is divided by week and compacted, so a batch
+opens only a few layers of the weeks that it is about.
 """
 
 from __future__ import annotations
@@ -14,17 +14,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from formbook.markets import MARKET_STATS, MARKETS
 from formbook.models.store import MarketModel
-from formbook.operators.joins import lookup, union_all
-from formbook.operators.salting import HeavyKeys, find_heavy_keys
+from formbook.operators.joins import lookup, match_pairs, union_all
+from formbook.operators.salting import find_heavy_keys, light_keys
 from formbook.plans.pricing import SETTLEMENT_KEY, by_market, usable_lines, with_price
 from formbook.plans.snapshots import Snapshots
 from formbook.schema import PERIOD
-from formbook.seasons import in_weeks, weeks_of
+from formbook.seasons import Week, in_weeks, weeks_of
 from formbook.sources.feeds import clean_lines
 from formbook.sources.scratch import staged
 from formbook.sources.tables import Table
 from formbook.sources.warehouse import Warehouse
-from formbook.streaming.sinks import for_each_batch
+from formbook.streaming.sinks import add_batch, for_each_batch, has_batch
 
 SETTLE_WITHIN_DAYS = 14
 
@@ -50,27 +50,23 @@ def track_board(
         return stored[min(stored)].since(season)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch.distinct()) as posted:
-            weeks = weeks_of(posted)
+        if has_batch(journal, batch_id):
+            return
+        with staged(batch.distinct()) as delivered:
+            weeks = weeks_of(delivered)
+            posted = _unseen_lines(delivered, _recall(journal, weeks, delivered))
             # An empty batch looks nothing up, but still leaves a board that can be read.
             needed = snapshots_since(weeks[0].season) if weeks else snapshots
             priced = with_price(needed.describe(posted.where(in_weeks(weeks)), ["line_id"]), models)
-            _record(journal, priced.select(*_BOARD_KEY, "posted_at", *_QUOTE), batch_id)
-
-        latest = F.max_by(F.struct(*_QUOTE), F.struct("posted_at", "line_id"))
-        quotes = (
-            journal.read()
-            .where(in_weeks(weeks))
-            .groupBy(*_BOARD_KEY)
-            .agg(F.count_distinct("line_id").alias("postings"), latest.alias("latest"))
-        )
-        board.overwrite_partitions(quotes.select(*_BOARD_KEY, "postings", "latest.*"))
+            quotes = _latest_quotes(priced.withColumn("postings", F.lit(1)))
+            add_batch(board, quotes, batch_id, _latest_quotes)
+            add_batch(journal, posted.select("line_id", *PERIOD), batch_id)
 
     return for_each_batch(lines, board, apply)
 
 
 def read_board(warehouse: Warehouse) -> DataFrame:
-    return _board_table(warehouse).read()
+    return _latest_quotes(_board_table(warehouse).read()).drop("posted_at")
 
 
 def settle_lines(posted: DataFrame, results: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -88,59 +84,76 @@ def settle_lines(posted: DataFrame, results: DataFrame, warehouse: Warehouse) ->
     ).dropna(subset=list(SETTLEMENT_KEY))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _record(journal, batch, batch_id)
-        seen, is_new = journal.read(), F.col("batch") == batch_id
-        keys = seen.where(is_new).select(*SETTLEMENT_KEY)
-        same_weeks = seen.where(in_weeks(weeks_of(keys)))
-        heavy = find_heavy_keys(same_weeks.dropna(subset="row_id"), [SETTLEMENT_KEY], ["row_id"])
-        concerned = lookup(same_weeks, keys.distinct(), SETTLEMENT_KEY, "left_semi", heavy)
-        _record(settlements, _pairs(concerned, heavy).where(is_new), batch_id)
+        if has_batch(journal, batch_id):
+            return
+        with staged(batch) as news:
+            earlier = _recall(journal, weeks_of(news), news)
+            fresh_lines = _unseen_lines(_wagers(news).distinct(), earlier)
+            fresh = union_all([fresh_lines, _results(news)])
+            add_batch(settlements, _settlements(fresh, earlier), batch_id)
+            add_batch(journal, fresh.hint("rebalance", *PERIOD), batch_id)
 
     return for_each_batch(events, settlements, apply)
 
 
 def read_settlements(warehouse: Warehouse) -> DataFrame:
-    return _settlement_table(warehouse).read().drop("batch")
+    return _settlement_table(warehouse).read()
+
+
+def _latest_quotes(rows: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("posted_at", *_QUOTE), F.struct("posted_at", "line_id"))
+    merged = rows.groupBy(*_BOARD_KEY).agg(F.sum("postings").alias("postings"), latest.alias("last"))
+    return merged.select(*_BOARD_KEY, "postings", "last.*")
 
 
-def _pairs(events: DataFrame, heavy: HeavyKeys) -> DataFrame:
-    """The settlements among journal rows, each with the ``batch`` that completed it."""
-    wagers = (
-        events.dropna(subset="line_id")
-        .groupBy(*SETTLEMENT_KEY, *_WAGER)
-        .agg(F.min("batch").alias("first_delivered"))
+def _settlements(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The settlements that the fresh events complete, among themselves or with earlier ones."""
+    events = union_all([fresh, earlier])
+    popular = find_heavy_keys(_wagers(events), [SETTLEMENT_KEY], ["line_id"])
+    resent = find_heavy_keys(_results(events), [SETTLEMENT_KEY], ["row_id"])
+    pairs = union_all(
+        match_pairs(_wagers(posted), _results(played), SETTLEMENT_KEY, popular, resent)
+        for posted, played in ((fresh, events), (earlier, fresh))
     )
-    results = events.dropna(subset="row_id").select(*SETTLEMENT_KEY, *_RESULT, "batch")
     deadline = F.col("posted_at") + F.make_dt_interval(F.lit(SETTLE_WITHIN_DAYS))
     actual, line = by_market({m: F.col(m.stat) for m in MARKETS}), F.col("line_value")
     outcome = F.when(actual > line, "over").when(actual < line, "under").otherwise("push")
-    return (
-        lookup(results, wagers, SETTLEMENT_KEY, "inner", heavy)
-        .where(F.col("loaded_at").between(F.col("posted_at"), deadline))
-        .select(
-            "line_id",
-            "row_id",
-            "market",
-            "player",
-            "line_value",
-            actual.alias("actual"),
-            outcome.alias("outcome"),
-            F.greatest("first_delivered", "batch").alias("batch"),
-        )
+    return pairs.where(F.col("loaded_at").between(F.col("posted_at"), deadline)).select(
+        "line_id",
+        "row_id",
+        "market",
+        "player",
+        "line_value",
+        actual.alias("actual"),
+        outcome.alias("outcome"),
     )
 
 
-def _record(table: Table, rows: DataFrame, batch_id: int) -> None:
-    table.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id).cast("long")))
+def _wagers(events: DataFrame) -> DataFrame:
+    return events.dropna(subset="line_id").select(*SETTLEMENT_KEY, *_WAGER)
+
+
+def _results(events: DataFrame) -> DataFrame:
+    return events.dropna(subset="row_id").select(*SETTLEMENT_KEY, *_RESULT)
+
+
+def _unseen_lines(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    key = ["line_id"]
+    return lookup(lines, earlier.select(*key).dropna(), key, "left_anti", light_keys(key))
+
+
+def _recall(journal: Table, weeks: Sequence[Week], like: DataFrame) -> DataFrame:
+    """What earlier batches brought for the weeks."""
+    return journal.read(journal.partitions_at(weeks)) if journal.exists() else like.limit(0)
 
 
 def _journal_of(table: Table) -> Table:
-    return Table(table.spark, f"{table.path}/_journal/rows", ("season", "batch"))
+    return Table(table.spark, f"{table.path}/_journal", PERIOD)
 
 
 def _board_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("line_board", *PERIOD)
+    return warehouse.table("line_board", "season")
 
 
 def _settlement_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("settlements", "batch")
+    return warehouse.table("settlements")

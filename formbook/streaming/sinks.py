@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from formbook.operators.joins import union_all
-from formbook.sources.scratch import staged
 from formbook.sources.tables import Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -30,22 +28,26 @@ def for_each_batch(
     return writer.foreachBatch(apply)
 
 
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether the table took in that batch before a stop."""
+    return table.notes().get("batch_id", -1) >= batch_id
+
+
+def add_batch(table: Table, rows: DataFrame, batch_id: int, merge: Transform | None = None) -> None:
+    """Append a batch's rows exactly once: they and its number are committed together."""
+    if not has_batch(table, batch_id):
+        table.append(rows, batch_id=batch_id)
+    table.compact(merge)
+
+
 def fold_into(
-    stream: DataFrame, table: Table, summarise: Transform, merge: Transform
+    stream: DataFrame, table: Table, summarise: Transform, merge: Transform | None = None
 ) -> DataStreamWriter:
-    """Upsert an aggregate of the stream into the partitions of the table that each batch touches.
+    """Upsert an aggregate of the stream, at a cost that follows each batch and not the table.
 
-    ``summarise`` turns a batch into rows like the table's. ``merge`` reduces those and the stored
-    rows to the rows that the table should hold. The table notes the number of the last batch it
-    took in, which makes a replayed batch harmless.
+    ``summarise`` turns a batch into rows of the table. ``merge`` reduces any of those rows to one
+    per key, for compaction and for readers; without it the rows are simply appended.
     """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.recover()
-        if table.notes().get("batch_id", -1) >= batch_id:
-            return
-        with staged(summarise(batch)) as news:
-            stored = [table.read(table.partitions_of(news))] if table.exists() else []
-            table.revise_partitions(merge(union_all([news, *stored])), batch_id=batch_id)
-
-    return for_each_batch(stream, table, apply)
+    return for_each_batch(
+        stream, table, lambda batch, number: add_batch(table, summarise(batch), number, merge)
+    )

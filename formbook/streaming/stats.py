@@ -10,92 +10,81 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from formbook.functions.dates import elapsed_days
 from formbook.markets import MARKET_STATS
-from formbook.plans.corrections import merge_corrections, read_weekly
+from formbook.plans.corrections import defer_corrections, read_weekly
 from formbook.plans.facts import stat_sums
 from formbook.plans.features import allowed_sums
 from formbook.plans.games import Games
-from formbook.schema import PERIOD, STATS
+from formbook.schema import FACT_COLUMNS, LINE_KEY, PERIOD, STATS, TEAM_WEEK
 from formbook.sources.feeds import clean_lines
 from formbook.sources.tables import Table
 from formbook.sources.warehouse import Warehouse
-from formbook.streaming.sinks import Transform, fold_into, for_each_batch
+from formbook.streaming.sinks import fold_into, for_each_batch
 
 LATE_AFTER_DAYS = 7
 
-_LIVE_FACTS = "live_facts"
-_LIVE_FACT_TYPES = {
-    "row_id": "long",
-    **dict.fromkeys(("player", "team", "opp"), "string"),
-    **dict.fromkeys(PERIOD, "long"),
-    "position": "string",
-    "is_home": "double",
-    "game_date": "timestamp_ntz",
-    **dict.fromkeys(STATS, "double"),
-}
+_LIVE_COLUMNS = ("row_id", "player", "team", "opp", *PERIOD, "position", "is_home", "game_date")
+_ALLOWED = allowed_sums(MARKET_STATS)
 
 
 def ingest_lines(arrivals: DataFrame, games: Games, warehouse: Warehouse) -> DataStreamWriter:
     """Clean each line, attach its game, and append it exactly once to a table by season."""
-    path = warehouse.path(_LIVE_FACTS)
-    lines = games.attach(clean_lines(arrivals)).select(*_LIVE_FACT_TYPES)
-    writer = lines.writeStream.format("parquet").partitionBy("season")
-    return writer.options(path=path, checkpointLocation=f"{path}/_checkpoint")
+
+    def dated(lines: DataFrame) -> DataFrame:
+        return games.attach_salted(lines).select(*_LIVE_COLUMNS, *STATS)
+
+    return fold_into(clean_lines(arrivals).select(*FACT_COLUMNS), _live_table(warehouse), dated)
 
 
 def read_ingested(warehouse: Warehouse) -> DataFrame:
     """The lines of all batches that :func:`ingest_lines` has committed."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in _LIVE_FACT_TYPES.items())
-    stored = warehouse.spark.read.schema(schema).parquet(warehouse.path(_LIVE_FACTS))
-    return stored.select(*_LIVE_FACT_TYPES)
+    return _live_table(warehouse).read()
 
 
 def track_defenses(arrivals: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep what each defence allowed per week; a line revises its week however late it comes."""
-    sums = allowed_sums(MARKET_STATS)
     lines = clean_lines(arrivals).dropna(subset="opp")
     contributions = lines.select(
         F.col("opp").alias("def_team"),
         *PERIOD,
         F.lit(1).alias("row_count"),
-        *[F.col(stat).alias(name) for name, stat in sums.items()],
+        *[F.col(stat).alias(name) for name, stat in _ALLOWED.items()],
         F.col("loaded_at").alias("last_loaded_at"),
     )
-    total = _totals(["def_team", *PERIOD], ["row_count", *sums], "last_loaded_at")
-    return fold_into(contributions, _defense_table(warehouse), total, total)
+    return fold_into(contributions, _defense_table(warehouse), _defense_totals, _defense_totals)
 
 
 def read_defenses(warehouse: Warehouse) -> DataFrame:
-    return _defense_table(warehouse).read()
+    return _defense_totals(_defense_table(warehouse).read())
 
 
 def track_lateness(arrivals: DataFrame, games: Games, warehouse: Warehouse) -> DataStreamWriter:
     """Keep, per league and day of arrival, how long after their games the lines came."""
-    lag = elapsed_days(F.col("game_date"), F.col("loaded_at"))
-    contributions = games.attach(clean_lines(arrivals)).select(
-        "league_id",
-        F.col("loaded_at").cast("date").alias("load_day"),
-        F.year("loaded_at").alias("load_year"),
-        F.lit(1).alias("row_count"),
-        F.isnull("game_date").cast("int").alias("undated_rows"),
-        F.when(lag >= LATE_AFTER_DAYS, 1).otherwise(0).alias("late_rows"),
-        lag.alias("max_lag_days"),
-    )
-    total = _totals(
-        ["league_id", "load_day", "load_year"],
-        ["row_count", "undated_rows", "late_rows"],
-        "max_lag_days",
-    )
-    return fold_into(contributions, _lateness_table(warehouse), total, total)
+
+    def summarise(lines: DataFrame) -> DataFrame:
+        lag = elapsed_days(F.col("game_date"), F.col("loaded_at"))
+        contributions = games.attach_salted(lines).select(
+            "league_id",
+            F.col("loaded_at").cast("date").alias("load_day"),
+            F.year("loaded_at").alias("load_year"),
+            F.lit(1).alias("row_count"),
+            F.isnull("game_date").cast("int").alias("undated_rows"),
+            F.when(lag >= LATE_AFTER_DAYS, 1).otherwise(0).alias("late_rows"),
+            lag.alias("max_lag_days"),
+        )
+        return _lateness_totals(contributions)
+
+    lines = clean_lines(arrivals).select(*LINE_KEY, *TEAM_WEEK, "league_id", "loaded_at")
+    return fold_into(lines, _lateness_table(warehouse), summarise, _lateness_totals)
 
 
 def read_lateness(warehouse: Warehouse) -> DataFrame:
-    return _lateness_table(warehouse).read().drop("load_year")
+    return _lateness_totals(_lateness_table(warehouse).read()).drop("load_year")
 
 
 def apply_corrections(arrivals: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Merge each batch of corrections into the stored weekly table, which must exist."""
+    """Apply each batch of corrections to the stored weekly table, which must exist."""
     table = warehouse.weekly
-    return for_each_batch(arrivals, table, lambda batch, _: merge_corrections(table, batch))
+    return for_each_batch(arrivals, table, lambda batch, _: defer_corrections(table, batch))
 
 
 def read_league_totals(warehouse: Warehouse) -> DataFrame:
@@ -111,10 +100,23 @@ def read_league_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _totals(key: Sequence[str], sums: Sequence[str], greatest: str) -> Transform:
+def _totals(rows: DataFrame, key: Sequence[str], sums: Sequence[str], greatest: str) -> DataFrame:
     """An aggregation that gives the same result on lines as on its own partial results."""
-    aggregates = [*(F.sum(name).alias(name) for name in sums), F.max(greatest).alias(greatest)]
-    return lambda rows: rows.groupBy(*key).agg(*aggregates)
+    totals = [F.sum(name).alias(name) for name in sums]
+    return rows.groupBy(*key).agg(*totals, F.max(greatest).alias(greatest))
+
+
+def _defense_totals(rows: DataFrame) -> DataFrame:
+    return _totals(rows, ["def_team", *PERIOD], ["row_count", *_ALLOWED], "last_loaded_at")
+
+
+def _lateness_totals(rows: DataFrame) -> DataFrame:
+    counts = ["row_count", "undated_rows", "late_rows"]
+    return _totals(rows, ["league_id", "load_day", "load_year"], counts, "max_lag_days")
+
+
+def _live_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("live_facts", "season")
 
 
 def _defense_table(warehouse: Warehouse) -> Table:

@@ -8,6 +8,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formbook.sources.tables import Table
+
 
 class Stopped(Exception):
     """Stands for the loss of the whole application at a chosen moment."""
@@ -23,6 +25,14 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def live_files(table: Table, *seasons: int) -> set[str]:
+    """The files that the table reads now, for some of its seasons or for all. There must be some."""
+    places = [values for values in table.partition_values() if values[0] in seasons]
+    found = set(table.read(table.partitions_at(places) if seasons else None).inputFiles())
+    assert found
+    return found
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

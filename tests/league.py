@@ -44,7 +44,7 @@ def league_tables() -> dict[str, Rows]:
     games = _games(dice)
     lines = _lines(dice, [g for g in games if (g["season"], g["week"]) <= LAST_PLAYED])
     current = [line for line in lines if line["season"] >= 2021]
-    return {
+    tables = {
         "weekly_stats": current,
         "weekly_archive": _archive(dice, [line for line in lines if line["season"] <= 2017]),
         "box_scores": _box(dice, [line for line in lines if line["season"] in (2018, 2021)]),
@@ -68,6 +68,8 @@ def league_tables() -> dict[str, Rows]:
             for day in range(300)
         ],
     }
+    feeds = {"archive_player_ids": "weekly_archive", "box_player_ids": "box_scores"}
+    return tables | {name: _player_ids(dice, tables[feed]) for name, feed in feeds.items()}
 
 
 def _mostly(dice: random.Random, usual, odd: list, share: float = 0.06):
@@ -225,3 +227,12 @@ def _prop_lines(dice: random.Random, games: Rows) -> Rows:
         rows += [row] * _mostly(dice, 1, [2], 0.1)
     dice.shuffle(rows)
     return rows
+
+
+def _player_ids(dice: random.Random, lines: Rows) -> Rows:
+    """Mostly one id per line, but also none, a null, or two that may differ."""
+    return [
+        {"row_id": line["row_id"], "player_id": _mostly(dice, line["row_id"] % 9, [None, 99], 0.2)}
+        for line in lines
+        for _ in range(_mostly(dice, 1, [0, 2], 0.3))
+    ]

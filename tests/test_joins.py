@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook.operators.diff import changed_rows
-from formbook.operators.joins import having_key, lookup, lookup_as_of, with_validity
+from formbook.operators.joins import having_key, lookup, lookup_as_of, match_pairs, with_validity
 from formbook.operators.salting import find_heavy_keys
 from formbook.sources.literals import small_frame
 from tests.compare import assert_same_rows
@@ -108,3 +108,12 @@ def test_changed_rows(spark):
         (6, "delete", "old", 6.0),
         (7, "insert", None, None),
     ]
+
+
+def test_pairs_are_matched_once_whichever_side_is_heavy(spark):
+    left = spark.range(9000).selectExpr("id AS a", "if(id < 2, 1, if(id < 6000, 0, id)) AS key")
+    right = spark.range(9000).selectExpr("id AS b", "if(id < 3, 0, if(id < 7000, 1, id)) AS key")
+    heavy = [find_heavy_keys(side, [["key"]], side.columns[:1]) for side in (left, right)]
+    pairs, plain = match_pairs(left, right, ["key"], *heavy), left.join(right, "key")
+    assert all(each.found[frozenset(["key"])] for each in heavy)
+    assert sorted(pairs.select(*plain.columns).collect()) == sorted(plain.collect())

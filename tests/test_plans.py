@@ -5,12 +5,18 @@ import re
 import pytest
 
 from formbook.markets import MARKETS
+from formbook.operators.medians import merged_sketches
+from formbook.plans.audits import namesakes
+from formbook.plans.corrections import with_corrections
 from formbook.plans.features import history_features
+from formbook.plans.history import store_features
 from formbook.plans.pricing import describe_lines
+from formbook.plans.snapshots import StoredHistory
 from formbook.queries.histories import defense_allowed_rolling
 from formbook.queries.inputs import seasons_in
+from formbook.queries.loading_steps import elapsed_days, home_flag
 from formbook.sources.catalog import Catalog
-from tests.helpers import configured, physical_plan
+from tests.helpers import configured, data_files, physical_plan
 
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "Python", "Broadcast")
 
@@ -32,6 +38,50 @@ def test_features_need_no_broadcast_python_or_single_task(seasons, nothing_is_sm
     assert plan.count("SortMergeJoin") == 2
 
 
+def test_the_feature_plan_of_a_build_scans_no_raw_feed(seasons):
+    with seasons.held() as held:
+        assert not [path for path in history_features(held, MARKETS).inputFiles() if "weekly_" in path]
+
+
+def test_pricing_reads_stored_snapshots_and_computes_them_once(spark, data_dir, seasons, warehouse):
+    store_features(seasons, warehouse, MARKETS)
+    posted = Catalog(spark, data_dir).table("prop_lines")
+    history = StoredHistory(warehouse, seasons.games)
+    assert "Window" not in physical_plan(describe_lines(posted, history))
+    stored = data_files(warehouse.path("snapshots"))
+    describe_lines(posted, history)
+    assert stored and data_files(warehouse.path("snapshots")) == stored
+
+
+def test_joins_on_row_numbers_and_examined_keys_hide_nothing_from_the_planner(
+    spark, data_dir, seasons
+):
+    feed, corrections = map(Catalog(spark, data_dir).table, ("weekly_stats", "stat_corrections"))
+    for joined in (with_corrections(feed, corrections), seasons.attach_games(seasons.lines)):
+        assert "greatest" not in physical_plan(joined)
+
+
+def test_home_flags_are_counted_before_they_meet_the_lines(spark, data_dir, nothing_is_small):
+    plan = physical_plan(home_flag(spark, data_dir))
+    assert plan.count("SortMergeJoin") == 1 and "hashpartitioning(row_id" not in plan
+
+
+@pytest.mark.parametrize("query", [home_flag, elapsed_days])
+def test_a_heavy_team_week_is_salted(spark, crowded_dir, query):
+    assert "_salt" in physical_plan(query(spark, crowded_dir))
+
+
+def test_a_name_with_very_many_ids_is_salted(spark):
+    lines = spark.range(9000).selectExpr("'Team' AS player", "id AS player_id", "2024 AS season")
+    found = namesakes(lines)
+    assert "_salt" in physical_plan(found) and found.where("ids_for_name = 9000").count() == 9000
+
+
+def test_sketches_are_merged_in_two_levels(spark):
+    plan = physical_plan(merged_sketches(spark.range(100), ["id"]))
+    assert "SinglePartition" not in plan and plan.count("Exchange hashpartitioning") == 2
+
+
 def test_line_lookups_thin_out_heavy_names_before_shuffling(
     spark, data_dir, seasons, nothing_is_small
 ):

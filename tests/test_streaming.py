@@ -18,10 +18,12 @@ from formbook.plans.pricing import describe_lines, with_price
 from formbook.plans.snapshots import take_snapshots
 from formbook.queries.inputs import saved_models, seasons_in
 from formbook.sources.catalog import Catalog
+from formbook.sources.tables import LAYERS_PER_TIER, Table
 from formbook.streaming import form, lines, stats
 from formbook.streaming.arrivals import CORRECTIONS, PROP_LINES, STAT_LINES, read_arrivals
 from formbook.streaming.sinks import drain
 from tests.compare import assert_same_rows
+from tests.helpers import data_files
 
 SCHEMAS = {"weekly_stats": STAT_LINES, "stat_corrections": CORRECTIONS, "prop_lines": PROP_LINES}
 
@@ -169,3 +171,51 @@ def test_settlements(catalog, warehouse, run_with_stops):
                 )
     assert {row[-1] for row in expected} == {"over", "under", "push"}
     assert sorted(map(tuple, lines.read_settlements(warehouse).collect())) == sorted(expected)
+
+
+@pytest.fixture
+def deliver(catalog, tmp_path):
+    """Put some rows of a table into its folder of arrivals, and return that folder as a stream."""
+
+    def put(table, *shares):
+        rows, folder = pq.read_table(catalog.path(table)), tmp_path / table
+        folder.mkdir(exist_ok=True)
+        for share in shares:
+            pq.write_table(rows[share], folder / f"{share.start}.parquet")
+        return read_arrivals(catalog.spark, str(folder), SCHEMAS[table], files_per_batch=1)
+
+    return put
+
+
+@pytest.mark.parametrize("job", ["defenses", "lateness", "form", "corrections", "settle"])
+def test_a_one_row_batch_leaves_all_stored_files_alone(catalog, games, warehouse, deliver, job):
+    starts = {
+        "defenses": lambda at: stats.track_defenses(deliver("weekly_stats", at), warehouse),
+        "lateness": lambda at: stats.track_lateness(deliver("weekly_stats", at), games, warehouse),
+        "form": lambda at: form.track_form(deliver("weekly_stats", at), warehouse),
+        "corrections": lambda at: stats.apply_corrections(deliver("stat_corrections", at), warehouse),
+        "settle": lambda at: lines.settle_lines(
+            deliver("prop_lines", at), deliver("weekly_stats", at), warehouse
+        ),
+    }
+    if job == "corrections":
+        store_weekly(warehouse.weekly, catalog.table("weekly_stats"))
+    drain(starts[job](slice(1, None)))
+    before = data_files(warehouse.folder)
+    drain(starts[job](slice(0, 1)))
+    after = data_files(warehouse.folder)
+    assert before < after and sum(pq.read_metadata(path).num_rows for path in after - before) <= 5
+
+
+def test_files_and_rewrites_stay_few_over_twenty_batches(warehouse, deliver, monkeypatch):
+    opened, read = [], Table._read
+
+    def counting_read(table, layers):
+        opened.append(sum(map(len, layers.values())))
+        return read(table, layers)
+
+    monkeypatch.setattr(Table, "_read", counting_read)
+    shares = [slice(at, at + 5) for at in range(0, 100, 5)]
+    drain(form.track_form(deliver("weekly_stats", *shares), warehouse))
+    assert opened == [LAYERS_PER_TIER] * 6
+    assert len(form.read_form(warehouse).inputFiles()) == 2

@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from formbook.sources import files
 from formbook.sources.literals import small_frame
 from formbook.sources.scratch import scratch_folder, staged
 from formbook.sources.tables import Table
-from tests.helpers import Stopped, column, configured, data_files
+from tests.helpers import Stopped, column, configured, data_files, live_files
 
 
 @pytest.fixture
@@ -39,33 +40,47 @@ def test_files_without_their_record_are_not_a_table(spark, warehouse):
 
 
 def test_a_revision_can_move_the_last_row_out_of_a_partition(table):
-    untouched = data_files(f"{table.path}/season=2021")
+    untouched = live_files(table, 2021)
     touched = ["season=2022", "season=2023"]
-    table.revise_partitions(
+    table.overwrite_partitions(
         table.read(touched).withColumn("season", F.lit(2023).cast("long")), touched
     )
     assert column(table.read(), "season") == [2021, 2023, 2023]
-    assert data_files(f"{table.path}/season=2021") == untouched
-    assert not data_files(f"{table.path}/_incoming")
+    assert live_files(table, 2021) == untouched
 
 
-def test_a_revision_that_was_stopped_midway_is_completed_later(table, monkeypatch):
-    def lose_partition_and_stop(self, *_, **__):
-        for path in data_files(f"{self.path}/season=2022"):
-            path.unlink()
+def test_a_revision_writes_each_row_once_and_reuses_its_slots(table):
+    before = data_files(table.path)
+    assert table.overwrite_partitions(table.read().withColumn("row_id", F.col("row_id") * 10)) == 3
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(table.path) - before) == 3
+    for _ in range(2):
+        table.overwrite(table.read().withColumn("row_id", F.col("row_id") + 1))
+    assert column(table.read(), "row_id") == [12, 22, 32] and len(data_files(table.path)) == 6
+
+
+@pytest.mark.parametrize("write", [Table.overwrite, Table.overwrite_partitions, Table.append])
+def test_a_write_that_is_stopped_before_its_commit_changes_nothing(table, monkeypatch, write):
+    def stop(*_):
         raise Stopped
 
+    tenfold = table.read().withColumn("row_id", F.col("row_id") * 10)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "overwrite_partitions", lose_partition_and_stop)
-        table.revise_partitions(table.read().withColumn("row_id", F.col("row_id") * 10), tag=2)
-    with pytest.raises(MissingOutputError):
-        table.read()
-    table.recover()
-    assert column(table.read(), "row_id") == [10, 20, 30] and table.notes() == {"tag": 2}
+        patch.setattr(files, "write_json", stop)
+        write(table, tenfold, tag=2)
+    assert column(table.read(), "row_id") == [1, 2, 3] and table.notes() == {"tag": 1}
+    write(table, tenfold, tag=2)
+    kept = [1, 2, 3] if write is Table.append else []
+    assert column(table.read(), "row_id") == [*kept, 10, 20, 30] and table.notes() == {"tag": 2}
+
+
+def test_a_row_without_a_partition_value_is_refused(table):
+    with pytest.raises(Exception, match="has no season"):
+        table.overwrite(table.read().withColumn("season", F.nullif("season", F.lit(2022))))
+    assert column(table.read(), "row_id") == [1, 2, 3]
 
 
 def test_one_partition_can_be_replaced_by_nothing(table):
-    table.overwrite_partition(table.read().limit(0), [2022])
+    table.overwrite_partitions(table.read().limit(0), table.partitions_at([[2022]]))
     assert column(table.read(), "row_id") == [1, 3]
 
 
