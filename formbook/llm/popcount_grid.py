@@ -8,13 +8,13 @@ Two points within distance ``d`` are parted by walls of ``d`` colours at most. S
 in at least one of the shifted grids that leave out ``d`` colours. Within a cell, pairs are held
 against the lower bound first and then verified bit by bit.
 
-A crowded cell is divided again by the bits that vary in it, as often as it takes, so no task
-compares more than a bounded number of points with each other, and no link is lost.
+A cell that is crowded, by near copies or by the sheer size of the table, is divided again by the
+bits that vary in it, as often as it takes. So no task compares more than a bounded number of
+points with each other, and no link is lost.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -31,27 +31,22 @@ from formbook.llm.frames import attach
 from formbook.operators.joins import union_all
 from formbook.sources.scratch import stage, staged
 
-# Comparing a point with about this many others costs as much as shuffling it once more.
-_WANTED_NEIGHBOURS = 64
-_MOST_GRIDS = 64
-
 
 @dataclass(frozen=True)
 class Grids:
-    """A family of shifted grids over the bit counts of segments of ``segment_bits`` bits."""
+    """A family of shifted grids over the bit counts of segments of ``segment_bits`` bits.
+
+    Each grid has walls of ``kept_colours`` colours. More of them make smaller cells, but more grids.
+    All families of one ``distance`` give the same links.
+    """
 
     distance: int
-    segment_bits: int
-    colours: int
-
-    @classmethod
-    def for_size(cls, points: int, distance: int) -> Grids:
-        """The fewest grids that leave few random points in a cell. All give the same links."""
-        colours = range(distance + 1, distance + 6)
-        affordable = [each for each in colours if math.comb(each, distance) <= _MOST_GRIDS]
-        choices = [cls(distance, bits, each) for each in affordable for bits in (4, 2)]
-        sparse = (each for each in choices if points * each.collision_rate() <= _WANTED_NEIGHBOURS)
-        return next(sparse, choices[-1])
+    segment_bits: int = 4
+    kept_colours: int = 2
+
+    def __post_init__(self) -> None:
+        if self.distance < 0 or self.segment_bits not in (2, 4) or self.kept_colours < 1:
+            raise ValueError(f"{self} needs segments of 2 or 4 bits, a colour and a distance")
 
     def point(self, fingerprint: Column) -> Column:
         """The bit counts as one long: a segment with count ``c`` has its ``c`` lowest bits set.
@@ -70,24 +65,13 @@ class Grids:
 
     def walls(self) -> list[int]:
         """Per grid, the bits of a point that name its cell."""
-        colour = [sum(divmod(bit, self.segment_bits)) % self.colours for bit in range(64)]
+        colours = self.distance + self.kept_colours
+        colour = [sum(divmod(bit, self.segment_bits)) % colours for bit in range(64)]
         return [
             sum(1 << bit for bit in range(64) if colour[bit] not in left_out)
-            for left_out in combinations(range(self.colours), self.distance)
+            for left_out in combinations(range(colours), self.distance)
         ]
 
-    def collision_rate(self) -> float:
-        """The chance that two random fingerprints share a cell, averaged over the grids."""
-        width = self.segment_bits
-        chances = [math.comb(width, ones) / 2**width for ones in range(width + 1)]
-
-        def on_axis(walls: int) -> float:
-            cells = [walls & ((1 << ones) - 1) for ones in range(width + 1)]
-            return float(np.square(np.bincount(cells, chances)).sum())
-
-        rates = [math.prod(on_axis(w >> at) for at in range(0, 64, width)) for w in self.walls()]
-        return sum(rates) / len(rates)
-
 
 def link_near_fingerprints(
     fingerprints: DataFrame, grids: Grids, *, max_cell_size: int = 512

@@ -92,7 +92,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         F.min(first).alias("first"), F.count("*").alias("size")
     )
     with staged(distinct) as points:
-        links = link_near_fingerprints(points, Grids.for_size(points.count(), max_distance))
+        links = link_near_fingerprints(points, Grids(max_distance))
         groups = stage(_groups(points, connected_components(links)))
 
     leader = F.coalesce("first", first)
