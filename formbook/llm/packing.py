@@ -68,8 +68,8 @@ def pack_examples(
     tokens or more into which nothing fits whole; that suits plain documents.
 
     A piece has its example's ``doc_id``, number (``example``) and ``doc_tokens``; its ``start``
-    there, ``length`` and ``loss_tokens``; its ``sequence_id`` and gapless ``offset``; its ``ids`` as
-    little-endian unsigned 32-bit numbers, and a ``loss_mask`` with one byte for each.
+    there, ``length`` and ``loss_tokens``; its ``sequence_id`` and gapless ``offset``; its ``ids``
+    as little-endian unsigned 32-bit numbers, and a ``loss_mask`` with one byte for each.
 
     Null texts and null parts are empty, so their example is the end id alone. Repeated rows and
     rows with a null ``doc_id`` are examples of their own. An empty table gives no pieces.

@@ -36,7 +36,7 @@ from formbook.sources.scratch import stage, staged
 class Grids:
     """A family of shifted grids over the bit counts of segments of ``segment_bits`` bits.
 
-    Each grid has walls of ``kept_colours`` colours. More of them make smaller cells, but more grids.
+    Each grid has walls of ``kept_colours`` colours. More make smaller cells, but more grids.
     All families of one ``distance`` give the same links.
     """
 
@@ -122,7 +122,7 @@ def _crowded(placed: DataFrame, distance: int, max_cell_size: int) -> DataFrame:
         F.count("*").alias("size"),
         F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying"),
     )
-    bits = F.expr("filter(transform(sequence(0, 63), b -> varying & shiftleft(1L, b)), b -> b != 0)")
+    bits = F.array_remove(F.expr("transform(sequence(0, 63), b -> varying & shiftleft(1L, b))"), 0)
 
     def mask(turn: int) -> Column:
         own = F.filter(bits, lambda _, rank: rank % (distance + 1) == turn)

@@ -119,8 +119,8 @@ def fit_classifier(measured: DataFrame, labels: DataFrame, max_examples: int) ->
         if np.abs(step).max() < 1e-9:
             break
     weights = fitted[:-1] / scale
-    base_rate = (target.sum() + 1) / (len(target) + 2)
-    return Classifier(tuple(weights.tolist()), float(fitted[-1] - weights @ centre), float(base_rate))
+    base_rate = float(target.sum() + 1) / (len(target) + 2)
+    return Classifier(tuple(weights.tolist()), float(fitted[-1] - weights @ centre), base_rate)
 
 
 def with_site_priors(judged: DataFrame) -> DataFrame:

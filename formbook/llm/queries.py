@@ -82,13 +82,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality. Documents have no URL: the source is the host, the language the path."""
+    """Each document's quality, with its source as its host and its language as its path."""
     labels = Catalog(spark, data_dir).table("labels")
     return score_quality(_documents(spark, data_dir), labels, F.col("source"), F.col("lang"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     pieces = pack_examples(
         _documents(spark, data_dir),
         tokenizer_file or default_tokenizer_file(),

@@ -2,12 +2,15 @@
 
 CLEANED_LINES_SQL = r"""
 WITH texts AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT row_number() OVER () AS row_no, doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS parts
     FROM documents
 ), lines AS (
     SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
-    FROM (SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS n FROM texts)
+    FROM (
+        SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS n FROM texts
+    )
 ), shared AS (
     SELECT key, max(doc_id) AS keeper FROM lines
     WHERE length(key) >= 20 GROUP BY key HAVING count(DISTINCT doc_id) >= 3

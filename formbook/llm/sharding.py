@@ -72,7 +72,8 @@ def assign_shards(
     shard = F.get(constant_array([each.shard for each in ranges], "int"), "range")
     first_slot = F.get(constant_array([each.first_slot for each in ranges], "long"), "range")
     slot = first_slot + F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
-    return restored(exchanged.withColumns({"shard": shard, "slot": slot}), ["size", "shard", "slot"])
+    numbered = exchanged.withColumns({"shard": shard, "slot": slot})
+    return restored(numbered, ["size", "shard", "slot"])
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -18,7 +18,7 @@ _BYTE_KINDS = {
     "brackets": b"\"'()[]-",
     "symbols": b"#$%&*+/<=>@\\^_`{|}~",
 }
-_IS_OF_KIND = np.array([np.isin(np.arange(256), list(kind)) for kind in _BYTE_KINDS.values()], float)
+_IS_OF_KIND = np.array([np.isin(range(256), list(kind)) for kind in _BYTE_KINDS.values()], float)
 
 STATISTICS = (
     *_BYTE_KINDS,

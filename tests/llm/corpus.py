@@ -21,7 +21,9 @@ CLASHING = (
 )
 
 
-def prose(seed: int, words: int, syllables: Sequence[str] = ("ka", "lo", "mi", "tes", "ur", "é")) -> str:
+def prose(
+    seed: int, words: int, syllables: Sequence[str] = ("ka", "lo", "mi", "tes", "ur", "é")
+) -> str:
     draws = random.Random(seed)
     return " ".join("".join(draws.choices(syllables, k=draws.randint(1, 5))) for _ in range(words))
 

@@ -43,7 +43,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 def test_without_labels_every_text_with_a_letter_stays(spark):
     docs = frame(spark, [(1, "word", None, None), (2, "12", None, None), (3, None, None, None)])
-    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):

@@ -101,7 +101,8 @@ def test_components_of_chains_stars_and_cliques_across_many_blocks(spark):
     for node, component in found:
         members[component].add(node)
     nodes = {node for link in links for node in link}
-    assert len(found) == len(nodes) and set(map(frozenset, members.values())) == groups_of(nodes, links)
+    assert len(found) == len(nodes)
+    assert set(map(frozenset, members.values())) == groups_of(nodes, links)
 
 
 def test_odd_rows_match_brute_force_and_one_row_of_each_group_stays(spark):
@@ -128,5 +129,6 @@ def test_the_query_matches_brute_force_on_the_shared_table(spark, data_dir):
     found = queries.simhash_groups(spark, data_dir).collect()
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").collect()
     assert Counter(row[:3] for row in found) == Counter(
-        (doc_id, f"{fingerprint:016x}", smallest) for doc_id, fingerprint, smallest in brute_force(docs)
+        (doc_id, f"{fingerprint:016x}", smallest)
+        for doc_id, fingerprint, smallest in brute_force(docs)
     )

@@ -76,7 +76,9 @@ def test_odd_rows_are_fingerprinted_alike_if_their_words_are(spark):
 
 def test_a_passage_is_traced_to_its_first_place(spark):
     passage = prose(-1, 60)
-    rows = [(at, f"{prose(at + 2, at % 50)} {passage} {prose(at + 900, 9)}") for at in range(5, 400)]
+    rows = [
+        (at, f"{prose(at + 2, at % 50)} {passage} {prose(at + 900, 9)}") for at in range(5, 400)
+    ]
     rows += [rows[1], (None, passage), (0, None), (1, prose(2000, 80))]
     found = match_passages(frame(spark, rows, "doc_id long, text string"), Syncmers()).collect()
     assert sorted(row.doc_id for row in found) == list(range(6, 400))

@@ -14,7 +14,8 @@ PAGES = "page_id long, url string"
 # Addresses and rules made up for the tests.
 HOSTS = ("example.net", "A.Example.NET", "badexample.net", "net", "x.org", "org.x", "x.net:80")
 HOSTS += ("ads7.example.com", "example.com", "examplexcom", "É.org", "")
-PATHS = ("", "/", "/en", "/en/1", "/EN/", "/de/x.gif", "/fr/\n/a+b(", "?q=/en/", "#/fr/", "/english")
+PATHS = ("", "/", "/en", "/en/1", "/EN/", "/de/x.gif", "/fr/\n/a+b(")
+PATHS += ("?q=/en/", "#/fr/", "/english")
 PATTERN_RULES = (
     *queries.URL_RULES,
     ("ads*.example.com", None, "block"),
@@ -74,4 +75,5 @@ def test_an_empty_table_gives_no_rows_and_a_bad_verdict_is_refused(spark):
 
 
 def test_the_query_matches_its_sql(spark, data_dir):
-    assert_matches_sql(queries.url_verdicts(spark, data_dir), queries_sql.URL_VERDICTS_SQL, data_dir)
+    judged = queries.url_verdicts(spark, data_dir)
+    assert_matches_sql(judged, queries_sql.URL_VERDICTS_SQL, data_dir)
