@@ -131,7 +131,7 @@ def plain_table_path(folder: str, market: Market) -> str:
 
 
 def stacked_tables(warehouse: Warehouse, markets: Sequence[Market] = MARKETS) -> DataFrame:
-    """All rows of the stored tables, with the means of each market's own stat under common names."""
+    """All rows of the stored tables, with each market's own means under common names."""
 
     def renamed(market: Market) -> DataFrame:
         names = {mean: mean.replace(market.stat, "stat") for mean in market.families["form"]}

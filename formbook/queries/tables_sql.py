@@ -12,7 +12,14 @@ from formbook.markets import (
     Market,
 )
 from formbook.queries.histories_sql import ALLOWED_SUMS, H2H_MEANS, prior_means
-from formbook.queries.inputs_sql import BACKFILLED, CORRECTED, IN_ORDER, LINE_NAMES, each, with_facts
+from formbook.queries.inputs_sql import (
+    BACKFILLED,
+    CORRECTED,
+    IN_ORDER,
+    LINE_NAMES,
+    each,
+    with_facts,
+)
 from formbook.queries.panels_sql import PANEL
 from formbook.queries.tables import BY_PERSON_COLUMNS
 from formbook.schema import STATS
@@ -119,7 +126,8 @@ FROM (
 def _under_common_names(market: Market) -> str:
     names = each(f"{market.stat}_l{{0}} AS stat_l{{0}}", (3, 5, 8))
     allowed = each(f"{market.stat}_allowed_l{{0}} AS allowed_l{{0}}", (3, 5, 8))
-    return f"SELECT '{market.name}' AS market, * RENAME ({names}, {allowed}) FROM ({table_of(market)})"
+    return f"""SELECT '{market.name}' AS market, * RENAME ({names}, {allowed})
+        FROM ({table_of(market)})"""
 
 
 # The usual tables, with the person's id standing in for the name.

@@ -102,7 +102,8 @@ def read_settlements(warehouse: Warehouse) -> DataFrame:
 
 def _latest_quotes(rows: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("posted_at", *_QUOTE), F.struct("posted_at", "line_id"))
-    merged = rows.groupBy(*_BOARD_KEY).agg(F.sum("postings").alias("postings"), latest.alias("last"))
+    postings = F.sum("postings").alias("postings")
+    merged = rows.groupBy(*_BOARD_KEY).agg(postings, latest.alias("last"))
     return merged.select(*_BOARD_KEY, "postings", "last.*")
 
 

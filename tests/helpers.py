@@ -26,7 +26,7 @@ def data_files(folder: str) -> set[Path]:
 
 
 def live_files(table: Table, *seasons: int) -> set[str]:
-    """The files that the table reads now, for some of its seasons or for all. There must be some."""
+    """The files that the table reads now, for some seasons or for all. There must be some."""
     places = [values for values in table.partition_values() if values[0] in seasons]
     found = set(table.read(table.partitions_at(places) if seasons else None).inputFiles())
     assert found

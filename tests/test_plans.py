@@ -40,7 +40,8 @@ def test_features_need_no_broadcast_python_or_single_task(seasons, nothing_is_sm
 
 def test_the_feature_plan_of_a_build_scans_no_raw_feed(seasons):
     with seasons.held() as held:
-        assert not [path for path in history_features(held, MARKETS).inputFiles() if "weekly_" in path]
+        scanned = history_features(held, MARKETS).inputFiles()
+    assert scanned and not [path for path in scanned if "weekly_" in path]
 
 
 def test_pricing_reads_stored_snapshots_and_computes_them_once(spark, data_dir, seasons, warehouse):

@@ -193,7 +193,9 @@ def test_a_one_row_batch_leaves_all_stored_files_alone(catalog, games, warehouse
         "defenses": lambda at: stats.track_defenses(deliver("weekly_stats", at), warehouse),
         "lateness": lambda at: stats.track_lateness(deliver("weekly_stats", at), games, warehouse),
         "form": lambda at: form.track_form(deliver("weekly_stats", at), warehouse),
-        "corrections": lambda at: stats.apply_corrections(deliver("stat_corrections", at), warehouse),
+        "corrections": lambda at: stats.apply_corrections(
+            deliver("stat_corrections", at), warehouse
+        ),
         "settle": lambda at: lines.settle_lines(
             deliver("prop_lines", at), deliver("weekly_stats", at), warehouse
         ),
