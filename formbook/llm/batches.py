@@ -6,6 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 3 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it names a size itself.
+
+    A batch is held several times outside the heap, in buffers that outlive the task. The setting
+    is read when a job runs, so it has to stay in place for the frames that operators return.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, TEXT_BATCH_BYTES)
 
 
 def bounded_slices(

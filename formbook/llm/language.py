@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.errors import TrainingError
-from formbook.llm.batches import as_objects, bounded_slices, offsets_of
+from formbook.llm.batches import as_objects, bounded_slices, offsets_of, use_small_batches
 from formbook.llm.columns import utf8
 from formbook.llm.frames import ORIGINAL, original, restored
 from formbook.llm.scripts import (
@@ -63,6 +63,7 @@ def train_language_model(docs: DataFrame, *, max_languages: int = 256) -> Langua
     The model takes 256 kB per language whatever the corpus, and more than ``max_languages`` are an
     error. A label whose texts have no letter is not learned; without any, the model is empty.
     """
+    use_small_batches(docs.sparkSession)
     alphabet = unicode_alphabet()
     labelled = docs.where(F.isnotnull("lang")).select("lang", utf8("text").alias("text"))
     counted = labelled.mapInArrow(
@@ -108,6 +109,7 @@ def identify_languages(
             [_predict(_decoded(rows["text"]), model, alphabet, penalty) for rows in slices]
         )
 
+    use_small_batches(docs.sparkSession)
     judged = docs.select(original(docs), predict(utf8("text")).alias("found"))
     return restored(judged.select(ORIGINAL, "found.*"), ["lang_pred", "score", "spans"])
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from formbook.functions.columns import let
-from formbook.llm.batches import as_objects, bounded_slices
+from formbook.llm.batches import as_objects, bounded_slices, use_small_batches
 from formbook.llm.bloom import ShardedFilter, seen_twice
 from formbook.llm.columns import document_key, or_empty, utf8
 from formbook.llm.frames import ORIGINAL, attach, hot_keys, original, restored, row_no, sieve
@@ -79,6 +79,7 @@ def _suspected_lines(docs: DataFrame, min_chars: int, max_filter_bytes: int) ->
         keys = (key for text in batch["text"] for key in _lines_by_key(text.as_py(), min_chars))
         return np.fromiter(map(xxh3_64_intdigest, keys), np.uint64)
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(
         F.col("doc_id").cast("long"), document_key().alias("document"), utf8("text").alias("text")
     )

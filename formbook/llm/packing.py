@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.batches import bounded_slices, offsets_of
+from formbook.llm.batches import bounded_slices, offsets_of, use_small_batches
 from formbook.llm.columns import or_empty
 from formbook.llm.tokens import Encoder
 
@@ -65,7 +65,8 @@ def pack_examples(
     Each row is an example: an array of ``parts``, by default its ``text`` as a single one. Its
     tokens are those of the parts in turn and then ``end_id``, which bears loss. It is cut where it
     would exceed a limit alone. With ``cut_for_gap``, a piece is also cut to fill a gap of that many
-    tokens or more into which nothing fits whole; that suits plain documents.
+    tokens or more into which nothing fits whole; that suits plain documents. Examples are
+    packed in pools of at most ``pool_bytes`` of text, each from a single Arrow batch.
 
     A piece has its example's ``doc_id``, number (``example``) and ``doc_tokens``; its ``start``
     there, ``length`` and ``loss_tokens``; its ``sequence_id`` and gapless ``offset``; its ``ids``
@@ -89,6 +90,7 @@ def pack_examples(
                 yield _as_batch(examples, pool, placed, next_sequence)
                 next_sequence += int(placed[:, 1].max()) + 1
 
+    use_small_batches(rows.sparkSession)
     given = F.array(part(F.col("text"))) if parts is None else F.coalesce(parts, F.array())
     clean = F.transform(
         given,

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.llm.batches import use_small_batches
 from formbook.llm.columns import never_null, utf8
 from formbook.llm.frames import attach, row_no
 from formbook.llm.text_statistics import STATISTICS, text_statistics
@@ -156,6 +157,7 @@ def _measure(docs: DataFrame, host: Column, path: Column) -> DataFrame:
             keys = batch.drop_columns("text")
             yield pa.record_batch([*keys.columns, *values.T], [*keys.column_names, *STATISTICS])
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(
         F.col("doc_id").cast("long"),
         never_null(host).alias("host"),

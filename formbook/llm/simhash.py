@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from formbook.llm.batches import use_small_batches
 from formbook.llm.columns import document_key, utf8
 from formbook.llm.components import connected_components
 from formbook.llm.frames import ROW_NO, attach, original, restored, row_no, sieve
@@ -114,6 +115,7 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
             signed = np.fromiter(found, np.uint64).view(np.int64)
             yield batch.drop_columns("text").append_column("fingerprint", pa.array(signed))
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(
         F.col("doc_id").cast("long"), document_key().alias("document"), utf8("text").alias("text")
     )
