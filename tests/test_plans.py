@@ -6,16 +6,17 @@ import pytest
 
 from formbook.markets import MARKETS
 from formbook.operators.medians import merged_sketches
-from formbook.plans.audits import namesakes
+from formbook.plans.audits import namesakes, quarantine_bad_keys
 from formbook.plans.corrections import with_corrections
 from formbook.plans.features import history_features
 from formbook.plans.history import store_features
 from formbook.plans.pricing import describe_lines
 from formbook.plans.snapshots import StoredHistory
-from formbook.queries.histories import defense_allowed_rolling
+from formbook.queries.histories import defense_allowed_rolling, supplier_week_history
 from formbook.queries.inputs import seasons_in
 from formbook.queries.loading_steps import elapsed_days, home_flag
 from formbook.sources.catalog import Catalog
+from formbook.sources.feeds import ARCHIVE
 from tests.helpers import configured, data_files, physical_plan
 
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "Python", "Broadcast")
@@ -78,6 +79,31 @@ def test_a_name_with_very_many_ids_is_salted(spark):
     assert "_salt" in physical_plan(found) and found.where("ids_for_name = 9000").count() == 9000
 
 
+def test_a_year_full_of_bad_keys_is_salted(spark, warehouse):
+    rows = spark.range(9000).selectExpr(
+        "id AS row_id", "2016 AS file_year", "'2016' AS season", "'PO' AS week"
+    )
+    rows.write.parquet(warehouse.path("raw/weekly_archive.parquet"))
+    feed = Catalog(spark, warehouse.path("raw")).feed(ARCHIVE)
+    found = quarantine_bad_keys(feed, warehouse.table("quarantine"))
+    assert "_salt" in physical_plan(found) and found.where("file_rows = 9000").count() == 9000
+
+
+def test_a_brand_week_with_very_many_suppliers_is_salted(spark, tmp_path):
+    items = spark.range(9000).selectExpr(
+        "id AS l_suppkey",
+        "0L AS l_partkey",
+        "2D AS l_quantity",
+        "if(id < 10, DATE '2024-01-01', DATE '2024-01-08') AS l_shipdate",
+    )
+    parts = spark.range(1).selectExpr("id AS p_partkey", "'only' AS p_brand")
+    items.write.parquet(str(tmp_path / "lineitem.parquet"))
+    parts.write.parquet(str(tmp_path / "part.parquet"))
+    found = supplier_week_history(spark, str(tmp_path))
+    assert "_salt" in physical_plan(found)
+    assert dict(found.groupBy("brand_l5").count().collect()) == {None: 10, 20.0: 8990}
+
+
 def test_sketches_are_merged_in_two_levels(spark):
     plan = physical_plan(merged_sketches(spark.range(100), ["id"]))
     assert "SinglePartition" not in plan and plan.count("Exchange hashpartitioning") == 2
