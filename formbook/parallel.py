@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from operator import call
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,6 +15,16 @@ _JOBS_AT_ONCE = 4
 
 def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """``job`` of every item, in order. The jobs keep the caller's job group and scheduler pool."""
+    return list(outcomes(spark, job, items))
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of unlike jobs, none of which needs what another writes."""
+    return side_by_side(spark, call, jobs)
+
+
+def outcomes[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> Iterator[R]:
+    """Like :func:`side_by_side`, but a failure is raised only after the results before it."""
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in started]
+    return (future.result() for future in started)

@@ -16,6 +16,7 @@ from formbook.models.ridge import ALPHA, fit_ridge
 from formbook.models.store import MarketModel, ModelStore
 from formbook.operators.moments import Moments
 from formbook.operators.splits import number_copies, season_holdout, seeded_share
+from formbook.parallel import outcomes
 from formbook.plans.features import history_features, market_fills, median_fills, training_table
 from formbook.plans.history import plain_table_path
 from formbook.plans.panel import Seasons
@@ -33,9 +34,13 @@ _COPY = "_copy"
 def train_markets(
     warehouse: Warehouse, markets: Sequence[Market] = MARKETS, alpha: float = ALPHA
 ) -> None:
-    """Train each market in turn on its stored table and save it; the first failure ends the run."""
-    for market in markets:
-        train_and_save([read_examples(warehouse, market)], ModelStore.of(warehouse), alpha)
+    """Train the markets on their stored tables, and save them in turn up to the first failure."""
+
+    def fit(market: Market) -> list[MarketModel]:
+        return fit_models([read_examples(warehouse, market)], alpha)
+
+    for models in outcomes(warehouse.spark, fit, markets):
+        _save(models, ModelStore.of(warehouse))
 
 
 def read_examples(warehouse: Warehouse, market: Market) -> Examples:
@@ -97,7 +102,11 @@ def examples_of(
 
 
 def train_and_save(markets: Sequence[Examples], store: ModelStore, alpha: float = ALPHA) -> None:
-    for model in fit_models(markets, alpha):
+    _save(fit_models(markets, alpha), store)
+
+
+def _save(models: Sequence[MarketModel], store: ModelStore) -> None:
+    for model in models:
         store.save(model)
         log.info("Saved the model of %s with sigma %.2f", model.market.name, model.sigma)
 

@@ -48,7 +48,12 @@ def stored_examples(warehouse: Warehouse, keep: Sequence[str] = ()) -> list[Exam
 
 def saved_models(seasons: Seasons, warehouse: Warehouse) -> list[MarketModel]:
     """Store the features, train all markets on them, and return the models as they load again."""
-    store = ModelStore.of(warehouse)
     store_features(seasons, warehouse, MARKETS)
-    train_and_save(stored_examples(warehouse), store)
-    return [store.load(market) for market in MARKETS]
+    return train_and_load(stored_examples(warehouse), warehouse)
+
+
+def train_and_load(markets: Sequence[Examples], warehouse: Warehouse) -> list[MarketModel]:
+    """Train and save the markets' models, and return them as they load again."""
+    store = ModelStore.of(warehouse)
+    train_and_save(markets, store)
+    return [store.load(examples.market) for examples in markets]
