@@ -7,6 +7,7 @@ from formbook.queries.histories import opponent_adjusted_ratings
 from formbook.queries.inputs import lines_in
 from formbook.sources.literals import small_frame
 from tests.compare import assert_same_rows
+from tests.helpers import physical_plan
 
 RATINGS = (
     "season long, team string, games_for long, games_against long, "
@@ -61,5 +62,15 @@ def test_games_across_blocks_are_taken_into_account(spark):
     )
 
 
+def test_a_problem_with_very_many_members_is_salted(spark):
+    meetings = spark.range(2500).selectExpr(
+        "0 AS problem", "2 * id AS left", "2 * id + 1 AS right", "id % 2 * 8D AS value"
+    )
+    solved = effects.crossed_effects(meetings.withColumn("cluster", F.expr("left div 100")), 2.0)
+    assert "_salt" in physical_plan(solved)
+    # Each value is 4 from the mean, which two effects and a penalty of 2 share equally.
+    assert dict(solved.groupBy(F.round("effect", 9)).count().collect()) == {-1.0: 2500, 1.0: 2500}
+
+
 def test_no_games(spark):
     assert adjusted_ratings(small_frame(spark, [], LINES), "receiving_yards").isEmpty()
