@@ -18,23 +18,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.llm.columns import constant_array, last_reached, sortable_bytes, utf8
-from formbook.llm.frames import original, restored, shuffle_partitions
-from formbook.sources.scratch import staged
+from formbook.llm.frames import original, restored, row_no, shuffle_partitions
+from formbook.sources.scratch import stage, staged
 
 _PROBES_PER_ROUND = 4096
 _BYTES_PER_RANGE = 256 << 20
 # Bounds the histogram, which the submitting side holds. Beyond it, ranges grow instead.
 _MAX_RANGES = 1 << 16
-_GROUP_DIGITS = 16
+# Sorts before every hexadecimal digit, so a group comes before those whose names extend its own.
+_END_OF_GROUP = "-"
 _LARGEST_WHOLE_GROUP = 0.1
 
 
 class KeyRange(NamedTuple):
-    """The rows that one task sorts: those from ``first_key`` up to the next range's."""
+    """The rows that one task sorts: those from ``first_key`` up to the next range's.
+
+    A range ``is_tied`` if rows with one and the same key fill over half of a task.
+    """
 
     first_key: str
     shard: int
     first_slot: int
+    is_tied: bool = False
 
 
 class _Bin(NamedTuple):
@@ -49,23 +54,32 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``size`` (UTF-8 bytes of the text plus 1), ``shard`` and ``slot`` (gapless from 0).
 
-    Shards and slots follow ``key``, a text or binary column with null as empty. By default the
-    order is random but repeatable, and equal texts lie together by ``doc_id``. Such a group stays
-    in one shard unless it exceeds a tenth of it, or half of what one task sorts.
+    Shards and slots follow ``key``, a text or binary column with null as empty. By default it is a
+    hash of the text, so the order is random but repeatable. Rows with one key lie together, by
+    ``doc_id`` with null last. Such a group stays in one shard unless it exceeds a tenth of it, or
+    half of what one task sorts.
 
     Each boundary is within ``tolerance`` of a shard's size from its ideal place, or else as near
-    as whole documents and groups allow. Rows with equal keys, by default those equal in ``doc_id``
-    and ``text``, share a shard. A null text has size 1. With few rows, some shards stay empty.
+    as whole documents and groups allow. A null text has size 1. With few rows, some shards stay
+    empty. Repeated rows each get a slot; if one row's repeats overfill a task, the table is stored
+    once more to tell them apart.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("shards must be positive, and tolerance must not be negative")
-    by_text = F.concat(sortable_bytes(F.xxhash64("text")), sortable_bytes(F.col("doc_id")))
+    by_text, by_id = sortable_bytes(F.xxhash64("text")), sortable_bytes(F.col("doc_id"))
+    if key is None:
+        group, within = by_text, by_id
+    else:
+        group, within = F.coalesce(key.cast("binary"), F.lit(b"")), F.concat(by_id, by_text)
     keyed = docs.select(
         original(docs),
-        F.hex(by_text if key is None else F.coalesce(key.cast("binary"), F.lit(b""))).alias("key"),
+        F.concat_ws(_END_OF_GROUP, F.hex(group), F.hex(within)).alias("key"),
         (F.length(utf8("text")).cast("long") + 1).alias("size"),
     )
-    ranges = find_ranges(keyed, shards, tolerance, _GROUP_DIGITS if key is None else None)
+    ranges = find_ranges(keyed, shards, tolerance)
+    if any(each.is_tied for each in ranges):
+        keyed = stage(keyed.withColumn("key", F.concat("key", F.hex(sortable_bytes(row_no())))))
+        ranges = find_ranges(keyed, shards, tolerance)
     placed = keyed.withColumn("range", range_of(ranges, F.col("key")))
     exchanged = placed.repartitionById(len(ranges), "range")
 
@@ -85,12 +99,10 @@ def range_of(ranges: Sequence[KeyRange], key: Column) -> Column:
     return last_reached([each.first_key for each in ranges], key)
 
 
-def find_ranges(
-    keyed: DataFrame, shards: int = 1, tolerance: float = 0.001, group_digits: int | None = None
-) -> list[KeyRange]:
+def find_ranges(keyed: DataFrame, shards: int = 1, tolerance: float = 0.001) -> list[KeyRange]:
     """Divide rows with a hexadecimal ``key`` and a positive ``size`` into ascending ranges.
 
-    Keys that agree in their first ``group_digits`` form a group, which is kept whole if small.
+    Keys that agree up to a hyphen form a group, which is kept whole if small.
     """
     with staged(keyed.select("key", "size")) as keys:
         bins = _count(keys, [])
@@ -103,8 +115,8 @@ def find_ranges(
         slack = tolerance * shard_size
 
         def group_of(each: _Bin) -> str | None:
-            group = each.first[:group_digits]
-            return group if each.last[:group_digits] == group else None
+            first, last = (key.partition(_END_OF_GROUP)[0] for key in (each.first, each.last))
+            return first if first == last else None
 
         def is_coarse(each: _Bin, before: int) -> bool:
             if each.first == each.last:
@@ -152,10 +164,12 @@ def _as_ranges(
         each, before = running
         return (2 * before + each.size) * shards * ranges_per_shard // (2 * total)
 
+    half_a_task = total / (2 * shards * ranges_per_shard)
     ranges, filled = [], [0] * shards
     for number, members in groupby(_running(bins), place):
         own = [each for each, _ in members]
         shard = number // ranges_per_shard
-        ranges.append(KeyRange(own[0].first, shard, filled[shard]))
+        is_tied = any(each.rows > 1 and each.size > half_a_task for each in own)
+        ranges.append(KeyRange(own[0].first, shard, filled[shard], is_tied))
         filled[shard] += sum(each.rows for each in own)
     return ranges

@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from formbook.llm import queries
@@ -43,6 +44,29 @@ def test_a_third_of_all_rows_being_copies_spoils_neither_shards_nor_tasks(spark)
     assert max(Counter(row.task for row in rows).values()) < 2 * len(rows) / 24
 
 
+def test_a_hot_value_of_a_given_key_is_divided_and_small_ones_stay_whole(spark):
+    sources = [f"site{at % 500}" if at % 3 else "site2" for at in range(6000)]
+    docs = frame(spark, [(at, prose(at, 10), "en", source) for at, source in enumerate(sources)])
+    sharded = assign_shards(docs, 8, key=F.col("source"))
+    rows = sharded.withColumn("task", F.spark_partition_id()).collect()
+    placed = [(row.source, row.doc_id) for row in sorted(rows, key=lambda r: (r.shard, r.slot))]
+    assert placed == sorted(zip(sources, range(6000), strict=True))
+    assert len({(row.source, row.shard) for row in rows if row.source != "site2"}) == 499
+    sizes = shard_sizes(rows)
+    assert len(sizes) == 8 and max(sizes) < 1.03 * min(sizes)
+    assert max(Counter(row.task for row in rows).values()) < 1.1 * len(rows) / 8
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_third_of_all_rows_being_one_repeated_row_is_divided_too(spark, doc_id):
+    repeated = (doc_id, prose(0, 10), "en", "web")
+    given = [(at, prose(at, 10), "en", "web") if at % 3 else repeated for at in range(6000)]
+    rows = assign_shards(frame(spark, given), 8).collect()
+    assert Counter(row[:4] for row in rows) == Counter(given)
+    sizes = shard_sizes(rows)
+    assert len(sizes) == 8 and max(sizes) < 1.005 * min(sizes)
+
+
 def test_a_given_key_orders_shards_and_slots_despite_long_common_prefixes(spark):
     names = [None, "", *(f"{'é' * 30}/{at * at}" for at in range(2000))]
     rows = assign_shards(texts(spark, names), 4, key=F.col("text"), tolerance=0).collect()
