@@ -123,11 +123,16 @@ def with_history(
         Window.unboundedPreceding, -1
     )
     has_key, has_running_key = all_present(key), all_present([*key, *running_by])
-    # Opening rows carry key columns, but stand for no row of the history.
-    is_real = F.col(_ROLE) != _OPENING
-    features = {
-        f.name: F.when(has_key, f.over(same_key, F.when(is_real, F.col(f.column)))) for f in recent
-    } | {s.name: F.when(has_running_key, F.sum(s.name).over(all_earlier)) for s in running}
+    in_openings = {name.lower() for name in (*key, *running_by, *(s.name for s in running))}
+
+    def value(column: str) -> Column:
+        """Null in opening rows, which stand for no row. A masked copy widens the shuffle."""
+        if column.partition(".")[0].lower() in in_openings:
+            return F.when(F.col(_ROLE) != _OPENING, F.col(column))
+        return F.col(column)
+
+    features = {f.name: F.when(has_key, f.over(same_key, value(f.column))) for f in recent}
+    features |= {s.name: F.when(has_running_key, F.sum(s.name).over(all_earlier)) for s in running}
     return work.withColumns(features).where(F.col(_ROLE) == _OWN).drop(_SLICE, _ROLE)
 
 
