@@ -54,7 +54,8 @@ class Seasons:
         with ExitStack() as kept:
             facts = self.facts
             if not facts.is_stored:
-                facts = replace(facts, rows=kept.enter_context(staged(facts.rows)), is_stored=True)
+                rows = kept.enter_context(staged(facts.rows, facts.row_count))
+                facts = replace(facts, rows=rows, is_stored=True)
             seasons = replace(self, facts=facts)
             if seasons.sample:
                 kept.callback(seasons.sample.rows.persist().unpersist)

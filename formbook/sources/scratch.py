@@ -18,6 +18,8 @@ from formbook.errors import FormbookError
 from formbook.sources.files import locate
 
 _SETTING = "spark.checkpoint.dir"
+# Below this, another file costs more than another task gains.
+_LEAST_FILE_ROWS = 50_000
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -34,17 +36,25 @@ def stage(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """Compute the frame once and keep it until the ``with`` block ends."""
+def staged(frame: DataFrame, row_count: int | None = None) -> Iterator[DataFrame]:
+    """Compute the frame once and keep it until the ``with`` block ends.
+
+    Given the ``row_count``, no file gets more than one core's share, so later passes use all cores
+    even where the source could not be split.
+    """
     folder = scratch_folder(frame.sparkSession)
     try:
-        yield _write_and_read(frame, folder)
+        yield _write_and_read(frame, folder, row_count)
     finally:
         _remove_own(frame.sparkSession, folder)
 
 
-def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(f"{folder}/rows")
+def _write_and_read(frame: DataFrame, folder: str, row_count: int | None = None) -> DataFrame:
+    writer = frame.write
+    if row_count is not None:
+        share = row_count // frame.sparkSession.sparkContext.defaultParallelism + 1
+        writer = writer.option("maxRecordsPerFile", max(share, _LEAST_FILE_ROWS))
+    writer.parquet(f"{folder}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
