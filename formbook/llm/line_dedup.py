@@ -1,9 +1,10 @@
 """Removing lines that many documents share, such as menus and licence notices.
 
 One scan fills Bloom filters with the hashes of all lines. A second one picks out the lines that
-the twice-seen filter suspects. Only those are shuffled, with their full keys, so neither a false
-suspicion nor a hash collision costs a line. Documents that lose nothing then bypass the join with
-the lists of dropped lines.
+the twice-seen filter suspects. Each task's distinct suspects are shuffled once in full, to confirm
+which digests stand for a single line. Those then travel as digests and any others as texts, so
+neither a false suspicion nor a collision costs a line. Documents that lose nothing bypass the join
+with the lists of dropped lines.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ def drop_repeated_lines(
     min_documents: int = 3,
     keep: Literal["first", "last"] = "first",
     max_filter_bytes: int = 128 << 20,
+    digest_bits: int = 64,
 ) -> DataFrame:
     """Every row with its ``text`` cleaned, ``n_lines`` (before cleaning) and ``n_dropped``.
 
@@ -49,12 +51,17 @@ def drop_repeated_lines(
     A null or empty text is one empty line and stays as it is; a text that loses all lines becomes
     empty. Rows that share a ``doc_id`` count as one document. A row without one loses lines like
     any other, but neither counts nor keeps them. An empty table gives no rows.
-    ``max_filter_bytes`` bounds the broadcast filter; a fuller filter only suspects more lines.
+    ``max_filter_bytes`` bounds the broadcast filter; a fuller filter only suspects more lines, as
+    fewer ``digest_bits`` only shuffle more texts.
     """
     if min_documents < 2 or keep not in ("first", "last"):
         raise ValueError("min_documents must be at least 2, and keep 'first' or 'last'")
-    with staged(_suspected_lines(docs, min_chars, max_filter_bytes)) as suspects:
-        drops = stage(_confirmed_drops(suspects, min_documents, keep))
+    if not 1 <= digest_bits <= 64:
+        raise ValueError("digest_bits must be between 1 and 64")
+    digest = F.shiftrightunsigned(F.xxhash64("key"), 64 - digest_bits)
+    suspected = _suspected_lines(docs, min_chars, max_filter_bytes).withColumn("digest", digest)
+    with staged(suspected) as suspects, staged(_collisions(suspects)) as collisions:
+        drops = stage(_confirmed_drops(_abridged(suspects, collisions), min_documents, keep))
         hot = hot_keys(suspects, "document", spread_by="partition")
 
     keyed = docs.select(original(docs), document_key().alias("document"))
@@ -119,6 +126,20 @@ def _suspects_among(rows: pa.RecordBatch, twice: ShardedFilter, min_chars: int)
     )
 
 
+def _collisions(suspects: DataFrame) -> DataFrame:
+    """The digests that different keys share."""
+    keys = suspects.select("digest", "key").distinct()
+    return keys.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+
+
+def _abridged(suspects: DataFrame, collisions: DataFrame) -> DataFrame:
+    """The suspects with shorter keys, which are equal exactly where the full ones are."""
+    doubtful, confirmed = sieve(suspects, collisions, "digest")
+    # No line holds a line feed, so no digest can be taken for one.
+    short_key = F.concat(F.lit(b"\n"), F.unhex(F.hex("digest")))
+    return doubtful.unionByName(confirmed.withColumn("key", short_key))
+
+
 def _confirmed_drops(suspects: DataFrame, min_documents: int, keep: str) -> DataFrame:
     """Per document that loses lines, their numbers."""
     keeper = F.min("doc_id") if keep == "first" else F.max("doc_id")

@@ -70,6 +70,15 @@ def test_odd_rows_match_brute_force_even_with_a_full_filter(spark, keep, choose,
     assert_clashes_survive(found, replaced=["N_Lines"])
 
 
+@pytest.mark.parametrize("digest_bits", [1, 9])
+def test_lines_whose_digests_collide_are_told_apart_by_their_texts(spark, digest_bits):
+    rows = [(at, f"{prose(at % 150, 9)}\n{prose(1000 + at % 170, 9)}") for at in range(400)]
+    docs = frame(spark, rows, "doc_id long, text string")
+    found = drop_repeated_lines(docs, digest_bits=digest_bits).collect()
+    assert outcome(found) == brute_force(rows, min)
+    assert {row.n_dropped for row in found} == {0, 1, 2}
+
+
 def test_a_line_in_most_documents_with_too_many_of_them_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "_MAX_SIEVE_WORDS", 4)
     rows = [(at, f"{prose(at, 9)}\n{NOTICE if at % 4 else ''}") for at in range(2000)]
