@@ -52,10 +52,7 @@ class Table:
     @property
     def partition(self) -> Column:
         """The name of a row's partition, such as ``season=2024/week=3``."""
-        parts = [
-            F.coalesce(F.concat(F.lit(f"{name}="), name), F.raise_error(f"A row has no {name}"))
-            for name in self.partition_by
-        ]
+        parts = [F.concat(F.lit(f"{name}="), _required(name)) for name in self.partition_by]
         return F.concat_ws("/", *parts)
 
     def partitions_at(self, places: Iterable[Sequence[int]]) -> set[str]:
@@ -141,15 +138,14 @@ class Table:
             names = [name for name in free if free[name] == other]
             slot = F.when(self.partition.isin(names), other).otherwise(slot)
 
-        written = Observation()
-        observed = rows.observe(
-            written, F.count("*").alias("rows"), F.collect_set(self.partition).alias("partitions")
-        )
+        # Metrics run outside generated code, so they gather values and leave the naming for later.
+        written, places = Observation(), F.collect_set(F.array(*map(_required, self.partition_by)))
+        observed = rows.observe(written, F.count("*").alias("rows"), places.alias("places"))
         writer = observed.withColumn(_SLOT, slot).write.partitionBy(_SLOT, *self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._data)
 
         layers = {name: list(own) for name, own in kept.items() if own}
-        for name in written.get["partitions"]:
+        for name in self.partitions_at(written.get["places"]):
             beside = [] if tier is None else layers.get(name, [])
             layers[name] = [*beside, _Layer(free.get(name, usual), tier)]
         record = {"version": uuid4().hex, "notes": notes, "schema": rows.schema.jsonValue()}
@@ -182,6 +178,10 @@ class Table:
         return {name: [_Layer(*layer) for layer in own] for name, own in listed.items()}
 
 
+def _required(name: str) -> Column:
+    return F.coalesce(F.col(name), F.raise_error(f"A row has no {name}"))
+
+
 def _free_slot(layers: Sequence[_Layer]) -> int:
     used = {layer.slot for layer in layers}
     return next(slot for slot in count() if slot not in used)
