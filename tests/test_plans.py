@@ -39,6 +39,11 @@ def test_features_need_no_broadcast_python_or_single_task(seasons, nothing_is_sm
     assert plan.count("SortMergeJoin") == 2
 
 
+def test_features_leave_the_shuffle_by_player_without_another(seasons, nothing_is_small):
+    plan = physical_plan(history_features(seasons, MARKETS))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan)[0] == "player"
+
+
 def test_the_feature_plan_of_a_build_scans_no_raw_feed(seasons):
     with seasons.held() as held:
         scanned = history_features(held, MARKETS).inputFiles()
