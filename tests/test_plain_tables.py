@@ -11,7 +11,9 @@ import pytest
 from formbook.errors import MissingInputError, TrainingError
 from formbook.markets import PASS_YARDS
 from formbook.models.store import ModelStore
-from formbook.plans.training import train_from_files
+from formbook.operators import passes
+from formbook.plans.history import plain_table_path
+from formbook.plans.training import read_plain_examples, train_from_files
 from formbook.queries import training_steps, training_steps_sql
 from tests.compare import assert_matches_sql
 
@@ -53,3 +55,13 @@ def test_the_listed_metadata_has_its_build_time(spark, data_dir):
     for row in listed.collect():
         age = datetime.now(UTC) - datetime.fromisoformat(row.built_at_utc)
         assert timedelta(0) <= age < timedelta(minutes=30)
+
+
+def test_copies_numbered_in_passes_are_split_as_in_one(spark, tmp_path, monkeypatch):
+    rows = spark.range(600).selectExpr("id % 200 AS y", "nullif(id % 2, 0) AS days_rest")
+    rows.write.parquet(plain_table_path(str(tmp_path), PASS_YARDS))
+    whole = read_plain_examples(spark, str(tmp_path), PASS_YARDS).rows
+    monkeypatch.setattr(passes, "ROWS_PER_PASS", 200)
+    parted = read_plain_examples(spark, str(tmp_path), PASS_YARDS).rows
+    assert len({path.rpartition("/")[0] for path in parted.inputFiles()}) == 3
+    assert Counter(parted.collect()) == Counter(whole.collect())
