@@ -7,6 +7,7 @@ must be given the markets that the history was built for.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from formbook.sources.warehouse import Warehouse
 
 # Everything that a line contributes to the features of any row.
 _DATED_LINE = (*FACT_COLUMNS, "is_home", "game_date")
+# Sparing unchanged players takes two more shuffles, which pays only up to this share of the lines.
+_MOST_SINGLED_OUT = 0.25
 
 
 def catch_up_history(
@@ -106,8 +109,9 @@ def refresh_history(
     """
     warehouse.features.annotate(origin=seasons.origin)
     with seasons.held() as seasons:
-        lines = seasons.attach_games(seasons.lines).select(*_DATED_LINE)
-        _recompute_changed(warehouse, lines, markets, seasons.facts.names_opponents, seasons.heavy)
+        names_opponents = seasons.facts.names_opponents
+        with staged(seasons.attach_games(seasons.lines).select(*_DATED_LINE)) as lines:
+            _recompute_changed(warehouse, lines, markets, names_opponents, seasons.heavy)
     publish_tables(warehouse, markets, log_changes=True)
 
 
@@ -126,13 +130,18 @@ def _recompute_changed(
     names_opponents: bool,
     heavy: HeavyKeys,
 ) -> None:
-    """Redo the players whose lines differ from the stored ones, and all the defences."""
+    """Redo all the defences, and the players whose lines differ; all players if those are many."""
     stored = _stored_features(warehouse, markets)
     with staged(_changed_players(stored, lines)) as changed:
-        first_season = changed.agg(F.min("first_season")).first()[0]
+        first_season, their_lines = changed.agg(F.min("first_season"), F.sum("lines")).first()
         if first_season is None:
             warehouse.features.annotate(names_opponents=names_opponents)
             return
+        if their_lines > _MOST_SINGLED_OUT * stored.count():
+            attach = partial(with_defense_features, lines=lines, markets=markets, heavy=heavy)
+            revised = with_player_features(lines, markets, attach)
+            revise_features(warehouse, revised, first_season, names_opponents=names_opponents)
+            return
         players = changed.select("player")
         with staged(having_key(lines, players, heavy=heavy)) as affected:
             redone = with_player_features(affected, markets)
@@ -147,17 +156,20 @@ def _week_digests(lines: DataFrame) -> dict[Week, int]:
 
 
 def _changed_players(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each player whose lines differ, with the first season in which they do.
+    """Each player whose lines differ, with the first season in which they do and their ``lines``.
 
     Equal lines cancel in an exclusive-or of their hashes, so only digests are shuffled.
     """
     hashed = ["player", "season", row_hash(_DATED_LINE).alias("hash")]
     return (
-        before.select(*hashed)
-        .unionByName(after.select(*hashed))
+        before.select(*hashed, F.lit(0).alias("lines"))
+        .unionByName(after.select(*hashed, F.lit(1).alias("lines")))
         .groupBy("player", "season")
-        .agg(F.bit_xor("hash").alias("difference"))
-        .where(F.col("difference") != 0)
+        .agg((F.bit_xor("hash") != 0).alias("differs"), F.sum("lines").alias("lines"))
         .groupBy("player")
-        .agg(F.min("season").alias("first_season"))
+        .agg(
+            F.min(F.when(F.col("differs"), F.col("season"))).alias("first_season"),
+            F.sum("lines").alias("lines"),
+        )
+        .dropna(subset="first_season")
     )
