@@ -4,19 +4,23 @@ import re
 
 import pytest
 
-from formbook.markets import MARKETS
+from formbook.markets import MARKETS, RECEPTIONS
+from formbook.operators import salting
 from formbook.operators.medians import merged_sketches
 from formbook.plans.audits import namesakes, quarantine_bad_keys
 from formbook.plans.corrections import with_corrections
 from formbook.plans.features import history_features
 from formbook.plans.history import store_features
 from formbook.plans.pricing import describe_lines
-from formbook.plans.snapshots import StoredHistory
+from formbook.plans.snapshots import StoredHistory, leak_free_features
 from formbook.queries.histories import defense_allowed_rolling, supplier_week_history
 from formbook.queries.inputs import seasons_in
 from formbook.queries.loading_steps import elapsed_days, home_flag
+from formbook.queries.tables import market_receptions_leak_free
+from formbook.queries.tables_sql import LEAK_FREE_RECEPTIONS_SQL
 from formbook.sources.catalog import Catalog
 from formbook.sources.feeds import ARCHIVE
+from tests.compare import assert_matches_sql
 from tests.helpers import configured, data_files, physical_plan
 
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "Python", "Broadcast")
@@ -44,6 +48,19 @@ def test_features_leave_the_shuffle_by_player_without_another(seasons, nothing_i
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan)[0] == "player"
 
 
+def test_leak_free_means_need_no_join_with_snapshots(seasons):
+    assert "valid_through" not in physical_plan(leak_free_features(seasons, RECEPTIONS))
+
+
+def test_leak_free_means_are_salted_if_one_name_crowds_a_week(spark, crowded_dir, monkeypatch):
+    # With tasks this small, the crowded week fills one.
+    monkeypatch.setattr(salting, "SLICES_PER_PARTITION", 1)
+    crowded = physical_plan(leak_free_features(seasons_in(spark, crowded_dir), RECEPTIONS))
+    assert "valid_through" in crowded and "_salt" in crowded
+    table = market_receptions_leak_free(spark, crowded_dir)
+    assert_matches_sql(table, LEAK_FREE_RECEPTIONS_SQL, crowded_dir)
+
+
 def test_the_feature_plan_of_a_build_scans_no_raw_feed(seasons):
     with seasons.held() as held:
         scanned = history_features(held, MARKETS).inputFiles()
