@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from formbook.errors import TrainingError
 from formbook.models.examples import Examples
+from formbook.operators.slicing import in_bounded_tasks
 from formbook.operators.splits import SEED
 from formbook.schema import LABEL
 from formbook.sources import files
@@ -18,7 +19,8 @@ def fit_forest(
     examples: Examples, trees: int = 16, depth: int = 6, seed: int = SEED
 ) -> PipelineModel:
     """Learn from the training rows a pipeline that adds its prediction as ``mu``."""
-    if examples.train.isEmpty():
+    row_count = examples.train.count()
+    if not row_count:
         raise TrainingError(f"No training rows are left for {examples.market.name}")
     assembler = VectorAssembler(inputCols=list(examples.market.features), outputCol="features")
     forest = RandomForestRegressor(
@@ -31,7 +33,8 @@ def fit_forest(
         featureSubsetStrategy="0.5",
         seed=seed,
     )
-    return Pipeline(stages=[assembler, forest]).fit(examples.train)
+    # The learner caches each task's rows at many times their stored size.
+    return Pipeline(stages=[assembler, forest]).fit(in_bounded_tasks(examples.train, row_count))
 
 
 def save_forest(spark: SparkSession, model: PipelineModel, folder: str, rmse: float) -> None:
