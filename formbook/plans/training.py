@@ -72,13 +72,22 @@ def read_plain_examples(spark: SparkSession, folder: str, market: Market) -> Exa
     table = spark.read.parquet(path)
     is_test = season_holdout(table)
     if is_test is None:
-        parts = in_passes(table, table.columns, table.count())
-        table = union_all(stage(number_copies(part, _COPY)) for part in parts)
+        table = _with_copy_numbers(table)
         is_test = seeded_share(table, sorted(table.columns))
     examples = prepare_examples(table, market, is_test=is_test)
     return replace(examples, rows=examples.rows.drop(_COPY))
 
 
+def _with_copy_numbers(table: DataFrame) -> DataFrame:
+    """Tell identical rows apart. Where the line keys prove that there are none, no row moves."""
+    row_count = table.count()
+    has_key = set(LINE_KEY) <= set(table.columns)
+    if has_key and table.select(*LINE_KEY).distinct().count() == row_count:
+        return table.withColumn(_COPY, F.lit(0).cast("long"))
+    parts = in_passes(table, table.columns, row_count)
+    return union_all(stage(number_copies(part, _COPY)) for part in parts)
+
+
 def compute_examples(
     seasons: Seasons, markets: Sequence[Market] = MARKETS, keep: Sequence[str] = ()
 ) -> list[Examples]:

@@ -12,10 +12,12 @@ from formbook.errors import MissingInputError, TrainingError
 from formbook.markets import PASS_YARDS
 from formbook.models.store import ModelStore
 from formbook.operators import passes
+from formbook.operators.splits import number_copies, seeded_share
 from formbook.plans.history import plain_table_path
 from formbook.plans.training import read_plain_examples, train_from_files
 from formbook.queries import training_steps, training_steps_sql
 from tests.compare import assert_matches_sql
+from tests.helpers import column
 
 
 def test_junk_counts_as_zero_and_a_fifth_is_held_out_although_rows_repeat(warehouse, tmp_path):
@@ -65,3 +67,16 @@ def test_copies_numbered_in_passes_are_split_as_in_one(spark, tmp_path, monkeypa
     parted = read_plain_examples(spark, str(tmp_path), PASS_YARDS).rows
     assert len({path.rpartition("/")[0] for path in parted.inputFiles()}) == 3
     assert Counter(parted.collect()) == Counter(whole.collect())
+
+
+@pytest.mark.parametrize("keys", [600, 200], ids=["unique", "repeated"])
+def test_a_table_is_copied_for_its_split_only_if_line_keys_repeat(spark, tmp_path, keys):
+    rows = spark.range(600).selectExpr("'current' AS feed", f"id % {keys} AS row_id", "1D AS y")
+    path = plain_table_path(str(tmp_path), PASS_YARDS)
+    rows.write.parquet(path)
+    examples = read_plain_examples(spark, str(tmp_path), PASS_YARDS)
+    assert all(path in file for file in examples.rows.inputFiles()) == (keys == 600)
+
+    numbered = number_copies(rows, "_copy")
+    expected = numbered.where(seeded_share(numbered, sorted(numbered.columns)))
+    assert column(examples.test, "row_id") == column(expected, "row_id")
