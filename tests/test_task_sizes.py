@@ -7,6 +7,9 @@ from formbook.markets import RUSH_YARDS
 from formbook.models.examples import prepare_examples
 from formbook.models.forest import fit_forest
 from formbook.operators import slicing
+from formbook.plans.games import count_sides
+from formbook.sources.scratch import staged
+from tests.helpers import configured
 
 ROWS_PER_TASK = 100
 
@@ -26,3 +29,17 @@ def test_the_forest_learns_from_all_rows_in_bounded_tasks(spark, monkeypatch):
     monkeypatch.setattr(Pipeline, "fit", lambda _, rows: task_sizes(rows))
     sizes = fit_forest(prepare_examples(table, RUSH_YARDS, is_test=F.lit(False)))
     assert sum(sizes) == table.count() and max(sizes) == ROWS_PER_TASK
+
+
+def test_lines_meet_their_sides_in_bounded_tasks(spark, monkeypatch):
+    week = ("1L AS league_id", "2024L AS season", "id % 7 AS week")
+    ids = many_rows(spark, monkeypatch)
+    lines = ids.selectExpr(*week, "'current' AS feed", "id AS row_id", "string(id) AS team")
+    schedule = ids.selectExpr(*week, "string(id) AS home", "string(-1 - id) AS away")
+    with (
+        staged(lines) as lines,
+        staged(schedule) as schedule,
+        configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        sizes = task_sizes(count_sides(lines, schedule).where("home_games = 1"))
+    assert sum(sizes) == ids.count() and max(sizes) < 2 * ROWS_PER_TASK
