@@ -7,6 +7,7 @@ from formbook.markets import RUSH_YARDS
 from formbook.models.examples import prepare_examples
 from formbook.models.forest import fit_forest
 from formbook.operators import slicing
+from formbook.operators.history import Previous, with_history
 from formbook.plans.games import count_sides
 from formbook.sources.scratch import staged
 from tests.helpers import configured
@@ -43,3 +44,10 @@ def test_lines_meet_their_sides_in_bounded_tasks(spark, monkeypatch):
     ):
         sizes = task_sizes(count_sides(lines, schedule).where("home_games = 1"))
     assert sum(sizes) == ids.count() and max(sizes) < 2 * ROWS_PER_TASK
+
+
+def test_histories_are_sorted_in_bounded_tasks(spark, monkeypatch):
+    rows = many_rows(spark, monkeypatch).selectExpr("id", "id DIV 2 AS player")
+    described = with_history(rows, ["player"], ["id"], [Previous("before", "id")])
+    sizes = task_sizes(described.where("before = id - 1"))
+    assert 2 * sum(sizes) == rows.count() and max(sizes) < ROWS_PER_TASK
