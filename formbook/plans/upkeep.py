@@ -7,6 +7,7 @@ must be given the markets that the history was built for.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,16 @@ from formbook.functions.columns import row_hash
 from formbook.markets import MARKETS, Market, shared_means
 from formbook.operators.joins import having_key, lookup, union_all
 from formbook.operators.salting import HeavyKeys, find_heavy_keys
-from formbook.plans.features import with_defense_features, with_player_features
+from formbook.plans.features import (
+    PLAYER_ROLES,
+    history_features,
+    with_defense_features,
+    with_player_features,
+)
 from formbook.plans.games import Games
 from formbook.plans.history import publish_tables, revise_features
 from formbook.plans.panel import JOIN_KEYS, Seasons
-from formbook.schema import FACT_COLUMNS, LINE_KEY, PERIOD, PLAYER
+from formbook.schema import FACT_COLUMNS, LINE_KEY, PERIOD, PLAYER, TEAM_WEEK
 from formbook.seasons import Week, weeks_of
 from formbook.sources.scratch import staged
 from formbook.sources.warehouse import Warehouse
@@ -108,10 +114,15 @@ def refresh_history(
     Any kind of change is found: corrected, added and withdrawn lines, and rescheduled games.
     """
     warehouse.features.annotate(origin=seasons.origin)
-    with seasons.held() as seasons:
+    with replace(seasons, player_key=PLAYER_ROLES.entity).held() as seasons:
         names_opponents = seasons.facts.names_opponents
-        with staged(seasons.attach_games(seasons.lines).select(*_DATED_LINE)) as lines:
-            _recompute_changed(warehouse, lines, markets, names_opponents, seasons.heavy)
+        first_season = _start_of_broad_change(_stored_features(warehouse, markets), seasons)
+        if first_season is None:
+            with staged(seasons.attach_games(seasons.lines).select(*_DATED_LINE)) as lines:
+                _recompute_changed(warehouse, lines, markets, names_opponents, seasons.heavy)
+        else:
+            revised = history_features(seasons, markets)
+            revise_features(warehouse, revised, first_season, names_opponents=names_opponents)
     publish_tables(warehouse, markets, log_changes=True)
 
 
@@ -123,6 +134,22 @@ def _stored_features(warehouse: Warehouse, markets: Sequence[Market]) -> DataFra
     return stored
 
 
+def _start_of_broad_change(stored: DataFrame, seasons: Seasons) -> int | None:
+    """The first season to redo, if the facts alone change too many players to single them out.
+
+    Games are compared per team and week, so the lines need no shuffle to meet the schedule.
+    """
+    changed = _changed_players(stored, seasons.lines, FACT_COLUMNS)
+    first_season, their_lines = changed.agg(F.min("first_season"), F.sum("lines")).first()
+    if first_season is None or their_lines <= _MOST_SINGLED_OUT * stored.count():
+        return None
+    dated_week = [*TEAM_WEEK, "is_home", "game_date"]
+    earlier = stored.where(F.col("season") < first_season).select(*dated_week).distinct()
+    games = seasons.games.attach(earlier.select(*TEAM_WEEK, F.struct(*dated_week).alias("stored")))
+    moved = games.where(~F.col("stored").eqNullSafe(F.struct(*dated_week)))
+    return moved.agg(F.coalesce(F.min("season"), F.lit(first_season))).first()[0]
+
+
 def _recompute_changed(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -155,12 +182,14 @@ def _week_digests(lines: DataFrame) -> dict[Week, int]:
     return {Week(season, week): digest for season, week, digest in digests.collect()}
 
 
-def _changed_players(before: DataFrame, after: DataFrame) -> DataFrame:
+def _changed_players(
+    before: DataFrame, after: DataFrame, columns: Sequence[str] = _DATED_LINE
+) -> DataFrame:
     """Each player whose lines differ, with the first season in which they do and their ``lines``.
 
     Equal lines cancel in an exclusive-or of their hashes, so only digests are shuffled.
     """
-    hashed = ["player", "season", row_hash(_DATED_LINE).alias("hash")]
+    hashed = ["player", "season", row_hash(columns).alias("hash")]
     return (
         before.select(*hashed, F.lit(0).alias("lines"))
         .unionByName(after.select(*hashed, F.lit(1).alias("lines")))
