@@ -10,14 +10,15 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.errors import FormbookError, OutOfOrderError
 from formbook.functions.columns import row_hash
 from formbook.markets import MARKETS, Market, shared_means
-from formbook.operators.joins import having_key, lookup, union_all
-from formbook.operators.salting import HeavyKeys, find_heavy_keys
+from formbook.operators.joins import having_key, union_all
+from formbook.operators.salting import HeavyKeys, find_heavy_keys, light_keys
+from formbook.operators.sieve import may_match
 from formbook.plans.features import (
     PLAYER_ROLES,
     history_features,
@@ -32,6 +33,7 @@ from formbook.seasons import Week, weeks_of
 from formbook.sources.scratch import staged
 from formbook.sources.warehouse import Warehouse
 
+_DATED_WEEK = (*TEAM_WEEK, "is_home", "game_date")
 # Everything that a line contributes to the features of any row.
 _DATED_LINE = (*FACT_COLUMNS, "is_home", "game_date")
 # Sparing unchanged players takes two more shuffles, which pays only up to this share of the lines.
@@ -47,16 +49,16 @@ def catch_up_history(
     they are appended. A late or changed line in any other week calls for :func:`refresh_history`.
     """
     stored = _stored_features(warehouse, markets)
-    with seasons.held() as seasons:
-        before, after = map(_week_digests, (stored, seasons.attach_games(seasons.lines)))
-        differing = sorted(week for week in before | after if before.get(week) != after.get(week))
-        warehouse.features.annotate(origin=seasons.origin)
-        if not differing:
-            publish_tables(warehouse, markets)
-        elif all(week < differing[0] for week in before):
-            append_week(warehouse, seasons.facts.rows, seasons.games, differing[0], markets)
-        else:
-            refresh_history(warehouse, seasons, markets)
+    before = _week_digests(stored.withColumns(_line_digest()))
+    after = _week_digests(seasons.games.attach(_team_digests(seasons.lines), light_keys(TEAM_WEEK)))
+    differing = sorted(week for week in before | after if before.get(week) != after.get(week))
+    warehouse.features.annotate(origin=seasons.origin)
+    if not differing:
+        publish_tables(warehouse, markets)
+    elif all(week < differing[0] for week in before):
+        append_week(warehouse, seasons.facts.rows, seasons.games, differing[0], markets)
+    else:
+        refresh_history(warehouse, seasons, markets)
 
 
 def append_week(
@@ -96,7 +98,8 @@ def append_week(
         lines = earlier.withColumn("opp", F.lit(None).cast("string")).unionByName(arrivals)
         _recompute_changed(warehouse, lines, markets, names_opponents, heavy)
     else:
-        context = lookup(earlier, arrivals.select(*PLAYER).distinct(), PLAYER, "left_semi", heavy)
+        # The few other players who pass have no new line, and so add no row.
+        context = earlier.where(may_match(earlier, facts.where(is_new).select(*PLAYER).dropna()))
         with staged(context.unionByName(arrivals)) as lines:
             added = with_player_features(lines, markets).where(is_new)
             added = with_defense_features(added, earlier.unionByName(arrivals), markets, heavy)
@@ -177,9 +180,23 @@ def _recompute_changed(
             revise_features(warehouse, revised, first_season, names_opponents=names_opponents)
 
 
-def _week_digests(lines: DataFrame) -> dict[Week, int]:
-    digests = lines.groupBy(*PERIOD).agg(F.bit_xor(row_hash(_DATED_LINE)))
-    return {Week(season, week): digest for season, week, digest in digests.collect()}
+def _line_digest() -> dict[str, Column]:
+    return {"digest": row_hash(FACT_COLUMNS), "lines": F.lit(1)}
+
+
+def _team_digests(lines: DataFrame) -> DataFrame:
+    """One row for each team's lines of a week, which can meet the schedule in their place."""
+    teams = lines.withColumns(_line_digest()).groupBy(*TEAM_WEEK)
+    return teams.agg(F.bit_xor("digest").alias("digest"), F.sum("lines").alias("lines"))
+
+
+def _week_digests(dated: DataFrame) -> dict[Week, list[int]]:
+    """Digests of each week's lines and games, the same from single lines as from whole teams."""
+    game = row_hash(_DATED_WEEK)
+    halves = (F.shiftright(game, 32), game.bitwiseAND(0xFFFFFFFF))
+    games = [F.sum(half * F.col("lines")) for half in halves]
+    digests = dated.groupBy(*PERIOD).agg(F.bit_xor("digest"), *games)
+    return {Week(season, week): digest for season, week, *digest in digests.collect()}
 
 
 def _changed_players(
