@@ -32,3 +32,11 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(CLEANUP) == "true"
     assert spark.conf.get(CLEANUP) == "false"
+
+
+def test_a_write_generates_no_method_too_long_to_be_compiled(spark):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    own = spark.conf.get(setting)
+    with compact_writer(spark.range(1)):
+        assert int(spark.conf.get(setting)) <= 8000
+    assert spark.conf.get(setting) == own
