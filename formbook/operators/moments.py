@@ -117,12 +117,26 @@ def _merge_sorted(
 ) -> Iterator[pa.RecordBatch]:
     parts = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     merged = (
-        (key, combined(Moments.unpack(columns, part[-1]) for part in run))
+        (key, _pooled(columns, (part[-1] for part in run)))
         for key, run in groupby(parts, lambda part: part[:-1])
     )
     yield from _to_batches(merged, schema)
 
 
+def _pooled(names: Sequence[str], packed: Iterable[bytes]) -> Moments:
+    """Like :func:`combined` for packed moments, many of which are added in one matrix product."""
+    width, totals = len(names), []
+    for chunk in batched(packed, _GROUPS_IN_MEMORY):
+        parts = np.frombuffer(b"".join(chunk), "<f8").reshape(len(chunk), -1)
+        sizes, means = parts[:, 0], parts[:, 1 : 1 + width]
+        n, gaps = int(sizes.sum()), means - means[0]
+        offset = sizes @ gaps / n
+        gaps -= offset
+        within = parts[:, 1 + width :].sum(axis=0).reshape(width, width)
+        totals.append(Moments(tuple(names), n, means[0] + offset, within + (gaps.T * sizes) @ gaps))
+    return combined(totals)
+
+
 def _members_by_key(batch: pa.RecordBatch, by: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
     """Each key of the batch, with the positions of its rows."""
     keys = pa.table(batch.select(by)).append_column("_row", pa.array(np.arange(batch.num_rows)))

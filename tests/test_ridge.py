@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -94,3 +95,14 @@ def test_each_group_gets_its_own_model(spark, matrix):
     assert (fits["both"].n_train, fits["both"].n_test) == (150, 100)
     assert fits["both"].rmse == pytest.approx(np.sqrt(np.mean(errors**2)))
     assert (fits[None].intercept, fits[None].n_test, fits[None].rmse) == (matrix[250, -1], 0, None)
+
+
+def test_many_parts_of_a_group_are_merged_at_once(matrix, monkeypatch):
+    monkeypatch.setattr(Moments, "__add__", lambda *_: pytest.fail("merged one by one"))
+    parts = [Moments.of(NAMES, part).pack() for part in np.array_split(matrix, 70)]
+    batch = pa.record_batch({"k": [1] * len(parts), "moments": parts})
+    [merged] = moments._merge_sorted([batch], NAMES, batch.schema)
+    found, whole = Moments.unpack(NAMES, merged["moments"][0].as_py()), Moments.of(NAMES, matrix)
+    assert found.n == 300 and found.deviation_of("flat") == 0
+    np.testing.assert_allclose(found.mean, whole.mean)
+    np.testing.assert_allclose(found.scatter, whole.scatter)
