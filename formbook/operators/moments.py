@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -23,6 +24,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MOMENTS = "moments"
+_VALUES = "_values"
 _GROUPS_IN_MEMORY = 10_000
 
 
@@ -88,8 +90,9 @@ def group_moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
     """One row per group (null is a group) with the packed moments of non-null double columns."""
     schema = StructType([*(rows.schema[name] for name in by), StructField(MOMENTS, BinaryType())])
     layout = {"columns": tuple(columns), "schema": to_arrow_schema(schema)}
+    # Spark's cost of handing a row to Python grows with its columns, so the values go as one.
     return (
-        rows.select(*dict.fromkeys([*by, *columns]))
+        rows.select(*by, F.array(*columns).alias(_VALUES))
         .mapInArrow(partial(_reduce_rows, **layout), schema)
         .repartition(*by)
         .sortWithinPartitions(*by)
@@ -102,7 +105,7 @@ def _reduce_rows(
 ) -> Iterator[pa.RecordBatch]:
     groups: dict[tuple, Moments] = {}
     for batch in batches:
-        matrix = np.column_stack([batch[name].to_numpy() for name in columns])
+        matrix = batch[_VALUES].flatten().to_numpy().reshape(-1, len(columns))
         for key, members in _members_by_key(batch, schema.names[:-1]):
             part = Moments.of(columns, matrix[members])
             groups[key] = groups[key] + part if key in groups else part

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,6 +10,7 @@ from formbook.models.ridge import fit_ridge, fit_ridge_by_group
 from formbook.operators import moments
 from formbook.operators.moments import Moments, combined, group_moments
 from formbook.sources.literals import small_frame
+from tests.helpers import physical_plan
 
 NAMES = ("a", "b", "flat", "y")
 SCHEMA = "a double, b double, flat double, y double"
@@ -106,3 +109,10 @@ def test_many_parts_of_a_group_are_merged_at_once(matrix, monkeypatch):
     assert found.n == 300 and found.deviation_of("flat") == 0
     np.testing.assert_allclose(found.mean, whole.mean)
     np.testing.assert_allclose(found.scatter, whole.scatter)
+
+
+def test_the_values_of_a_row_reach_python_as_one_column(spark, matrix):
+    frame = small_frame(spark, [(1, *row) for row in matrix.tolist()], f"k long, {SCHEMA}")
+    plan = physical_plan(group_moments(frame, ["k"], NAMES))
+    [handed_over] = re.findall(r"MapInArrow .*?\((k#\d+L, (?!moments).*?)\)#", plan)
+    assert len(handed_over.split(", ")) == 2
