@@ -6,8 +6,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from formbook.operators import tallies
 from formbook.operators.medians import Median, approximate_medians, exact_medians
+from formbook.operators.tallies import value_counts
 from formbook.sources.literals import small_frame
+from tests.helpers import configured, physical_plan
 
 
 def test_even_counts_gaps_and_columns_without_a_finite_value(spark):
@@ -46,3 +49,12 @@ def test_more_distinct_values_than_one_slice_holds(spark):
         assert exact[name] == Median(400_000, np.median(column))
         assert (column < rough[name].value).mean() <= 0.501
         assert (column > rough[name].value).mean() <= 0.501
+
+
+def test_values_are_counted_across_stretches_without_a_row_for_each(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "_BYTES_AT_ONCE", 300)
+    values = [F.expr("double(id % 2)"), F.expr("array(0D, -0D, NULL, double('nan'))[id % 4]")]
+    with configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "200"}):
+        counts = value_counts(spark.range(100, numPartitions=2), values)
+        assert "Generate" not in physical_plan(counts)
+        assert sorted(counts.collect()) == [(0, 0.0, 50), (0, 1.0, 50), (1, 0.0, 50)]
