@@ -40,3 +40,11 @@ def test_a_write_generates_no_method_too_long_to_be_compiled(spark):
     with compact_writer(spark.range(1)):
         assert int(spark.conf.get(setting)) <= 8000
     assert spark.conf.get(setting) == own
+
+
+def test_a_table_stores_row_numbers_as_differences(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.overwrite(spark.range(50_000, numPartitions=1))
+    [path] = data_files(table.path)
+    assert "DELTA_BINARY_PACKED" in pq.read_metadata(path).row_group(0).column(0).encodings
+    assert table.read().toArrow()["id"].to_pylist() == list(range(50_000))
