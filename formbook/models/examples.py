@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,19 @@ from formbook.operators.joins import union_all
 from formbook.operators.moments import Moments, group_moments
 from formbook.operators.splits import choose_holdout
 from formbook.schema import IS_TEST, LABEL, LINE_KEY
+from formbook.sources.parquet import large_pass
+
+
+@dataclass(frozen=True)
+class SharedRows:
+    """The clean columns of several markets side by side, and each market's view of those rows."""
+
+    rows: DataFrame
+    views: Mapping[Market, DataFrame]
+
+    def stand_for(self, markets: Sequence[Examples]) -> bool:
+        """Whether the examples are these very views, none filtered or otherwise changed since."""
+        return all(examples.rows is self.views.get(examples.market) for examples in markets)
 
 
 @dataclass(frozen=True)
@@ -25,11 +38,17 @@ class Examples:
     market: Market
     rows: DataFrame
     fills: Mapping[str, float]
+    shared: SharedRows | None = None
 
     @property
     def columns(self) -> tuple[str, ...]:
         return (*self.market.features, LABEL)
 
+    @property
+    def shared_columns(self) -> tuple[str, ...]:
+        """What the ``columns`` are called in the shared rows."""
+        return (*map(self.market.shared_name, self.market.features), self.market.stat)
+
     @property
     def train(self) -> DataFrame:
         return self.rows.where(~F.col(IS_TEST))
@@ -52,6 +71,13 @@ def prepare_examples(
     return Examples(market, clean_features(marked, [*market.features, LABEL]), fills or {})
 
 
+def sharing(markets: Sequence[Examples], table: DataFrame) -> list[Examples]:
+    """The same examples, knowing the filled and split table that all of them were cut from."""
+    views = {examples.market: examples.rows for examples in markets}
+    shared = SharedRows(clean_features(table, _shared_columns(markets)), views)
+    return [replace(examples, shared=shared) for examples in markets]
+
+
 def holdout_of(table: DataFrame) -> Column:
     """The test rows: the last two seasons, or a seeded fifth where those would not do."""
     has_key = set(LINE_KEY) <= set(table.columns)
@@ -73,6 +99,9 @@ def stack(markets: Sequence[Examples], build: Callable[[Examples], DataFrame]) -
 
 def moments_by(markets: Sequence[Examples], column: str) -> dict[Market, dict[Any, Moments]]:
     """Each market's moments per value of a column that has few, such as the season, in one job."""
+    shared = markets[0].shared
+    if shared and shared.stand_for(markets) and column in shared.rows.columns:
+        return _moments_in_one_pass(shared.rows, markets, column)
     by_name = {examples.market.name: examples for examples in markets}
     found: dict[Market, dict[Any, Moments]] = {examples.market: {} for examples in markets}
     packed = stack(markets, lambda each: group_moments(each.rows, [column], each.columns))
@@ -80,3 +109,24 @@ def moments_by(markets: Sequence[Examples], column: str) -> dict[Market, dict[An
         examples = by_name[name]
         found[examples.market][value] = Moments.unpack(examples.columns, moments)
     return found
+
+
+def _moments_in_one_pass(
+    rows: DataFrame, markets: Sequence[Examples], column: str
+) -> dict[Market, dict[Any, Moments]]:
+    """A market's moments are a part of those of all the shared columns."""
+    names = _shared_columns(markets)
+    with large_pass(rows.sparkSession):
+        packed = group_moments(rows, [column], names).collect()
+    whole = {value: Moments.unpack(names, moments) for value, moments in packed}
+    return {
+        examples.market: {
+            value: replace(moments.select(examples.shared_columns), names=examples.columns)
+            for value, moments in whole.items()
+        }
+        for examples in markets
+    }
+
+
+def _shared_columns(markets: Sequence[Examples]) -> list[str]:
+    return list(dict.fromkeys(name for examples in markets for name in examples.shared_columns))

@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 
 from formbook.errors import MissingInputError, TrainingError
 from formbook.markets import MARKETS, Market, predicted_stats, shared_means
-from formbook.models.examples import Examples, holdout_of, moments_by, prepare_examples, stack
+from formbook.models.examples import (
+    Examples,
+    holdout_of,
+    moments_by,
+    prepare_examples,
+    sharing,
+    stack,
+)
 from formbook.models.ridge import ALPHA, fit_ridge
 from formbook.models.store import MarketModel, ModelStore
 from formbook.operators.joins import union_all
 from formbook.operators.moments import Moments
 from formbook.operators.passes import in_passes
-from formbook.operators.splits import number_copies, season_holdout, seeded_share
+from formbook.operators.splits import HELD_OUT_SEASONS, number_copies, season_holdout, seeded_share
 from formbook.parallel import outcomes
 from formbook.plans.features import history_features, market_fills, median_fills, training_table
 from formbook.plans.history import plain_table_path
@@ -25,7 +32,7 @@ from formbook.plans.panel import Seasons
 from formbook.schema import IS_TEST, LABEL, LINE_COLUMNS, LINE_KEY, PERIOD, SCHEDULE_CONTEXT
 from formbook.sources import files
 from formbook.sources.literals import small_frame
-from formbook.sources.scratch import stage
+from formbook.sources.scratch import stage, stage_numbers
 from formbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -93,8 +100,9 @@ def compute_examples(
 ) -> list[Examples]:
     """What :func:`read_examples` would give after a build, without writing the training tables."""
     used = (*LINE_COLUMNS, *SCHEDULE_CONTEXT, *predicted_stats(markets), *shared_means(markets))
+    is_recent = F.col("season") > max(seasons.facts.seasons, default=0) - HELD_OUT_SEASONS
     with seasons.held() as held:
-        features = stage(history_features(held, markets).select(*used, *keep))
+        features = stage_numbers(history_features(held, markets).select(*used, *keep), is_recent)
     return examples_of(features, median_fills(features, markets), markets, keep)
 
 
@@ -107,10 +115,12 @@ def examples_of(
     """Each market's examples, straight from the shared features."""
     is_test = holdout_of(features)
     tables = {market: training_table(features, market, fills, keep) for market in markets}
-    return [
+    found = [
         prepare_examples(table, market, market_fills(fills, market), is_test)
         for market, table in tables.items()
     ]
+    filled = features.fillna({mean: fills[mean] for mean in shared_means(markets)})
+    return sharing(found, filled.withColumn(IS_TEST, is_test))
 
 
 def train_and_save(markets: Sequence[Examples], store: ModelStore, alpha: float = ALPHA) -> None:
